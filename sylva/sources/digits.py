@@ -21,17 +21,21 @@ N_CLASSES = 10
 REASONS = ["null_pixels", "bad_width", "non_finite", "null_digit", "bad_digit"]
 
 
-def pixels_ok(pixels: Column = F.col("pixels"), width: int = N_PIXELS) -> Column:
+def pixels_ok(pixels: Column | None = None, width: int = N_PIXELS) -> Column:
     """Pixels present, exactly ``width`` elements, every element finite."""
+    pixels = F.col("pixels") if pixels is None else pixels
     return pixels.isNotNull() & (F.size(pixels) == width) & all_finite(pixels)
 
 
-def digit_ok(digit: Column = F.col("digit")) -> Column:
+def digit_ok(digit: Column | None = None) -> Column:
+    digit = F.col("digit") if digit is None else digit
     return digit.isNotNull() & digit.between(0, N_CLASSES - 1)
 
 
-def rejection_reason(pixels: Column = F.col("pixels"), digit: Column = F.col("digit"), width: int = N_PIXELS) -> Column:
+def rejection_reason(pixels: Column | None = None, digit: Column | None = None, width: int = N_PIXELS) -> Column:
     """The first failing check, or 'ok'."""
+    pixels = F.col("pixels") if pixels is None else pixels
+    digit = F.col("digit") if digit is None else digit
     return (
         F.when(pixels.isNull(), F.lit("null_pixels"))
         .when(F.size(pixels) != width, F.lit("bad_width"))
