@@ -57,7 +57,7 @@ def auc_cte(name: str, source: str, keys: list[str], y: str = "y", s: str = "s")
 
 
 def finite_list(col: str) -> str:
-    return f"list_bool_and(list_transform({col}, x -> x IS NOT NULL AND isfinite(x)))"
+    return f"list_bool_and(list_transform({col}, lambda x: x IS NOT NULL AND isfinite(x)))"
 
 
 VALID_PIXELS = f"pixels IS NOT NULL AND len(pixels) = 64 AND {finite_list('pixels')}"
