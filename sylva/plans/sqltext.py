@@ -56,6 +56,15 @@ def auc_cte(name: str, source: str, keys: list[str], y: str = "y", s: str = "s")
 )"""
 
 
+def is_nan(v: str) -> str:
+    """NaN test through the text form: DuckDB may fold numeric NaN tests using Parquet column statistics."""
+    return f"(lower(CAST({v} AS VARCHAR)) = 'nan')"
+
+
+def finite(v: str) -> str:
+    return f"({v} IS NOT NULL AND lower(CAST({v} AS VARCHAR)) NOT IN ('nan', 'inf', '-inf', 'infinity', '-infinity'))"
+
+
 def finite_list(col: str) -> str:
     return f"list_bool_and(list_transform({col}, lambda x: x IS NOT NULL AND isfinite(x)))"
 
