@@ -77,6 +77,33 @@ class LinearModel:
             expr = expr + F.lit(float(w)) * z
         return expr
 
+    def affine(self) -> tuple[float, list[float]]:
+        """(c, a) with margin = c + sum_j a_j x_j for finite raw x: the scaling folded into the weights.
+
+        A position whose deviation is 0 or missing contributes 0, as its
+        scaled value is defined to be 0.
+        """
+        if self.means is None:
+            return float(self.bias), [float(w) for w in self.weights]
+        c = float(self.bias)
+        a = []
+        for w, m, sd in zip(self.weights, self.means, self.sds):
+            if sd is None or sd == 0 or m is None:
+                a.append(0.0)
+                continue
+            a.append(float(w) / float(sd))
+            c -= float(w) * float(m) / float(sd)
+        return c, a
+
+    def margin_finite(self, features: Column) -> Column:
+        """The margin for rows whose features are all finite: c + sum a_j x_j, unrolled, zero terms skipped."""
+        c, a = self.affine()
+        expr = F.lit(c)
+        for j, aj in enumerate(a):
+            if aj != 0.0:
+                expr = expr + F.lit(aj) * features.getItem(j)
+        return expr
+
     def probability(self, features: Column) -> Column:
         if self.loss != "logloss":
             raise ValueError("probabilities need a log-loss model; this model was fitted on l2")

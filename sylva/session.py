@@ -24,9 +24,13 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "sylva", extra=None) -> SparkSession:
-    """A session with the settings the jobs are written for (adaptive execution on, UTC)."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "sylva", extra=None, driver_memory: str = "8g") -> SparkSession:
+    """A session with the settings the jobs are written for (adaptive execution on, UTC).
+
+    ``driver_memory`` only matters in local mode, where the driver runs the tasks.
+    """
     builder = SparkSession.builder.master(master).appName(app)
+    builder = builder.config("spark.driver.memory", driver_memory)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(k, v)
