@@ -145,10 +145,11 @@ def _residual_expr(margin: Column, label: Column, loss: str) -> Column:
 
 def gradient_sums(df: DataFrame, width: int, residual: Column, features: str = "z", keys: Sequence[str] = ()) -> DataFrame:
     """Per group: n, sum(r) and sum(r * x_j) for every position, in one partial+final aggregate."""
-    x = F.col(features)
-    aggs = [F.count(F.lit(1)).alias("_n"), F.sum(residual).alias("_g_bias")]
-    aggs += [F.sum(residual * x.getItem(j)).alias(f"_g_{j}") for j in range(width)]
-    return df.groupBy(*keys).agg(*aggs)
+    rows = df.select(*keys, F.col(features).alias("_x"), residual.alias("_r"))
+    x, r = F.col("_x"), F.col("_r")
+    aggs = [F.count(F.lit(1)).alias("_n"), F.sum(r).alias("_g_bias")]
+    aggs += [F.sum(r * x.getItem(j)).alias(f"_g_{j}") for j in range(width)]
+    return rows.groupBy(*keys).agg(*aggs)
 
 
 def mean_gradient(df: DataFrame, model: LinearModel, features: str = "z", label: str = "y") -> DataFrame:

@@ -92,55 +92,58 @@ def bootstrap_weights_exact(df: DataFrame, n_trees: int, id_col: str = "id", see
     return counts.join(ranked.select(id_col, "_rank"), "_rank").drop("_rank")
 
 
-def feature_stats_wide(df: DataFrame, width: int, features: str = "features", keys: Sequence[str] = ()) -> DataFrame:
-    """Per group, for each position j: count of finite values, their mean and population deviation.
+def feature_stats(df: DataFrame, width: int, features: str = "features", keys: Sequence[str] = ()) -> DataFrame:
+    """(keys..., feature, n, mean, sd): per position, the count of finite values, their mean and population deviation.
 
-    One pass with 3 x width algebraic aggregates (no explode), partial on the map side.
+    Positions are exploded inside the scan stage and aggregated partially on
+    the map side, so the shuffle carries one small row per (task, group,
+    position); non-finite elements are skipped.
     """
-    aggs = []
-    for j in range(width):
-        x = F.col(features).getItem(j)
-        fx = F.when(is_finite(x), x)
-        aggs += [F.count(fx).alias(f"n_{j}"), F.avg(fx).alias(f"mean_{j}"), F.stddev_pop(fx).alias(f"sd_{j}")]
-    return df.groupBy(*keys).agg(*aggs)
-
-
-def stats_long(wide: DataFrame, width: int, keys: Sequence[str] = ()) -> DataFrame:
-    """Unpivot :func:`feature_stats_wide` to one row per (keys, feature)."""
-    entries = F.array(*[
-        F.struct(F.lit(j).alias("feature"), F.col(f"n_{j}").alias("n"), F.col(f"mean_{j}").alias("mean"), F.col(f"sd_{j}").alias("sd"))
-        for j in range(width)
-    ])
-    return wide.select(*keys, F.inline(entries))
-
+    rows = df.select(*keys, F.posexplode(F.col(features)).alias("feature", "x"))
+    fx = F.when(is_finite(F.col("x")), F.col("x"))
+    out = rows.groupBy(*keys, "feature").agg(F.count(fx).alias("n"), F.avg(fx).alias("mean"), F.stddev_pop(fx).alias("sd"))
+    return out.filter(F.col("feature") < width).withColumn("feature", F.col("feature").cast("int"))
+
+
+def collect_stats(df: DataFrame, width: int, features: str = "features") -> tuple[list, list]:
+    """Means and deviations of every position as Python lists (2 x width numbers; None where undefined)."""
+    rows = feature_stats(df, width, features).collect()
+    means, sds = [None] * width, [None] * width
+    for r in rows:
+        means[r["feature"]] = r["mean"]
+        sds[r["feature"]] = r["sd"]
+    return means, sds
 
-def feature_stats(df: DataFrame, width: int, features: str = "features", keys: Sequence[str] = ()) -> DataFrame:
-    """Long table (keys..., feature, n, mean, sd) of finite-value statistics."""
-    return stats_long(feature_stats_wide(df, width, features, keys), width, keys)
 
+def stats_arrays(df: DataFrame, width: int, features: str = "features", keys: Sequence[str] = ()) -> DataFrame:
+    """Per group: ``_means`` and ``_sds`` arrays ordered by position (width entries per group)."""
+    st = feature_stats(df, width, features, keys)
+    packed = st.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("feature", "mean", "sd"))).alias("_st"))
+    return packed.select(*keys, F.col("_st.mean").alias("_means"), F.col("_st.sd").alias("_sds"))
 
-def collect_stats(df: DataFrame, width: int, features: str = "features") -> tuple[list[float], list[float]]:
-    """Means and deviations of every position as Python lists (2 x width numbers)."""
-    row = feature_stats_wide(df, width, features).first()
-    means = [row[f"mean_{j}"] for j in range(width)]
-    sds = [row[f"sd_{j}"] for j in range(width)]
-    return means, sds
 
-
-def standardize_with(df: DataFrame, means: Sequence, sds: Sequence, features: str = "features", out: str | None = None) -> DataFrame:
-    """Scale each position by supplied statistics (scalars or per position); non-finite results become 0.
+def standardize_with(df: DataFrame, means: Sequence, sds: Sequence, features: str = "features", out: str | None = None,
+                     finite_input: bool = False) -> DataFrame:
+    """Scale each position by supplied statistics (scalars or per position); undefined results become 0.
 
     The statistics are constants in the projection, so there is no join and
-    no shuffle.
+    no shuffle.  With ``finite_input`` (validated rows) a position with zero
+    or missing deviation is the constant 0 and the others are plain
+    arithmetic, which keeps the projection small.
     """
     width = len(means) if isinstance(means, (list, tuple)) else len(sds)
     m = list(means) if isinstance(means, (list, tuple)) else [means] * width
     s = list(sds) if isinstance(sds, (list, tuple)) else [sds] * width
     cols = []
     for j in range(width):
+        x = F.col(features).getItem(j)
+        if finite_input:
+            ok = s[j] is not None and m[j] is not None and s[j] != 0 and s[j] == s[j]
+            cols.append((x - F.lit(float(m[j]))) / F.lit(float(s[j])) if ok else F.lit(0.0))
+            continue
         mj = F.lit(None).cast("double") if m[j] is None else F.lit(float(m[j]))
         sj = F.lit(None).cast("double") if s[j] is None else F.lit(float(s[j]))
-        cols.append(scaled_element(F.col(features).getItem(j), mj, sj))
+        cols.append(scaled_element(x, mj, sj))
     return df.withColumn(out or features, F.array(*cols))
 
 
@@ -150,9 +153,8 @@ def standardize(df: DataFrame, width: int, features: str = "features", out: str
     return standardize_with(df, means, sds, features, out)
 
 
-def standardize_by_group(df: DataFrame, stats_wide: DataFrame, keys: Sequence[str], width: int, features: str = "features", out: str | None = None) -> DataFrame:
-    """Scale each row by the statistics of its group (an equi-join with the small per-group statistics row)."""
-    joined = df.join(stats_wide.select(*keys, *[c for c in stats_wide.columns if c.startswith(("mean_", "sd_"))]), list(keys))
-    cols = [scaled_element(F.col(features).getItem(j), F.col(f"mean_{j}"), F.col(f"sd_{j}")) for j in range(width)]
-    res = joined.withColumn(out or features, F.array(*cols))
-    return res.drop(*[c for c in res.columns if c.startswith(("mean_", "sd_"))])
+def standardize_by_group(df: DataFrame, stats: DataFrame, keys: Sequence[str], width: int, features: str = "features", out: str | None = None) -> DataFrame:
+    """Scale each row by its group's statistics (from :func:`stats_arrays`), joined on the group keys."""
+    joined = df.join(stats, list(keys))
+    cols = [scaled_element(F.col(features).getItem(j), F.col("_means").getItem(j), F.col("_sds").getItem(j)) for j in range(width)]
+    return joined.withColumn(out or features, F.array(*cols)).drop("_means", "_sds")

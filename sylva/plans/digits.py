@@ -158,7 +158,7 @@ def standardize_with(spark: SparkSession, data_dir: str, seed: int = 5, fraction
     rows = D.valid_scans(_scans(spark, data_dir)).select("scan_id", "pixels", F.col("digit").cast("double").alias("label"))
     rows = P.holdout_split(rows, "scan_id", fraction, seed).persist()
     means, sds = P.collect_stats(rows.filter(F.col("split") == "train"), WIDTH, "pixels")
-    return P.standardize_with(rows, means, sds, "pixels", "features").select("scan_id", "split", "features", "label")
+    return P.standardize_with(rows, means, sds, "pixels", "features", finite_input=True).select("scan_id", "split", "features", "label")
 
 
 STANDARDIZE_WITH_SQL = f"""
