@@ -80,6 +80,13 @@ def roc_auc(df: DataFrame, keys: Sequence[str], label: str = "label", score: str
         F.sum(F.col(label)).cast("bigint").alias("_pos"),
         F.sum(F.lit(1.0) - F.col(label)).cast("bigint").alias("_neg"),
     )
+    return auc_from_counts(per_score, keys, score, "_pos", "_neg", strict, **bucket_kw)
+
+
+def auc_from_counts(per_score: DataFrame, keys: Sequence[str], score: str, pos: str, neg: str, strict: bool = False, **bucket_kw) -> DataFrame:
+    """AUC (half credit for ties) from one row per (group, distinct score) with positive and negative counts."""
+    keys = list(keys)
+    per_score = per_score.select(*keys, score, F.col(pos).cast("bigint").alias("_pos"), F.col(neg).cast("bigint").alias("_neg"))
     run = running_totals(per_score, keys, [score], ["_neg"], **bucket_kw)
     credit = F.col("_pos").cast("double") * (F.col("_neg_cum").cast("double") - F.lit(0.5) * F.col("_neg"))
     out = run.groupBy(*keys).agg(

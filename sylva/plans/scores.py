@@ -287,3 +287,11 @@ SELECT b.model, b.segment, count(*) AS n, avg({sql.row_log_loss('y', 's')}) AS l
 FROM b JOIN auc ON b.model = auc.model AND b.segment = auc.segment
 GROUP BY b.model, b.segment
 """
+
+
+STREAM_SCORE_METRICS_SQL = f"""
+SELECT model, source, count(*) AS n, CAST(sum(label) AS BIGINT) AS positives,
+       avg({sql.row_log_loss('label', 'score')}) AS log_loss, max(scored_at) AS last_scored_at
+FROM (SELECT DISTINCT ON (score_id) * FROM scored_rows WHERE label IN (0, 1) AND score IS NOT NULL)
+GROUP BY model, source
+"""
