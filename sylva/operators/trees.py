@@ -298,7 +298,8 @@ def tree_path_expr(nodes: dict, x: Column, path: str = "r") -> Column:
     if node["feature"] is None:
         return F.lit(path)
     right, left = path + "1", path + "0"
-    go_right = x.getItem(int(node["feature"])) >= F.lit(float(node["threshold"]))
+    thr = F.lit(None).cast("double") if node["threshold"] is None else F.lit(float(node["threshold"]))
+    go_right = x.getItem(int(node["feature"])) >= thr
     r = tree_path_expr(nodes, x, right) if right in nodes else F.lit(path)
     lft = tree_path_expr(nodes, x, left) if left in nodes else F.lit(path)
     return F.when(go_right, r).otherwise(lft)
