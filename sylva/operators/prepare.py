@@ -123,15 +123,18 @@ def stats_arrays(df: DataFrame, width: int, features: str = "features", keys: Se
 
 
 def standardize_with(df: DataFrame, means: Sequence, sds: Sequence, features: str = "features", out: str | None = None,
-                     finite_input: bool = False) -> DataFrame:
+                     finite_input: bool = False, width: int | None = None) -> DataFrame:
     """Scale each position by supplied statistics (scalars or per position); undefined results become 0.
 
+    ``width`` is needed only when both statistics are scalars.
+
     The statistics are constants in the projection, so there is no join and
     no shuffle.  With ``finite_input`` (validated rows) a position with zero
     or missing deviation is the constant 0 and the others are plain
     arithmetic, which keeps the projection small.
     """
-    width = len(means) if isinstance(means, (list, tuple)) else len(sds)
+    if width is None:
+        width = len(means) if isinstance(means, (list, tuple)) else len(sds)
     m = list(means) if isinstance(means, (list, tuple)) else [means] * width
     s = list(sds) if isinstance(sds, (list, tuple)) else [sds] * width
     cols = []
