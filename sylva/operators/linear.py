@@ -240,20 +240,20 @@ def fit_full_batch_grouped(
     return {k: LinearModel(tuple(v[0].tolist()), float(v[1]), loss) for k, v in state.items()}
 
 
-def _chunk_runner(width, loss, rate, l1, l2, w0, b0, features, label):
-    """A mapInPandas function applying consecutive batch updates to one ordered chunk."""
+def _sgd_chunk_functions(width, loss, rate, l1, l2, features, label):
+    """Self-contained functions (NumPy and pandas only, so Python workers need nothing else)
+    that apply consecutive batch updates to one ordered chunk of rows."""
 
-    def run(batches):
-        frames = [pdf for pdf in batches]
+    def apply_chunk(pdf, w0, b0):
         w = np.array(w0, dtype=float)
         b = float(b0)
-        if frames:
-            pdf = pd.concat(frames, ignore_index=True).sort_values("position", kind="stable")
-            x = np.stack(pdf[features].to_numpy()) if len(pdf) else np.zeros((0, width))
+        if len(pdf):
+            pdf = pdf.sort_values("position", kind="stable")
+            x = np.stack(pdf[features].to_numpy())
             y = pdf[label].to_numpy(dtype=float)
             bid = pdf["batch_id"].to_numpy()
-            starts = np.flatnonzero(np.r_[True, bid[1:] != bid[:-1]]) if len(bid) else np.array([], dtype=int)
-            ends = np.r_[starts[1:], len(bid)] if len(bid) else np.array([], dtype=int)
+            starts = np.flatnonzero(np.r_[True, bid[1:] != bid[:-1]])
+            ends = np.r_[starts[1:], len(bid)]
             with np.errstate(over="ignore"):
                 for s, e in zip(starts, ends):
                     xb = x[s:e]
@@ -262,10 +262,34 @@ def _chunk_runner(width, loss, rate, l1, l2, w0, b0, features, label):
                     r = p - y[s:e]
                     w = w - rate * (r @ xb) / (e - s)
                     b = b - rate * float(np.mean(r))
-                    w = _penalize(w, l1, l2)
-        yield pd.DataFrame({"w": [w.tolist()], "b": [b], "rows": [sum(len(f) for f in frames)]})
+                    if l2:
+                        w = (1.0 - 2.0 * l2) * w
+                    if l1:
+                        w = np.sign(w) * np.maximum(0.0, np.abs(w) - l1)
+        return w, b
 
-    return run
+    def for_partition(w0, b0):
+        def run(batches):
+            frames = list(batches)
+            pdf = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame({features: [], label: [], "position": [], "batch_id": []})
+            w, b = apply_chunk(pdf, w0, b0)
+            yield pd.DataFrame({"w": [w.tolist()], "b": [b], "rows": [len(pdf)]})
+
+        return run
+
+    def for_groups(keys, states):
+        def run(pdf):
+            k = tuple(pdf[c].iloc[0] for c in keys)
+            w0, b0 = states[k]
+            w, b = apply_chunk(pdf, w0, b0)
+            out = pd.DataFrame({"w": [w.tolist()], "b": [b], "rows": [len(pdf)]})
+            for c in keys:
+                out[c] = pdf[c].iloc[0]
+            return out
+
+        return run
+
+    return for_partition, for_groups
 
 
 def fit_minibatch(
@@ -318,7 +342,7 @@ def fit_minibatch(
                 row = gradient_sums(chunk, width, _residual_expr(margin, F.col(label), loss), features).first()
                 w, b = _apply_step(w, b, row, width, rate, l1, l2)
             else:
-                runner = _chunk_runner(width, loss, rate, l1, l2, w.tolist(), b, features, label)
+                runner = _sgd_chunk_functions(width, loss, rate, l1, l2, features, label)[0](w.tolist(), b)
                 res = chunk.repartition(1).sortWithinPartitions("position").mapInPandas(runner, out_schema).first()
                 w, b = np.array(res["w"], dtype=float), float(res["b"])
     return LinearModel(tuple(w.tolist()), float(b), loss)
@@ -349,3 +373,55 @@ def model_from_rows(rows: Sequence, loss: str = "logloss", width: int | None = N
         means if has_stats else None,
         sds if has_stats else None,
     )
+
+
+def fit_minibatch_grouped(
+    df: DataFrame,
+    keys: Sequence[str],
+    width: int,
+    loss: str = "logloss",
+    rate: float = 0.02,
+    batch_size: int = 1,
+    epochs: int = 1,
+    l1: float = 0.0,
+    l2: float = 0.0,
+    seed=5,
+    id_col: str = "id",
+    features: str = "z",
+    label: str = "y",
+    chunk_rows: int = 2_000_000,
+) -> dict[tuple, LinearModel]:
+    """Independent minibatch fits, one per key, advancing together chunk by chunk.
+
+    Each epoch ranks every model's rows in its own shuffled order, writes them
+    to the shared folder partitioned by chunk, and applies each chunk of every
+    model in one grouped pass (a group is one model's chunk, so it is bounded
+    by ``chunk_rows``).  Full batches use :func:`fit_full_batch_grouped`.
+    """
+    loss = normalize_loss(loss)
+    spark = df.sparkSession
+    keys = list(keys)
+    rows = df.select(*keys, id_col, features, label)
+    sizes = {tuple(r[:-1]): r[-1] for r in rows.groupBy(*keys).count().collect()}
+    if not sizes:
+        raise ValueError("no training rows")
+    if batch_size is None or batch_size >= max(sizes.values()):
+        return fit_full_batch_grouped(rows, keys, width, loss, rate, epochs, l1, l2, features, label)
+    m = int(batch_size)
+    per_chunk = max(1, chunk_rows // m)
+    n_chunks = int(math.ceil(math.ceil(max(sizes.values()) / m) / per_chunk))
+    work = new_work_dir(spark, "minibatch_grouped")
+    states = {k: (np.zeros(width).tolist(), 0.0) for k in sizes}
+    key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.select(*keys).schema.fields)
+    out_schema = f"w array<double>, b double, rows bigint, {key_schema}"
+    for e in range(int(epochs)):
+        ordered = minibatches(rows, m, id_col, seed, e, keys=keys).withColumn("_chunk", F.floor(F.col("batch_id") / F.lit(per_chunk)).cast("bigint"))
+        path = f"{work}/epoch={e}"
+        ordered.select(*keys, id_col, features, label, "position", "batch_id", "_chunk").write.partitionBy("_chunk").parquet(path)
+        stored = spark.read.parquet(path)
+        for c in range(n_chunks):
+            chunk = stored.filter(F.col("_chunk") == c)
+            runner = _sgd_chunk_functions(width, loss, rate, l1, l2, features, label)[1](keys, dict(states))
+            for r in chunk.groupBy(*keys).applyInPandas(runner, out_schema).collect():
+                states[tuple(r[k] for k in keys)] = (list(r["w"]), float(r["b"]))
+    return {k: LinearModel(tuple(v[0]), float(v[1]), loss) for k, v in states.items()}
