@@ -340,3 +340,53 @@ def forest_mean(df: DataFrame, trees: dict, x: str = "pixels", keep: Sequence[st
     for p in preds[1:]:
         total = total + p
     return df.select(*keep, (total / F.lit(float(len(ids)))).alias("prediction"), F.lit(len(ids)).alias("n_trees"))
+
+
+def node_moves(nodes: DataFrame) -> DataFrame:
+    """(tree_id, path, feature, threshold, mean, has_left, has_right): a stored node and which children exist."""
+    nd = nodes.select(F.col("tree_id").cast("int").alias("tree_id"), "path", F.col("feature").cast("int").alias("feature"),
+                      F.col("threshold").cast("double").alias("threshold"), F.col("mean").cast("double").alias("mean"))
+    kids = nd.filter(F.length("path") > 1).select(
+        "tree_id", F.expr("substring(path, 1, length(path) - 1)").alias("path"), F.expr("substring(path, -1, 1)").alias("_side"))
+    sides = kids.groupBy("tree_id", "path").agg(F.max((F.col("_side") == "0").cast("int")).alias("_l"),
+                                                F.max((F.col("_side") == "1").cast("int")).alias("_r"))
+    out = nd.join(sides, ["tree_id", "path"], "left")
+    return out.select("tree_id", "path", "feature", "threshold", "mean",
+                      F.coalesce(F.col("_l"), F.lit(0)).cast("boolean").alias("has_left"),
+                      F.coalesce(F.col("_r"), F.lit(0)).cast("boolean").alias("has_right"))
+
+
+def route_by_joins(df: DataFrame, nodes: DataFrame, tree_ids: Sequence[int], x: str = "pixels", keep: Sequence[str] = ("scan_id",),
+                   broadcast_rows: int = 1_000_000) -> DataFrame:
+    """The same rows as :func:`route_with_trees`, for node tables too large to compile into expressions.
+
+    Every row starts at the root of every tree and descends one level per
+    step by joining the table of the level's nodes (broadcast when that level
+    has at most ``broadcast_rows`` nodes, otherwise a shuffle join whose
+    skewed keys near the root adaptive execution splits).  A row stops where
+    the side it goes to has no child; stopped rows are set aside, so each
+    step only carries rows still moving.  Each step is checkpointed.
+    """
+    keep = list(keep)
+    moves = cut_lineage(node_moves(nodes))
+    depth = moves.agg(F.max(F.length("path"))).first()[0] or 1
+    ids = F.array(*[F.lit(int(t)) for t in sorted(tree_ids)])
+    cur = df.select(*keep, F.col(x).alias("_x"), F.explode(ids).alias("tree_id"), F.lit("r").alias("path"))
+    stopped = []
+    for level in range(1, depth + 1):
+        at_level = moves.filter(F.length("path") == level)
+        n_level = at_level.count()
+        if n_level == 0:
+            break
+        side = at_level if n_level > broadcast_rows else F.broadcast(at_level)
+        at = cur.join(side, ["tree_id", "path"])
+        right = F.col("_x")[F.col("feature")] >= F.col("threshold")
+        go = F.when(F.col("feature").isNull(), F.lit(None)).when(right, F.when(F.col("has_right"), F.lit("1"))).otherwise(
+            F.when(F.col("has_left"), F.lit("0")))
+        step = cut_lineage(at.select(*keep, "_x", "tree_id", "path", "mean", go.alias("_go")))
+        stopped.append(step.filter(F.col("_go").isNull()).select(*keep, "tree_id", "path", F.col("mean").alias("prediction")))
+        cur = step.filter(F.col("_go").isNotNull()).select(*keep, "_x", "tree_id", F.concat("path", "_go").alias("path"))
+    out = stopped[0]
+    for s in stopped[1:]:
+        out = out.unionByName(s)
+    return out

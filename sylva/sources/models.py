@@ -1,7 +1,8 @@
 """Stored models: linear models (one row per weight) and tree nodes.
 
-Scoring compiles a stored model into column expressions, so the model must be
-small enough to hold on the driver; the loaders check the size first.
+Scoring compiles a small stored model into column expressions, so the loaders
+check the size first; tree tables beyond the limit are routed by joins instead
+(see :func:`sylva.plans.trees.route_stored`).
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from sylva.operators.linear import LinearModel, model_from_rows, normalize_loss
 
 MAX_LINEAR_MODELS = 2_000
-MAX_TREE_NODES = 200_000
+MAX_COMPILED_NODES = 2_000
 
 
 def load_linear_models(models: DataFrame, width: int, model_ids=None, max_models: int = MAX_LINEAR_MODELS) -> dict[int, tuple[LinearModel, int | None]]:
@@ -40,7 +41,7 @@ def load_linear_models(models: DataFrame, width: int, model_ids=None, max_models
     return out
 
 
-def load_tree_nodes(nodes: DataFrame, max_nodes: int = MAX_TREE_NODES) -> list:
+def load_tree_nodes(nodes: DataFrame, max_nodes: int = MAX_COMPILED_NODES) -> list:
     """Node rows of stored trees, after checking their number against ``max_nodes``."""
     n = nodes.count()
     if n > max_nodes:

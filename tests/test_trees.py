@@ -158,3 +158,53 @@ def test_forest_nodes_have_weighted_counts(spark):
     sums = {r["tree_id"]: r["s"] for r in df.groupBy("tree_id").agg(F.sum("weight").alias("s")).collect()}
     assert roots == sums
     assert set(NODE_COLUMNS) <= set(nodes.columns)
+
+
+def _brute_route(nodes, x):
+    """Walk one row down one tree in plain Python: the deepest existing node on its path."""
+    by = {n["path"]: n for n in nodes}
+    path = "r"
+    while by[path]["feature"] is not None:
+        nxt = path + ("1" if x[by[path]["feature"]] >= by[path]["threshold"] else "0")
+        if nxt not in by:
+            break
+        path = nxt
+    return path, by[path]["mean"]
+
+
+def test_join_routing_equals_compiled_and_brute_force(spark):
+    # Two made-up trees: tree 0 has a split whose left side got no child (the row keeps the parent's mean).
+    nodes = [
+        {"tree_id": 0, "path": "r", "mean": 0.5, "feature": 0, "threshold": 1.0},
+        {"tree_id": 0, "path": "r1", "mean": 0.8, "feature": 1, "threshold": 2.0},
+        {"tree_id": 0, "path": "r10", "mean": 0.6, "feature": None, "threshold": None},
+        {"tree_id": 0, "path": "r11", "mean": 0.95, "feature": None, "threshold": None},
+        {"tree_id": 1, "path": "r", "mean": 0.4, "feature": 1, "threshold": 0.5},
+        {"tree_id": 1, "path": "r0", "mean": 0.1, "feature": None, "threshold": None},
+        {"tree_id": 1, "path": "r1", "mean": 0.7, "feature": 0, "threshold": 3.0},
+        {"tree_id": 1, "path": "r11", "mean": 0.9, "feature": None, "threshold": None},
+    ]
+    xs = [[2.0, 0.0], [0.0, 1.0], [2.0, 5.0], [1.0, 2.0], [3.0, 0.5], [-1.0, -1.0], [5.0, 9.0]]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(xs)], "scan_id bigint, pixels array<double>")
+    ndf = spark.createDataFrame(nodes, "tree_id int, path string, mean double, feature int, threshold double")
+    joined = {(r["scan_id"], r["tree_id"]): (r["path"], r["prediction"]) for r in TR.route_by_joins(df, ndf, [0, 1]).collect()}
+    compiled = {(r["scan_id"], r["tree_id"]): (r["path"], r["prediction"])
+                for r in TR.route_with_trees(df, TR.compile_trees(nodes)).collect()}
+    brute = {(i, t): _brute_route([n for n in nodes if n["tree_id"] == t], x) for i, x in enumerate(xs) for t in (0, 1)}
+    assert joined == compiled == brute
+
+
+def test_stored_forest_scores_agree_on_both_paths(spark, small_dir):
+    from sylva.plans import trees as PT
+
+    scans = PT._valid(spark, small_dir, False)
+    nodes = PT._stored_nodes(spark, small_dir, 31)
+    compiled, was_compiled = PT.route_stored(scans, nodes)
+    joined, joined_compiled = PT.route_stored(scans, nodes, compile_limit=0)
+    assert was_compiled and not joined_compiled
+    a = {(r["scan_id"], r["tree_id"]): (r["path"], r["prediction"]) for r in compiled.collect()}
+    b = {(r["scan_id"], r["tree_id"]): (r["path"], r["prediction"]) for r in joined.collect()}
+    assert a == b and a
+    m1 = {r["scan_id"]: r["prediction"] for r in PT.forest_mean_stored(scans, nodes).collect()}
+    m2 = {r["scan_id"]: r["prediction"] for r in PT.forest_mean_stored(scans, nodes, compile_limit=0).collect()}
+    assert m1.keys() == m2.keys() and all(abs(m1[k] - m2[k]) < 1e-12 for k in m1)
