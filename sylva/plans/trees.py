@@ -97,15 +97,15 @@ WEIGHTED_SPLIT_CANDIDATES_SQL = _weighted_sql()
 def _root_candidates(rows: DataFrame, key: str, thresholds: DataFrame) -> DataFrame:
     """All two-sided candidates at the root of each ``key`` group (rows: key, x, y)."""
     binned = TR.bin_rows(rows.withColumn("w", F.lit(1).cast("bigint")), thresholds, key, WIDTH)
-    level = binned.select(key, F.lit("r").alias("path"), "bins", "w", "y")
+    level = cut_lineage(binned.select(key, F.lit("r").alias("path"), "bins", "w", "y"))
     nodes = TR.summarize_nodes(level, key, "logloss")
     return TR.score_candidates(level, nodes, thresholds, key, "logloss")
 
 
 def split_scores(spark: SparkSession, data_dir: str, target: int = 0) -> DataFrame:
     """At the root, the loss of every two-sided candidate split for y = 1 when the class is ``target``."""
-    rows = _digit_rows(spark, data_dir, target).withColumn("_t", F.lit(0)).persist()
-    thr = TR.split_candidates(rows, ["_t"], "x")
+    rows = cut_lineage(_digit_rows(spark, data_dir, target).withColumn("_t", F.lit(0)))
+    thr = cut_lineage(TR.split_candidates(rows, ["_t"], "x"))
     cands = _root_candidates(rows, "_t", thr)
     return cands.select("feature", "threshold", F.col("n_left").cast("bigint"), F.col("n_right").cast("bigint"), "loss")
 
@@ -145,8 +145,8 @@ def best_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     scans = _valid(spark, data_dir).select(F.col("scan_id").alias("id"), F.col("pixels").alias("x"), "digit", F.lit(0).alias("_t"))
     scans = cut_lineage(scans)
-    thr0 = TR.split_candidates(scans, ["_t"], "x")
-    binned = TR.bin_rows(scans, thr0, "_t", WIDTH).select("bins", "digit")
+    thr0 = cut_lineage(TR.split_candidates(scans, ["_t"], "x"))
+    binned = cut_lineage(TR.bin_rows(scans, thr0, "_t", WIDTH).select("bins", "digit"))
     targets = F.explode(F.sequence(F.lit(0), F.lit(9))).alias("target")
     level = binned.select("bins", "digit", targets).select(
         "target", F.lit("r").alias("path"), "bins", F.lit(1).cast("bigint").alias("w"),
@@ -323,7 +323,7 @@ NODE_COLUMNS = ["path", "depth", "n", "mean", "loss", "feature", "threshold", "s
 def fit_single_tree(rows: DataFrame, params: TR.TreeParams, width: int) -> DataFrame:
     """Grow one tree on (id, x, y) rows with thresholds from all of them; the node table."""
     rows = cut_lineage(rows.withColumn("_t", F.lit(0)))
-    thr = TR.split_candidates(rows, ["_t"], "x")
+    thr = cut_lineage(TR.split_candidates(rows, ["_t"], "x"))
     return TR.grow_trees(rows, thr, params, width, "_t").select(*NODE_COLUMNS)
 
 
