@@ -158,8 +158,39 @@ def threshold_table(thresholds: DataFrame, tree_key: str, width: int) -> DataFra
     return per_t.select(tree_key, arr.alias("_thr"))
 
 
-def bin_rows(rows: DataFrame, thresholds: DataFrame, tree_key: str, width: int, features: str = "x") -> DataFrame:
-    """Rows with ``bins``: per feature, how many of the tree's thresholds are <= the value."""
+COMPILED_THRESHOLDS = 4_000
+
+
+def bin_rows(rows: DataFrame, thresholds: DataFrame, tree_key: str, width: int, features: str = "x",
+             compile_limit: int = COMPILED_THRESHOLDS) -> DataFrame:
+    """Rows with ``bins``: per feature, how many of the tree's thresholds are <= the value.
+
+    One tree with at most ``compile_limit`` thresholds is compiled into plain
+    comparisons (code-generated, no join); otherwise the per-tree threshold
+    arrays are broadcast and joined on the tree key.
+    """
+    shape = thresholds.agg(F.count_distinct(tree_key).alias("t"), F.count(F.lit(1)).alias("n"), F.first(tree_key).alias("k")).first()
+    if shape["t"] == 1 and shape["n"] <= compile_limit:
+        by_feature: dict = {}
+        for r in thresholds.select("feature", "threshold").collect():
+            by_feature.setdefault(int(r["feature"]), []).append(float(r["threshold"]))
+        x = F.col(features)
+        cols = []
+        for j in range(width):
+            count = F.lit(0)
+            for t in sorted(by_feature.get(j, [])):
+                count = count + F.when(x[j] >= F.lit(t), F.lit(1)).otherwise(F.lit(0))
+            cols.append(count)
+        return rows.filter(F.col(tree_key) == F.lit(shape["k"])).withColumn("bins", F.array(*cols))
+    return bin_rows_joined(rows, thresholds, tree_key, width, features)
+
+
+def bin_rows_joined(rows: DataFrame, thresholds: DataFrame, tree_key: str, width: int, features: str = "x") -> DataFrame:
+    """:func:`bin_rows` for any number of trees: a broadcast join to each tree's threshold arrays.
+
+    The broadcast side has one row per tree (at most 19 thresholds per
+    feature), so its size follows the number of trees, not the data.
+    """
     thr = threshold_table(thresholds, tree_key, width)
     joined = rows.join(F.broadcast(thr), tree_key)
     bins = F.transform(F.sequence(F.lit(0), F.lit(width - 1)),

@@ -208,3 +208,16 @@ def test_stored_forest_scores_agree_on_both_paths(spark, small_dir):
     m1 = {r["scan_id"]: r["prediction"] for r in PT.forest_mean_stored(scans, nodes).collect()}
     m2 = {r["scan_id"]: r["prediction"] for r in PT.forest_mean_stored(scans, nodes, compile_limit=0).collect()}
     assert m1.keys() == m2.keys() and all(abs(m1[k] - m2[k]) < 1e-12 for k in m1)
+
+
+def test_compiled_bins_equal_joined_bins(spark):
+    rng = np.random.default_rng(11)
+    x = rng.integers(0, 7, size=(200, 4)).astype(float)
+    x[3, 1] = np.nan
+    df = rows(spark, x, np.zeros(200)).withColumn("_t", F.lit(0))
+    # a row whose feature array holds a NULL element
+    df = df.unionByName(spark.createDataFrame([(999, [1.0, None, 2.0, 3.0], 0.0, 0)], "id bigint, x array<double>, y double, _t int"))
+    thr = TR.split_candidates(df.filter("id < 999"), ["_t"], "x")
+    compiled = {r["id"]: list(r["bins"]) for r in TR.bin_rows(df, thr, "_t", 4).collect()}
+    joined = {r["id"]: list(r["bins"]) for r in TR.bin_rows_joined(df, thr, "_t", 4).collect()}
+    assert compiled == joined and len(compiled) == 201
