@@ -361,8 +361,10 @@ def train_digit_tree(spark: SparkSession, data_dir: str, target: int = 0, seed:
 def fit_forest(spark: SparkSession, data_dir: str, target: int = 0, n_trees: int = 50, max_depth: int | None = 4,
                min_samples_split: int = 20, min_samples_leaf: int = 10, max_features: int | None = 12, seed: int = 5) -> DataFrame:
     """Independent log-loss trees on Poisson bootstrap weights, each with its own thresholds, grown together."""
-    rows = P.bootstrap_weights(_digit_rows(spark, data_dir, target), n_trees, "id", seed)
-    rows = cut_lineage(rows)
+    # Only the scans are stored; the (tree, scan) weights are a hash of the key, recomputed where used,
+    # so the bootstrap never materializes a copy of every scan per tree.
+    scans = cut_lineage(_digit_rows(spark, data_dir, target))
+    rows = P.bootstrap_weights(scans, n_trees, "id", seed)
     thr = cut_lineage(TR.split_candidates(rows, ["tree_id"], "x", weight="weight"))
     params = TR.TreeParams("logloss", max_depth, min_samples_split, min_samples_leaf, max_features, seed)
     nodes = TR.grow_trees(rows, thr, params, WIDTH, "tree_id", weight="weight")
