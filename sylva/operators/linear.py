@@ -292,6 +292,47 @@ def _sgd_chunk_functions(width, loss, rate, l1, l2, features, label):
     return for_partition, for_groups
 
 
+def _sgd_all_epochs_function(keys, width, loss, rate, l1, l2, batch_size, epochs, seed, id_col, features, label):
+    """Self-contained grouped function running every epoch of one model's rows in one task.
+
+    Epoch e visits the rows in the order (u(seed, 'shuffle', e, id), id) of
+    :func:`sylva.operators.prepare.shuffle_positions`, recomputed here from
+    the same md5 text, and applies consecutive batches of ``batch_size``.
+    """
+    import hashlib
+
+    def run(pdf):
+        ids = pdf[id_col].to_numpy(dtype=np.int64)
+        x = np.stack(pdf[features].to_numpy()) if len(pdf) else np.zeros((0, width))
+        y = pdf[label].to_numpy(dtype=float)
+        w = np.zeros(width)
+        b = 0.0
+        n = len(ids)
+        with np.errstate(over="ignore"):
+            for e in range(int(epochs)):
+                u = np.fromiter((int(hashlib.md5(f"{seed}:shuffle:{e}:{i}".encode()).hexdigest()[:8], 16) for i in ids),
+                                dtype=np.int64, count=n)
+                order = np.lexsort((ids, u))
+                xs, ys = x[order], y[order]
+                for s in range(0, n, batch_size):
+                    xb = xs[s:s + batch_size]
+                    m = xb @ w + b
+                    p = 1.0 / (1.0 + np.exp(-m)) if loss == "logloss" else m
+                    r = p - ys[s:s + batch_size]
+                    w = w - rate * (r @ xb) / len(xb)
+                    b = b - rate * float(np.mean(r))
+                    if l2:
+                        w = (1.0 - 2.0 * l2) * w
+                    if l1:
+                        w = np.sign(w) * np.maximum(0.0, np.abs(w) - l1)
+        out = pd.DataFrame({"w": [w.tolist()], "b": [b], "rows": [n]})
+        for c in keys:
+            out[c] = pdf[c].iloc[0]
+        return out
+
+    return run
+
+
 def fit_minibatch(
     df: DataFrame,
     width: int,
@@ -408,12 +449,17 @@ def fit_minibatch_grouped(
     if batch_size is None or batch_size >= max(sizes.values()):
         return fit_full_batch_grouped(rows, keys, width, loss, rate, epochs, l1, l2, features, label)
     m = int(batch_size)
+    key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.select(*keys).schema.fields)
+    out_schema = f"w array<double>, b double, rows bigint, {key_schema}"
+    if max(sizes.values()) <= chunk_rows and isinstance(seed, int):
+        # Every model fits one bounded task: run all its epochs there, one grouped pass in total.
+        runner = _sgd_all_epochs_function(keys, width, loss, rate, l1, l2, m, epochs, seed, id_col, features, label)
+        fitted = rows.groupBy(*keys).applyInPandas(runner, out_schema).collect()
+        return {tuple(r[k] for k in keys): LinearModel(tuple(r["w"]), float(r["b"]), loss) for r in fitted}
     per_chunk = max(1, chunk_rows // m)
     n_chunks = int(math.ceil(math.ceil(max(sizes.values()) / m) / per_chunk))
     work = new_work_dir(spark, "minibatch_grouped")
     states = {k: (np.zeros(width).tolist(), 0.0) for k in sizes}
-    key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.select(*keys).schema.fields)
-    out_schema = f"w array<double>, b double, rows bigint, {key_schema}"
     for e in range(int(epochs)):
         ordered = minibatches(rows, m, id_col, seed, e, keys=keys).withColumn("_chunk", F.floor(F.col("batch_id") / F.lit(per_chunk)).cast("bigint"))
         path = f"{work}/epoch={e}"

@@ -144,3 +144,22 @@ def test_unknown_loss_and_l2_probability():
     assert L.normalize_loss(" LogLoss ") == "logloss"
     with pytest.raises(ValueError):
         L.LinearModel((1.0,), 0.0, "l2").probability(None)
+
+
+def test_grouped_minibatch_one_pass_equals_chunked_epochs(spark):
+    from sylva.operators.linear import fit_minibatch_grouped
+
+    rng = np.random.default_rng(21)
+    data = []
+    for g in range(3):
+        for i in range(40 + 7 * g):
+            x = rng.normal(size=3)
+            data.append((g, int(rng.integers(0, 10**12)), [float(v) for v in x], float(x[0] + 0.3 * x[1] > 0)))
+    df = spark.createDataFrame(data, "g int, id bigint, z array<double>, y double")
+    kw = dict(keys=["g"], width=3, loss="logloss", rate=0.3, batch_size=4, epochs=3, l1=0.001, l2=0.01)
+    one_pass = fit_minibatch_grouped(df, **kw)
+    chunked = fit_minibatch_grouped(df, chunk_rows=10, **kw)
+    assert one_pass.keys() == chunked.keys() == {(0,), (1,), (2,)}
+    for k in one_pass:
+        assert np.allclose(one_pass[k].weights, chunked[k].weights, rtol=0, atol=1e-12)
+        assert abs(one_pass[k].bias - chunked[k].bias) < 1e-12
