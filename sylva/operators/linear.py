@@ -454,7 +454,10 @@ def fit_minibatch_grouped(
     if max(sizes.values()) <= chunk_rows and isinstance(seed, int):
         # Every model fits one bounded task: run all its epochs there, one grouped pass in total.
         runner = _sgd_all_epochs_function(keys, width, loss, rate, l1, l2, m, epochs, seed, id_col, features, label)
-        fitted = rows.groupBy(*keys).applyInPandas(runner, out_schema).collect()
+        # One partition per model: the work is compute-bound, so byte-based partition coalescing
+        # must not fold the models into a few tasks (an explicit count is kept as it is).
+        spread = rows.repartition(len(sizes), *keys)
+        fitted = spread.groupBy(*keys).applyInPandas(runner, out_schema).collect()
         return {tuple(r[k] for k in keys): LinearModel(tuple(r["w"]), float(r["b"]), loss) for r in fitted}
     per_chunk = max(1, chunk_rows // m)
     n_chunks = int(math.ceil(math.ceil(max(sizes.values()) / m) / per_chunk))
@@ -468,6 +471,6 @@ def fit_minibatch_grouped(
         for c in range(n_chunks):
             chunk = stored.filter(F.col("_chunk") == c)
             runner = _sgd_chunk_functions(width, loss, rate, l1, l2, features, label)[1](keys, dict(states))
-            for r in chunk.groupBy(*keys).applyInPandas(runner, out_schema).collect():
+            for r in chunk.repartition(len(sizes), *keys).groupBy(*keys).applyInPandas(runner, out_schema).collect():
                 states[tuple(r[k] for k in keys)] = (list(r["w"]), float(r["b"]))
     return {k: LinearModel(tuple(v[0]), float(v[1]), loss) for k, v in states.items()}
