@@ -269,11 +269,12 @@ def summarize_nodes(rows: DataFrame, tree_key: str, loss: str, center: float = 0
     """(tree, path, depth, n, s, q, mean, loss) of the rows at each node (y already centred by ``center``)."""
     wy = F.col("w") * F.col("y")
     s = rows.groupBy(tree_key, "path").agg(
-        F.sum("w").cast("double").alias("n"), F.sum(wy).alias("s"), F.sum(wy * F.col("y")).alias("q")
+        F.sum("w").cast("double").alias("n"), F.sum(wy).alias("s"), F.sum(wy * F.col("y")).alias("q"),
+        (F.max("y") > F.min("y")).alias("mixed"),
     )
     return s.select(tree_key, "path", (F.length("path") - 1).alias("depth"), "n", "s", "q",
                     (F.col("s") / F.col("n") + F.lit(center)).alias("mean"),
-                    node_loss(F.col("n"), F.col("s"), F.col("q"), loss).alias("loss"))
+                    node_loss(F.col("n"), F.col("s"), F.col("q"), loss).alias("loss"), "mixed")
 
 
 def grow_trees(rows: DataFrame, thresholds: DataFrame, params: TreeParams, width: int, tree_key: str = "tree_id",
@@ -297,7 +298,8 @@ def grow_trees(rows: DataFrame, thresholds: DataFrame, params: TreeParams, width
     out_levels = []
     while True:
         summary = cut_lineage(summarize_nodes(level, t, loss, center))
-        open_nodes = summary.filter((F.col("n") >= params.effective_min_split) & (F.col("loss") > 0.0))
+        # A node whose labels are all equal never splits, whatever rounding leaves in its loss.
+        open_nodes = summary.filter((F.col("n") >= params.effective_min_split) & (F.col("loss") > 0.0) & F.col("mixed"))
         if params.max_depth is not None:
             open_nodes = open_nodes.filter(F.col("depth") < params.max_depth)
         subsets = None

@@ -221,3 +221,15 @@ def test_compiled_bins_equal_joined_bins(spark):
     compiled = {r["id"]: list(r["bins"]) for r in TR.bin_rows(df, thr, "_t", 4).collect()}
     joined = {r["id"]: list(r["bins"]) for r in TR.bin_rows_joined(df, thr, "_t", 4).collect()}
     assert compiled == joined and len(compiled) == 201
+
+
+def test_squared_loss_tree_stops_at_pure_nodes(spark):
+    # y is fully determined by x0 >= 5; after the first split both sides hold one label value only.
+    # Centring by the overall mean leaves rounding noise in their squared error, which must not open them.
+    n = 300
+    x = np.array([[float(i % 10), float((7 * i) % 13)] for i in range(n)])
+    y = (x[:, 0] >= 5).astype(float) * 0.7 + 0.1
+    thr = TR.split_candidates(rows(spark, x, y).withColumn("_t", F.lit(0)), ["_t"], "x")
+    nodes = TR.grow_trees(rows(spark, x, y).withColumn("_t", F.lit(0)), thr, TR.TreeParams("l2", None, 20, 10), 2, "_t")
+    paths = sorted(r["path"] for r in nodes.collect())
+    assert paths == ["r", "r0", "r1"]
