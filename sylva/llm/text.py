@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-#: Runs of letters, digits and non-ASCII characters, after lower-casing.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What stands between words after lower-casing: ASCII other than letters and digits.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: White space in the Unicode standard, for use inside a character class.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD_BYTES = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -34,4 +34,4 @@ def word_array(text: Column | str) -> Column:
     """The words of :func:`words_of` as a string array, without Python; empty for null."""
     text = F.col(text) if isinstance(text, str) else text
     lowered = F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)
-    return F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0))
+    return F.array_remove(F.split(lowered, BETWEEN_WORDS), "")
