@@ -9,13 +9,18 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sylva.llm import byte_bpe, token_counts
+from sylva.llm import byte_bpe, decontaminate, language_id, simhash, token_counts, toxicity
 from sylva.sources.tables import read_table
 
 
+def _remainder(modulus: int) -> Column:
+    """A stable split of documents by the checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string")) % modulus
+
+
 def tokenizer_file(name: str) -> Path:
     return Path(os.environ["TOKENIZER_DIR"], name)
 
@@ -42,3 +47,57 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_path: st
         token_counts.token_counts(docs, "text", definition).alias("n_tokens"),
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands in passages of the benchmark, and in which items."""
+    found = decontaminate.overlaps(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        decontaminate.contaminated().alias("contaminated"),
+    )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and its group of near duplicates."""
+    found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str, sample: int = toxicity.SAMPLE) -> toxicity.ToxicityModel:
+    """Fitted on at most about ``sample`` labelled documents of each class, none from the held-out fifth."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").filter("toxic in (0, 1)").filter(_remainder(5) != 0)
+    chosen = toxicity.sample_of_each(labels, "toxic", "doc_id", sample)
+    rows = read_table(spark, data_dir, "documents").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").collect()
+    return toxicity.fit([r.text for r in rows], [r.toxic for r in rows])
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity and the places of the sentences that make it toxic."""
+    model = toxicity_model(spark, data_dir)
+    found = read_table(spark, data_dir, "documents").select("doc_id", toxicity.toxicity("text", model).alias("found"))
+    return found.select(
+        "doc_id",
+        (_remainder(5) == 0).alias("held_out"),
+        "found.score",
+        (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
+        "found.offending",
+    )
+
+
+def language_model(spark: SparkSession, data_dir: str, sample: int = language_id.SAMPLE) -> language_id.LanguageModel:
+    """Fitted on at most about ``sample`` documents of each language, none from the held-out third."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text").filter(_remainder(3) != 1)
+    rows = toxicity.sample_of_each(docs, "lang", "doc_id", sample).orderBy("doc_id").collect()
+    return language_id.fit([r.text for r in rows], [r.lang for r in rows])
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language that most words of every document are in, and their share."""
+    model = language_model(spark, data_dir)
+    found = read_table(spark, data_dir, "documents").select("doc_id", language_id.language("text", model).alias("found"))
+    return found.select("doc_id", (_remainder(3) == 1).alias("held_out"), F.col("found.language").alias("lang_pred"), "found.score")
