@@ -12,7 +12,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sylva.llm import byte_bpe, decontaminate, language_id, simhash, token_counts, toxicity
+from sylva.llm import byte_bpe, decontaminate, embedding_groups, language_id, license_scan, ngram_filter, simhash, token_counts, toxicity, warc
+from sylva.session import new_work_dir
 from sylva.sources.tables import read_table
 
 
@@ -101,3 +102,51 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_model(spark, data_dir)
     found = read_table(spark, data_dir, "documents").select("doc_id", language_id.language("text", model).alias("found"))
     return found.select("doc_id", (_remainder(3) == 1).alias("held_out"), F.col("found.language").alias("lang_pred"), "found.score")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names or quotes.
+
+    ``base_labels`` come from phrases alone; ``labels`` also from notices. The score is the share of the
+    best covered template.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    found = docs.select("doc_id", license_scan.licenses("text", license_scan.compile_templates()).alias("found")).select("doc_id", "found.*")
+    joined = lambda labels: F.concat_ws(",", F.array_sort(F.array_distinct(labels)))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places.word").alias("first_word"),
+        F.array_max("places.word").alias("last_word"),
+        joined(F.col("places.label")).alias("base_labels"),
+        joined(F.concat("places.label", "notices.label")).alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.share"), F.lit(0.0))).alias("score"),
+        "notices",
+    )
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, read these back, and list the captures from the merged index.
+
+    Pages carry no time of capture; their ids rise as they were fetched, so an id counts seconds of 2025.
+    """
+    folder = new_work_dir(spark, "warc")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html", F.timestamp_seconds(F.col("page_id") + 1735689600).alias("captured"))
+    warc.write_archives(pages, folder, "page_id", "url", "captured", "html")
+    columns = ["payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured", "part", "place", "offset", "length"]
+    return warc.capture_index(spark, folder).select(F.col("capture_id").alias("page_id"), *columns)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings; one vector of each group is kept."""
+    found = embedding_groups.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of all documents under n-gram counts of those outside the held-out seventh."""
+    docs = read_table(spark, data_dir, "documents")
+    model = ngram_filter.train(docs.filter(_remainder(7) != 2), "text")
+    found = ngram_filter.score(docs, "doc_id", "text", model)
+    return found.withColumns({"held_out": _remainder(7) == 2, "train_tokens": F.lit(model.tokens).cast("long")})

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from sylva.llm.components import connected_components
+from sylva.llm.components import connected_components, merge_labels
 from sylva.llm.text import spaced_tokens_of
 from sylva.session import cut_lineage
 
@@ -75,16 +75,6 @@ def _tree(codes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     return levels
 
 
-def _merge(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Labels (smallest position in the component) after linking ``a`` and ``b``."""
-    while (differ := labels[a] != labels[b]).any():
-        a, b = a[differ], b[differ]
-        np.minimum.at(labels, np.maximum(labels[a], labels[b]), np.minimum(labels[a], labels[b]))
-        while (labels[labels] != labels).any():
-            labels = labels[labels]
-    return labels
-
-
 def linked_positions(codes: np.ndarray, distance: int, width: int) -> np.ndarray:
     """For Gray-sorted ``codes``, the smallest position linked to each, directly or through others.
 
@@ -100,7 +90,7 @@ def linked_positions(codes: np.ndarray, distance: int, width: int) -> np.ndarray
         near = (np.bitwise_count(differ) <= distance) & (differ >> np.uint64(BITS - width) == 0)
         i, j = i[near], j[near]
         if not level:
-            labels = _merge(labels, i, j)
+            labels = merge_labels(labels, i, j)
             continue
         # a pair of nodes whose fingerprints are all in one component has nothing to add
         starts = np.arange(0, len(codes), FANOUT**level)
