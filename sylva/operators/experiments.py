@@ -57,13 +57,13 @@ def spread(df: DataFrame, keys: Sequence[str], value: str = "value") -> DataFram
 
 
 def timing_summary(results: DataFrame) -> DataFrame:
-    """Per (phase, model, source): n, min, median, max and geometric mean of positive finite times."""
+    """Per (phase, model, source): n, min, median, max and geometric mean of positive times."""
     entries = F.array(
         F.struct(F.lit("train").alias("phase"), F.col("train_time").alias("t")),
         F.struct(F.lit("predict").alias("phase"), F.col("pred_time").alias("t")),
     )
     t = F.col("t")
-    rows = results.select("model", "source", F.inline(entries)).filter(is_finite(t) & (t > 0.0))
+    rows = results.select("model", "source", F.inline(entries)).filter(~F.isnan(t) & (t > 0.0))
     return rows.groupBy("phase", "model", "source").agg(
         F.count(t).alias("n"), F.min(t).alias("min"), F.median(t).alias("median"), F.max(t).alias("max"),
         F.exp(F.avg(F.log(t))).alias("geo_mean"),

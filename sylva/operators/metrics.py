@@ -101,23 +101,24 @@ def auc_from_counts(per_score: DataFrame, keys: Sequence[str], score: str, pos:
     return out.select(*keys, "n_pos", "n_neg", auc.alias("roc_auc"))
 
 
-def roc_curve(df: DataFrame, keys: Sequence[str], id_col: str, label: str = "label", score: str = "score", **bucket_kw) -> DataFrame:
-    """One point per row: rank by descending score then descending id, with running TPR and FPR.
+def roc_curve(df: DataFrame, keys: Sequence[str], id_col: str, label: str = "label", score: str = "score", order: Sequence[Column] | None = None, **bucket_kw) -> DataFrame:
+    """One point per row with running TPR and FPR, ranked by descending score then descending id.
 
-    Tied scores are not merged and there is no origin point; a group lacking
-    a class gets NULL rates.
+    ``order`` gives another ascending order, for rows that are sorted already. Tied scores are not merged
+    and there is no origin point; a group lacking a class gets NULL rates.
     """
     keys = list(keys)
+    order = order or [-F.col(score), -F.col(id_col)]
+    by = [f"_o{i}" for i in range(len(order))]
     d = df.select(
         *keys,
         F.col(id_col),
         F.col(label).alias("_y"),
-        (-F.col(score)).alias("_ns"),
-        (-F.col(id_col)).alias("_nid"),
+        *[column.alias(name) for column, name in zip(order, by)],
         (F.lit(1.0) - F.col(label)).alias("_f"),
         F.lit(1).cast("bigint").alias("_one"),
     )
-    run = running_totals(d, keys, ["_ns", "_nid"], ["_y", "_f", "_one"], **bucket_kw)
+    run = running_totals(d, keys, by, ["_y", "_f", "_one"], **bucket_kw)
     tpr = F.when((F.col("_y_total") > 0) & (F.col("_f_total") > 0), F.col("_y_cum") / F.col("_y_total"))
     fpr = F.when((F.col("_y_total") > 0) & (F.col("_f_total") > 0), F.col("_f_cum") / F.col("_f_total"))
     return run.select(*keys, F.col("_one_cum").alias("rank"), F.col(id_col), tpr.alias("tpr"), fpr.alias("fpr"))

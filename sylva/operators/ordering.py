@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _ALL = "_sylva_all"
+SALTS = 64
 
 
 def _group_cols(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -61,7 +62,10 @@ def sampled_bucket(
     )
     bounds = F.when((F.col("_nb") > 1) & (F.size("_smp") > 0), bounds)
     bounds_tbl = sample.select(*keys, bounds.alias("_bounds"))
-    out = df.join(bounds_tbl, list(keys), "left")
+    # The bounds are repeated per salt, so a group that holds most rows is still spread over many tasks.
+    bounds_tbl = bounds_tbl.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(sort_key), F.lit(SALTS)).cast("int"))
+    out = salted.join(bounds_tbl, [*keys, "_salt"], "left").drop("_salt")
     bucket = F.when(F.col("_bounds").isNull(), F.lit(0)).otherwise(
         F.size(F.filter("_bounds", lambda b: b < sort_key))
     )

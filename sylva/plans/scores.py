@@ -120,6 +120,14 @@ WINDOW w AS (PARTITION BY model, source ORDER BY score DESC, score_id DESC ROWS
 """
 
 
+def roc_curve_presorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ROC point per row per (model, source), in the order of scoring whatever the scores are."""
+    return M.roc_curve(_binary(spark, data_dir), ["model", "source"], "score_id", order=[F.col("scored_at"), F.col("score_id")])
+
+
+ROC_CURVE_PRESORTED_SQL = ROC_CURVE_SQL.replace("score DESC, score_id DESC", "scored_at, score_id")
+
+
 def roc_auc(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Per (model, source, target): AUC with half credit for tied scores (NULL when a class is missing)."""
     return M.roc_auc(_binary(spark, data_dir), KEYS, strict=strict)

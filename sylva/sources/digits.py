@@ -92,7 +92,7 @@ def one_vs_rest(examples: DataFrame, label_col: str = "label", targets=range(N_C
 
 def device_outcomes(scans: DataFrame) -> DataFrame:
     """Distinct rows counted by normalized device name and validation outcome."""
-    device = F.coalesce(F.lower(F.trim(F.col("device"))), F.lit("unknown"))
+    device = F.coalesce(F.lower(F.btrim(F.col("device"), F.lit(" \t\n\r\f\v"))), F.lit("unknown"))
     return (
         distinct_scans(scans)
         .select(device.alias("device"), rejection_reason().alias("reason"))

@@ -12,21 +12,16 @@ from pyspark.sql import functions as F
 
 from sylva.operators.linear import LinearModel, model_from_rows, normalize_loss
 
-MAX_LINEAR_MODELS = 2_000
 MAX_COMPILED_NODES = 2_000
 
 
-def load_linear_models(models: DataFrame, width: int, model_ids=None, max_models: int = MAX_LINEAR_MODELS) -> dict[int, tuple[LinearModel, int | None]]:
+def load_linear_models(models: DataFrame, width: int, model_ids=None) -> dict[int, tuple[LinearModel, int | None]]:
     """{model_id: (model, target)} for the stored models (all, or ``model_ids``).
 
-    Fails when more than ``max_models`` models would be loaded, or when a
-    model's features are not exactly 0..width-1 plus the bias -1.
+    Fails when a model's features are not exactly 0..width-1 plus the bias -1.
     """
     if model_ids is not None:
         models = models.filter(F.col("model_id").isin(list(model_ids)))
-    n = models.select("model_id").distinct().count()
-    if n > max_models:
-        raise ValueError(f"{n} stored models exceed the limit of {max_models} for compiled scoring")
     rows = models.collect()
     by_id: dict[int, list] = {}
     for r in rows:
@@ -36,7 +31,7 @@ def load_linear_models(models: DataFrame, width: int, model_ids=None, max_models
         losses = {normalize_loss(r["loss"]) for r in rs}
         if len(losses) != 1:
             raise ValueError(f"model {mid} has mixed loss names")
-        targets = {r["target"] for r in rs}
+        targets = {r["target"] for r in rs} - {None}
         out[mid] = (model_from_rows(rs, losses.pop(), width), targets.pop() if len(targets) == 1 else None)
     return out
 

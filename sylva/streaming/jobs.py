@@ -9,15 +9,15 @@ and restarted at any point: a restart resumes from the last committed batch.
   and appends to a file sink, whose commit log makes the output exactly once.
 * Evaluations keep per-group sums (or, for AUC, per-score counts) as
   streaming aggregates in complete mode; each batch writes the whole small
-  result under its batch id, skipping a batch id already written (a replay
-  after a failure), and readers take the latest batch.
+  result under its batch id and attempt, and readers take the latest
+  finished one, so a replay after a failure changes nothing.
 """
 
 from __future__ import annotations
 
 import os
+import time
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +28,13 @@ from sylva.sources.schemas import DIGIT_SCANS, SCORED_ROWS
 
 
 def read_stream(spark: SparkSession, folder: str, schema, name: str | None = None, max_files: int | None = None) -> DataFrame:
-    """A stream of the Parquet files in ``folder`` (only ``name``.parquet when given), with a declared schema."""
+    """A stream of the Parquet files in ``folder`` with a declared schema.
+
+    With ``name``, the stream reads the table ``name``.parquet, be it one file or a folder of files.
+    """
     reader = spark.readStream.schema(schema)
     if name:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
+        folder = os.path.join(folder, f"{name}.parque[t]")  # a pattern may match a file, a plain path only a folder
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
     return reader.parquet(folder)
@@ -44,7 +47,7 @@ def _run(writer, available_now: bool = True):
 
 
 def ingest_scan_stream(spark: SparkSession, source_folder: str, out_dir: str, table_name: str | None = "digit_scans",
-                       max_files: int | None = 1) -> DataFrame:
+                       max_files: int | None = 1000) -> DataFrame:
     """Consume all available scan files once (resuming from saved progress) and return the examples table.
 
     Valid scans go to ``out_dir/examples``, each scan_id once; rejected rows go
@@ -63,27 +66,16 @@ def ingest_scan_stream(spark: SparkSession, source_folder: str, out_dir: str, ta
     return spark.read.parquet(examples)
 
 
-def _write_batch_once(result_dir: str):
-    """A foreachBatch writer storing each batch's complete result under its batch id, once."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        target = os.path.join(result_dir, f"batch_id={batch_id}")
-        try:
-            spark.read.parquet(target)
-            return
-        except AnalysisException:
-            pass
-        batch.write.parquet(target)
-
-    return write
+def _write_batch(batch: DataFrame, result_dir: str, batch_id: int) -> None:
+    """Store a batch's complete result in a folder of its own, so that a replay never meets a partial one."""
+    batch.write.parquet(os.path.join(result_dir, f"batch_id={batch_id}", f"attempt={time.time_ns()}"))
 
 
 def latest_result(spark: SparkSession, result_dir: str) -> DataFrame:
-    """The result written by the latest batch."""
-    t = spark.read.parquet(result_dir)
-    last = t.agg(F.max("batch_id").alias("batch_id"))
-    return t.join(last, "batch_id").drop("batch_id")
+    """The result of the latest finished attempt at the latest batch."""
+    written = spark.read.parquet(result_dir)
+    last = written.agg(F.max(F.struct("batch_id", "attempt")).alias("last")).select("last.*")
+    return written.join(last, ["batch_id", "attempt"]).drop("batch_id", "attempt")
 
 
 def _binary_scores(spark, source_folder, table_name, max_files):
@@ -92,7 +84,7 @@ def _binary_scores(spark, source_folder, table_name, max_files):
 
 
 def score_metrics_stream(spark: SparkSession, source_folder: str, out_dir: str, table_name: str | None = "scored_rows",
-                         max_files: int | None = 1) -> DataFrame:
+                         max_files: int | None = 1000) -> DataFrame:
     """Per (model, source): n, positives, clipped log loss and latest scored_at over all rows seen so far."""
     rows = _binary_scores(spark, source_folder, table_name, max_files)
     agg = rows.groupBy("model", "source").agg(
@@ -104,7 +96,7 @@ def score_metrics_stream(spark: SparkSession, source_folder: str, out_dir: str,
 
     def finish(batch: DataFrame, batch_id: int) -> None:
         out = batch.select("model", "source", "n", "positives", (F.col("_loss_sum") / F.col("n")).alias("log_loss"), "last_scored_at")
-        _write_batch_once(os.path.join(out_dir, "result"))(out, batch_id)
+        _write_batch(out, os.path.join(out_dir, "result"), batch_id)
 
     _run(agg.writeStream.outputMode("complete").foreachBatch(finish)
          .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "metrics")))
@@ -112,7 +104,7 @@ def score_metrics_stream(spark: SparkSession, source_folder: str, out_dir: str,
 
 
 def roc_auc_stream(spark: SparkSession, source_folder: str, out_dir: str, table_name: str | None = "scored_rows",
-                   max_files: int | None = 1) -> DataFrame:
+                   max_files: int | None = 1000) -> DataFrame:
     """Per (model, source, target): exact AUC over all rows seen so far, from streamed per-score counts."""
     rows = _binary_scores(spark, source_folder, table_name, max_files)
     keys = ["model", "source", "target"]
@@ -120,8 +112,10 @@ def roc_auc_stream(spark: SparkSession, source_folder: str, out_dir: str, table_
         F.sum(F.col("label")).cast("bigint").alias("pos"), F.sum(F.lit(1.0) - F.col("label")).cast("bigint").alias("neg"))
 
     def finish(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # the running counts read it more than once
         out = M.auc_from_counts(batch, keys, "score", "pos", "neg")
-        _write_batch_once(os.path.join(out_dir, "result"))(out, batch_id)
+        _write_batch(out, os.path.join(out_dir, "result"), batch_id)
+        batch.unpersist()
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(finish)
          .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "auc")))

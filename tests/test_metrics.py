@@ -38,9 +38,9 @@ def test_tied_scores_half_credit(spark):
 
 
 def test_large_auc_against_pair_count(spark):
-    rng = np.random.default_rng(5)
-    s = np.arange(10000) / 10000
-    y = (rng.random(10000) < s).astype(float)
+    rng = np.random.default_rng(11)
+    s = np.round(rng.beta(2, 3, 7000), 3)  # rounding makes ties
+    y = (rng.random(7000) < 0.2 + 0.5 * s).astype(float)
     pos, neg = s[y == 1], s[y == 0]
     expected = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
     got = M.roc_auc(frame(spark, y, s), [], rows_per_bucket=500).first()["roc_auc"]

@@ -12,8 +12,8 @@ def arrays(spark, rows):
 
 
 def test_self_scaling_moments(spark):
-    rng = np.random.default_rng(5)
-    data = np.column_stack([rng.choice([0, 0, 1, 15], 20), rng.random(20), rng.normal(-3, 5, 20)])
+    rng = np.random.default_rng(12)
+    data = np.exp(rng.normal(0, 2, (35, 3))) * [1, -40, 0.01]
     out = np.array([r["features"] for r in P.standardize(arrays(spark, data), 3).orderBy("id").collect()])
     assert np.allclose(out.mean(axis=0), 0, atol=1e-6)
     assert np.allclose(out.std(axis=0), 1, atol=1e-6)

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sylva.operators import metrics as M
+from sylva.plans import linear_models
 from sylva.plans import results as R
 from sylva.sources import digits as D
+from sylva.sources.results import write_results_csv
 from sylva.sources.tables import read_table
 from sylva.streaming import jobs as S
 
@@ -79,6 +81,46 @@ def test_read_results_runs_the_experiment_only_when_missing(spark, small_dir, sc
     assert calls == [missing] and out.count() == stored.count()
 
 
+def test_results_written_by_the_experiment_are_read_back(spark, small_dir, scratch):
+    """From a missing, an empty and an unfinished location; of two quick writes the newer one counts."""
+    os.makedirs(os.path.join(scratch, "empty"))
+    os.makedirs(os.path.join(scratch, "unfinished", "_temporary", "0"))
+    source = R.X.with_run(read_table(spark, small_dir, "experiment_results"))
+    for name in ("missing", "empty", "unfinished"):
+        calls = []
+
+        def compute(_spark, _data_dir, location):
+            calls.append(location)
+            write_results_csv(source.withColumn("norm_ll", F.lit(0.25)), location)
+            write_results_csv(source.withColumn("norm_ll", F.lit(0.75)), location)
+
+        for _ in range(2):
+            got = R.read_results(spark, small_dir, location=os.path.join(scratch, name), compute=compute)
+            assert got.count() == source.count()
+            assert {r[0] for r in got.select("norm_ll").distinct().collect()} == {0.75}
+        assert len(calls) == 1
+
+
+@pytest.mark.parametrize("files", [0, 3])
+def test_stream_reads_tables_of_one_file_and_of_many(spark, small_dir, scratch, files):
+    folder = small_dir
+    if files:
+        folder = os.path.join(scratch, "tables")
+        read_table(spark, small_dir, "scored_rows").repartition(files).write.parquet(os.path.join(folder, "scored_rows.parquet"))
+    out = os.path.join(scratch, "out")
+    os.makedirs(os.path.join(out, "result", "batch_id=0", "attempt=1", "_temporary"))  # what a crash leaves
+    got = S.score_metrics_stream(spark, folder, out)
+    batch = M.log_loss(M.binary_rows(read_table(spark, small_dir, "scored_rows")), ["model", "source"])
+    expected = {(r["model"], r["source"]): r["log_loss"] for r in batch.collect()}
+    assert {(r["model"], r["source"]): r["log_loss"] for r in got.collect()} == pytest.approx(expected)
+
+
+def test_more_linear_models_than_one_projection_takes(spark, small_dir, monkeypatch):
+    whole = sorted(map(tuple, linear_models.linear_predict(spark, small_dir).collect()))
+    monkeypatch.setattr(linear_models, "MODELS_AT_ONCE", 4)
+    assert sorted(map(tuple, linear_models.linear_predict(spark, small_dir).collect())) == whole
+
+
 def test_correlation_of_a_model_with_itself(spark, small_dir):
     rows = R.model_correlations(spark, small_dir).collect()
     for r in rows:
