@@ -75,7 +75,7 @@ def encode(text: Column | str, rank_file: bytes) -> Column:
         ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
         return pa.ListArray.from_arrays(ends, np.concatenate([*found, np.empty(0, np.int32)]))
 
-    return ids(text)
+    return ids.asNondeterministic()(text)  # else the optimizer encodes again for every use of the ids
 
 
 def decode(ids: Column | str, rank_file: bytes) -> Column:
