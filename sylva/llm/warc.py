@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sylva.session import cut_lineage
+from sylva.session import cut_lineage, new_work_dir
 
 #: Payloads below this size are always stored again.
 REVISIT_BYTES = 1000
@@ -51,7 +51,10 @@ def write_archives(captures: DataFrame, folder: str, capture_id: str, url: str,
     summary = rows.select("id", "digest", "bytes")
     mean = summary.agg(F.avg("bytes")).first()[0] or 0
     kept = summary.filter(F.col("bytes") >= REVISIT_BYTES).groupBy("digest").agg(F.max("id").alias("kept"), F.count("*").alias("n")).filter("n > 1")
-    rows = rows.join(kept.select("digest", "kept"), "digest", "left")
+    # a written table has a known size: where it is small, the payloads need no shuffle
+    path = new_work_dir(captures.sparkSession, "repeated")
+    kept.select("digest", "kept").coalesce(64).write.parquet(path)
+    rows = rows.join(captures.sparkSession.read.parquet(path), "digest", "left")
 
     revisit = F.col("kept").isNotNull() & (F.col("kept") != F.col("id"))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit(EOL))
