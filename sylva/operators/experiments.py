@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sylva.functions.numeric import is_finite
+from sylva.operators.ordering import interpolated_percentiles, join_groups
 
 METRIC_LABELS = {"norm_ll": "Norm LogLoss", "roc_auc": "ROC AUC"}
 
@@ -43,17 +44,21 @@ def metrics_long(results: DataFrame, run_size: int = RUN_SIZE) -> DataFrame:
     return with_run(results, run_size).select("row_id", "run", "target", "model", "source", F.inline(entries))
 
 
+def with_median(summary: DataFrame, rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """``summary`` (one row per group) with the exact ``median`` of each group's values."""
+    medians = interpolated_percentiles(rows, keys, value, steps=2).select(*keys, F.col("percentile").alias("median"))
+    return join_groups(summary, medians, keys)
+
+
 def spread(df: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
     """Per group: n, min, median (mean of the two middle values for an even count), mean and max.
 
-    NULL and NaN values are skipped.  The median is exact; a group holds the
-    values of one model's experiments, a few thousand at most.
+    NULL and NaN values are skipped.
     """
     v = F.col(value)
-    rows = df.filter(is_finite(v) | (v.isNotNull() & ~F.isnan(v)))
-    return rows.groupBy(*keys).agg(
-        F.count(v).alias("n"), F.min(v).alias("min"), F.median(v).alias("median"), F.avg(v).alias("mean"), F.max(v).alias("max")
-    )
+    rows = df.filter(v.isNotNull() & ~F.isnan(v))
+    summary = rows.groupBy(*keys).agg(F.count(v).alias("n"), F.min(v).alias("min"), F.avg(v).alias("mean"), F.max(v).alias("max"))
+    return with_median(summary, rows, keys, value).select(*keys, "n", "min", "median", "mean", "max")
 
 
 def timing_summary(results: DataFrame) -> DataFrame:
@@ -62,12 +67,10 @@ def timing_summary(results: DataFrame) -> DataFrame:
         F.struct(F.lit("train").alias("phase"), F.col("train_time").alias("t")),
         F.struct(F.lit("predict").alias("phase"), F.col("pred_time").alias("t")),
     )
-    t = F.col("t")
+    t, keys = F.col("t"), ["phase", "model", "source"]
     rows = results.select("model", "source", F.inline(entries)).filter(~F.isnan(t) & (t > 0.0))
-    return rows.groupBy("phase", "model", "source").agg(
-        F.count(t).alias("n"), F.min(t).alias("min"), F.median(t).alias("median"), F.max(t).alias("max"),
-        F.exp(F.avg(F.log(t))).alias("geo_mean"),
-    )
+    summary = rows.groupBy(*keys).agg(F.count(t).alias("n"), F.min(t).alias("min"), F.max(t).alias("max"), F.exp(F.avg(F.log(t))).alias("geo_mean"))
+    return with_median(summary, rows, keys, "t").select(*keys, "n", "min", "median", "max", "geo_mean")
 
 
 def model_correlations(results: DataFrame, metrics: Sequence[str] = ("norm_ll", "roc_auc"), run_size: int = RUN_SIZE) -> DataFrame:

@@ -67,7 +67,7 @@ def l2_loss(df: DataFrame, keys: Sequence[str], label: str = "label", pred: str
     )
 
 
-def roc_auc(df: DataFrame, keys: Sequence[str], label: str = "label", score: str = "score", strict: bool = False, **bucket_kw) -> DataFrame:
+def roc_auc(df: DataFrame, keys: Sequence[str], label: str = "label", score: str = "score", strict: bool = False, ranges: int | None = None) -> DataFrame:
     """Per group: n_pos, n_neg and the AUC with half credit for tied scores.
 
     Rows are first collapsed to one row per distinct score (positives and
@@ -80,14 +80,14 @@ def roc_auc(df: DataFrame, keys: Sequence[str], label: str = "label", score: str
         F.sum(F.col(label)).cast("bigint").alias("_pos"),
         F.sum(F.lit(1.0) - F.col(label)).cast("bigint").alias("_neg"),
     )
-    return auc_from_counts(per_score, keys, score, "_pos", "_neg", strict, **bucket_kw)
+    return auc_from_counts(per_score, keys, score, "_pos", "_neg", strict, ranges)
 
 
-def auc_from_counts(per_score: DataFrame, keys: Sequence[str], score: str, pos: str, neg: str, strict: bool = False, **bucket_kw) -> DataFrame:
+def auc_from_counts(per_score: DataFrame, keys: Sequence[str], score: str, pos: str, neg: str, strict: bool = False, ranges: int | None = None) -> DataFrame:
     """AUC (half credit for ties) from one row per (group, distinct score) with positive and negative counts."""
     keys = list(keys)
     per_score = per_score.select(*keys, score, F.col(pos).cast("bigint").alias("_pos"), F.col(neg).cast("bigint").alias("_neg"))
-    run = running_totals(per_score, keys, [score], ["_neg"], **bucket_kw)
+    run = running_totals(per_score, keys, [score], ["_neg"], ranges)
     credit = F.col("_pos").cast("double") * (F.col("_neg_cum").cast("double") - F.lit(0.5) * F.col("_neg"))
     out = run.groupBy(*keys).agg(
         F.sum("_pos").alias("n_pos"),
@@ -101,7 +101,7 @@ def auc_from_counts(per_score: DataFrame, keys: Sequence[str], score: str, pos:
     return out.select(*keys, "n_pos", "n_neg", auc.alias("roc_auc"))
 
 
-def roc_curve(df: DataFrame, keys: Sequence[str], id_col: str, label: str = "label", score: str = "score", order: Sequence[Column] | None = None, **bucket_kw) -> DataFrame:
+def roc_curve(df: DataFrame, keys: Sequence[str], id_col: str, label: str = "label", score: str = "score", order: Sequence[Column] | None = None, ranges: int | None = None) -> DataFrame:
     """One point per row with running TPR and FPR, ranked by descending score then descending id.
 
     ``order`` gives another ascending order, for rows that are sorted already. Tied scores are not merged
@@ -118,13 +118,13 @@ def roc_curve(df: DataFrame, keys: Sequence[str], id_col: str, label: str = "lab
         (F.lit(1.0) - F.col(label)).alias("_f"),
         F.lit(1).cast("bigint").alias("_one"),
     )
-    run = running_totals(d, keys, by, ["_y", "_f", "_one"], **bucket_kw)
+    run = running_totals(d, keys, by, ["_y", "_f", "_one"], ranges)
     tpr = F.when((F.col("_y_total") > 0) & (F.col("_f_total") > 0), F.col("_y_cum") / F.col("_y_total"))
     fpr = F.when((F.col("_y_total") > 0) & (F.col("_f_total") > 0), F.col("_f_cum") / F.col("_f_total"))
     return run.select(*keys, F.col("_one_cum").alias("rank"), F.col(id_col), tpr.alias("tpr"), fpr.alias("fpr"))
 
 
-def roc_auc_per_row(df: DataFrame, keys: Sequence[str], id_col: str, label: str = "label", score: str = "score", **bucket_kw) -> DataFrame:
+def roc_auc_per_row(df: DataFrame, keys: Sequence[str], id_col: str, label: str = "label", score: str = "score", ranges: int | None = None) -> DataFrame:
     """Trapezoid area under the per-row curve from the origin, ties ordered by descending id.
 
     Each negative adds the share of positives ranked at or before it.
@@ -136,7 +136,7 @@ def roc_auc_per_row(df: DataFrame, keys: Sequence[str], id_col: str, label: str
         (-F.col(score)).alias("_ns"),
         (-F.col(id_col)).alias("_nid"),
     )
-    run = running_totals(d, keys, ["_ns", "_nid"], ["_y"], **bucket_kw)
+    run = running_totals(d, keys, ["_ns", "_nid"], ["_y"], ranges)
     out = run.groupBy(*keys).agg(
         F.sum("_y").alias("_p"),
         F.sum(F.lit(1.0) - F.col("_y")).alias("_n"),
@@ -160,7 +160,7 @@ def approx_roc_auc(df: DataFrame, keys: Sequence[str], label: str = "label", sco
         .groupBy(*keys, b.alias("_bin"))
         .agg(F.sum(F.col(label)).cast("bigint").alias("_pos"), F.sum(F.lit(1.0) - F.col(label)).cast("bigint").alias("_neg"))
     )
-    run = running_totals(hist, keys, ["_bin"], ["_neg"], bucket=F.lit(0))
+    run = running_totals(hist, keys, ["_bin"], ["_neg"])
     credit = F.col("_pos").cast("double") * (F.col("_neg_cum").cast("double") - F.lit(0.5) * F.col("_neg"))
     out = run.groupBy(*keys).agg(F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"), F.sum(credit).alias("_c"))
     ok = (F.col("n_pos") > 0) & (F.col("n_neg") > 0)
@@ -180,16 +180,16 @@ def label_check(df: DataFrame, keys: Sequence[str], label: str = "label", score:
     return out.withColumn("valid", valid)
 
 
-def binary_report(df: DataFrame, keys: Sequence[str], label: str = "label", prob: str = "score", trim: float = DEFAULT_TRIM, **bucket_kw) -> DataFrame:
+def binary_report(df: DataFrame, keys: Sequence[str], label: str = "label", prob: str = "score", trim: float = DEFAULT_TRIM, ranges: int | None = None) -> DataFrame:
     """Per group: n, base_rate, clipped log_loss, norm_ll and roc_auc (half credit for ties)."""
     keys = list(keys)
     if not keys:
-        out = binary_report(df.withColumn("_whole", F.lit(0)), ["_whole"], label, prob, trim, **bucket_kw)
+        out = binary_report(df.withColumn("_whole", F.lit(0)), ["_whole"], label, prob, trim, ranges)
         return out.drop("_whole")
     losses = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(label).alias("base_rate"),
         F.avg(row_log_loss(F.col(label), F.col(prob), trim)).alias("log_loss"),
     ).withColumn("norm_ll", normalized_log_loss_expr(F.col("log_loss"), F.col("base_rate")))
-    auc = roc_auc(df, keys, label, prob, **bucket_kw).select(*keys, "roc_auc")
+    auc = roc_auc(df, keys, label, prob, ranges).select(*keys, "roc_auc")
     return losses.join(auc, keys, "left")

@@ -1,132 +1,105 @@
-"""Exact running sums and ranks within groups, without one task per group.
+"""Exact running sums, ranks and percentiles within groups, without one task per group.
 
 A window ``partitionBy(group).orderBy(key)`` sends each whole group to one
 task, which fails when one group holds a large share of a big table.  Here the
-rows of every group are first cut into ranges of the sort key ("buckets"):
-
-1. bucket bounds come from a seeded sample of the sort key, sized per group
-   (or from a caller-supplied monotone bucket expression, such as
-   ``floor(u * B)`` for a uniform hash);
-2. each bucket is totalled, and the small table of bucket totals is turned
-   into per-bucket offsets with a window over at most ``max_buckets`` rows per
-   group;
-3. the running sum inside each (group, bucket) is a window over one bucket
-   only, and the offset is added.
-
-The result equals a single ordered pass; only the bucket table, whose size is
-bounded by groups x ``max_buckets``, is ever joined back.
+rows are dealt by ranges of (group, key) instead, so that a large group spans
+many ranges:
+
+1. the rows are stored once with the number of their range;
+2. the totals of each (group, range) become offsets by a window over that much
+   smaller table, which has at most one row per group and one per range;
+3. the running sum inside each (group, range) is a window over one range only,
+   and the offset is added.
+
+The result equals a single ordered pass.  The number of ranges is that of
+shuffle partitions, so it is set where the size of all other tasks is set.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_ALL = "_sylva_all"
-SALTS = 64
-
-
-def _group_cols(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    if keys:
-        return df, list(keys)
-    return df.withColumn(_ALL, F.lit(0)), [_ALL]
-
-
-def sampled_bucket(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_cols: Sequence[str],
-    rows_per_bucket: int,
-    samples_per_bucket: int,
-    max_buckets: int,
-) -> DataFrame:
-    """``df`` with ``_bucket``: a range bucket of struct(order_cols) per group, non-decreasing in that order."""
-    sort_key = F.struct(*[F.col(c) for c in order_cols])
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    nb = F.least(F.lit(max_buckets), F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(float(rows_per_bucket))))).cast("int")
-    counts = counts.select(*keys, nb.alias("_nb"), "_n").filter(F.col("_nb") > 1)
-    rate = F.least(F.lit(1.0), F.col("_nb") * F.lit(float(samples_per_bucket)) / F.col("_n"))
-    draw = F.pmod(F.xxhash64(sort_key, *[F.col(k) for k in keys]), F.lit(2**31)) / F.lit(float(2**31))
-    sample = (
-        df.select(*keys, sort_key.alias("_sk"), draw.alias("_d"))
-        .join(counts, list(keys))
-        .filter(F.col("_d") < rate)
-        .groupBy(*keys)
-        .agg(F.array_sort(F.collect_list("_sk")).alias("_smp"), F.first("_nb").alias("_nb"))
-    )
-    bounds = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.col("_nb") - 1, F.lit(1))),
-        lambda i: F.element_at(F.col("_smp"), (F.floor(i * F.size("_smp") / F.col("_nb")) + 1).cast("int")),
-    )
-    bounds = F.when((F.col("_nb") > 1) & (F.size("_smp") > 0), bounds)
-    bounds_tbl = sample.select(*keys, bounds.alias("_bounds"))
-    # The bounds are repeated per salt, so a group that holds most rows is still spread over many tasks.
-    bounds_tbl = bounds_tbl.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(sort_key), F.lit(SALTS)).cast("int"))
-    out = salted.join(bounds_tbl, [*keys, "_salt"], "left").drop("_salt")
-    bucket = F.when(F.col("_bounds").isNull(), F.lit(0)).otherwise(
-        F.size(F.filter("_bounds", lambda b: b < sort_key))
-    )
-    return out.withColumn("_bucket", bucket).drop("_bounds")
-
-
-def running_totals(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_cols: Sequence[str],
-    values: Sequence[str],
-    bucket: Column | None = None,
-    rows_per_bucket: int = 1_000_000,
-    samples_per_bucket: int = 40,
-    max_buckets: int = 4096,
-) -> DataFrame:
+from sylva.session import cut_lineage
+
+
+def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` in which NULL equals NULL, as it does in a grouping; ``left`` names the keys."""
+    renamed = right.select([F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    same = reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys), F.lit(True))
+    return left.join(renamed, same).drop(*(f"_r_{k}" for k in keys))
+
+
+def running_totals(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], values: Sequence[str], ranges: int | None = None) -> DataFrame:
     """Add ``<v>_cum`` (inclusive running sum in ascending ``order_cols`` within ``keys``) and
     ``<v>_total`` (group total) for each column ``v`` in ``values``.
 
     ``order_cols`` must identify a row within its group (add an id as the last
     column), otherwise rows with equal keys are summed in an arbitrary order.
-    ``bucket``, when given, must be non-decreasing in the order within a group.
+    ``ranges`` fixes the number of ranges; by default Spark chooses it.
     """
-    df, gk = _group_cols(df, keys)
-    if bucket is not None:
-        df = df.withColumn("_bucket", bucket)
-    else:
-        df = sampled_bucket(df, gk, order_cols, rows_per_bucket, samples_per_bucket, max_buckets)
-
-    totals = df.groupBy(*gk, "_bucket").agg(*[F.sum(v).alias(f"_bt_{v}") for v in values])
-    before = Window.partitionBy(*gk).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*gk)
+    group = [*keys, "_range"]
+    dealt = df.repartitionByRange(*([ranges] if ranges else []), *keys, *order_cols)
+    stored = cut_lineage(dealt.withColumn("_range", F.spark_partition_id()))
+
+    totals = stored.groupBy(*group).agg(*[F.sum(v).alias(f"_bt_{v}") for v in values])
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *gk,
-        "_bucket",
+        *group,
         *[F.coalesce(F.sum(f"_bt_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in values],
-        *[F.sum(f"_bt_{v}").over(whole).alias(f"{v}_total") for v in values],
+        *[F.sum(f"_bt_{v}").over(Window.partitionBy(*keys)).alias(f"{v}_total") for v in values],
     )
-    inside = Window.partitionBy(*gk, "_bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = df.select("*", *[F.sum(v).over(inside).alias(f"_in_{v}") for v in values])
-    out = out.join(offsets, [*gk, "_bucket"])
-    out = out.select(
-        *[c for c in out.columns if not c.startswith(("_in_", "_off_")) and c not in ("_bucket", _ALL)],
+    inside = Window.partitionBy(*group).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = stored.select("*", *[F.sum(v).over(inside).alias(f"_in_{v}") for v in values])
+    return join_groups(summed, offsets, group).select(
+        *df.columns,
+        *[f"{v}_total" for v in values],
         *[(F.col(f"_off_{v}") + F.col(f"_in_{v}")).alias(f"{v}_cum") for v in values],
     )
-    return out
-
-
-def ranks(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_cols: Sequence[str],
-    bucket: Column | None = None,
-    name: str = "position",
-    **kw,
-) -> DataFrame:
-    """0-based position of each row in ascending ``order_cols`` within ``keys`` (plus ``n`` per group)."""
-    out = running_totals(df.withColumn("_one", F.lit(1).cast("bigint")), keys, order_cols, ["_one"], bucket=bucket, **kw)
+
+
+def ranks(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], name: str = "position", ranges: int | None = None) -> DataFrame:
+    """0-based position of each row in ascending ``order_cols`` within ``keys`` (plus ``_group_n``, the group's rows)."""
+    out = running_totals(df.withColumn("_one", F.lit(1).cast("bigint")), keys, order_cols, ["_one"], ranges)
     return out.withColumn(name, F.col("_one_cum") - 1).withColumnRenamed("_one_total", "_group_n").drop("_one", "_one_cum")
 
 
-def uniform_bucket(u: Column, n_buckets: int = 1024) -> Column:
-    """A monotone bucket for a key uniform on [0, 1): equal-width ranges."""
-    return F.least(F.floor(u * F.lit(n_buckets)), F.lit(n_buckets - 1)).cast("int")
+def interpolated_percentiles(df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None, steps: int = 20) -> DataFrame:
+    """(keys..., q, percentile): the q/steps percentiles (q = 1..steps-1), linearly interpolated.
+
+    The percentile at q sits at position q(N-1)/steps of the N sorted values
+    (weights count as repeats).  Values are first collapsed into a histogram;
+    running counts tell each distinct value which positions it covers, and only
+    the values at the positions needed are kept.
+    """
+    keys = list(keys)
+    w = F.lit(1).cast("bigint") if weight is None else F.col(weight).cast("bigint")
+    hist = df.groupBy(*keys, value).agg(F.sum(w).alias("_c"))
+    run = running_totals(hist, keys, [value], ["_c"])
+    n = F.col("_c_total")
+    first = F.col("_c_cum") - F.col("_c")
+    last = F.col("_c_cum") - 1
+
+    def lo(q):
+        return F.floor(q * (n - 1) / F.lit(steps))
+
+    def hi(q):
+        return lo(q) + F.when(F.pmod(q * (n - 1), F.lit(steps)) > 0, F.lit(1)).otherwise(F.lit(0))
+
+    qs = F.filter(
+        F.sequence(F.lit(1).cast("bigint"), F.lit(steps - 1).cast("bigint")),
+        lambda q: lo(q).between(first, last) | hi(q).between(first, last),
+    )
+    hits = run.select(*keys, value, "_c_total", "_c_cum", "_c", F.explode(qs).alias("q"))
+    q = F.col("q")
+    per_q = hits.groupBy(*keys, "q").agg(
+        F.max(F.when(lo(q).between(first, last), F.col(value))).alias("_vlo"),
+        F.max(F.when(hi(q).between(first, last), F.col(value))).alias("_vhi"),
+        F.first("_c_total").alias("_n"),
+    )
+    frac = F.pmod(q * (F.col("_n") - 1), F.lit(steps)).cast("double") / F.lit(float(steps))
+    between = F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))
+    return per_q.select(*keys, "q", F.when(F.col("_vlo") == F.col("_vhi"), F.col("_vlo")).otherwise(between).alias("percentile"))

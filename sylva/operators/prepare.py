@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sylva.functions.hashing import hash_uniform, poisson_one_weight
 from sylva.functions.numeric import is_finite
 from sylva.functions.vectors import scaled_element
-from sylva.operators.ordering import ranks, uniform_bucket
+from sylva.operators.ordering import ranks
 
 DEFAULT_SEED = 5
 
@@ -33,18 +33,18 @@ def holdout_split(df: DataFrame, id_col: str = "id", fraction: float = 0.25, see
     )
 
 
-def holdout_split_exact(df: DataFrame, id_col: str = "id", fraction: float = 0.25, seed=DEFAULT_SEED, n_buckets: int = 1024) -> DataFrame:
+def holdout_split_exact(df: DataFrame, id_col: str = "id", fraction: float = 0.25, seed=DEFAULT_SEED) -> DataFrame:
     """Exactly ceil(fraction * n) holdout rows: the first by (u, id), with their 0-based ``rank``."""
     d = df.withColumn("_u", hash_uniform(seed, "split", F.col(id_col)))
-    r = ranks(d, [], ["_u", id_col], bucket=uniform_bucket(F.col("_u"), n_buckets), name="rank")
+    r = ranks(d, [], ["_u", id_col], name="rank")
     cut = F.ceil(F.lit(float(fraction)) * F.col("_group_n"))
     return r.withColumn("split", F.when(F.col("rank") < cut, F.lit("holdout")).otherwise(F.lit("train"))).drop("_u", "_group_n")
 
 
-def shuffle_positions(df: DataFrame, id_col: str = "id", seed=DEFAULT_SEED, epoch: int = 0, keys: Sequence[str] = (), n_buckets: int = 1024) -> DataFrame:
+def shuffle_positions(df: DataFrame, id_col: str = "id", seed=DEFAULT_SEED, epoch: int = 0, keys: Sequence[str] = ()) -> DataFrame:
     """0-based ``position`` of each row in the seeded order (u(seed, 'shuffle', epoch, id), id)."""
     d = df.withColumn("_u", hash_uniform(seed, "shuffle", F.lit(int(epoch)), F.col(id_col)))
-    r = ranks(d, list(keys), ["_u", id_col], bucket=uniform_bucket(F.col("_u"), n_buckets), name="position")
+    r = ranks(d, list(keys), ["_u", id_col], name="position")
     return r.drop("_u", "_group_n")
 
 
@@ -67,7 +67,7 @@ def bootstrap_weights(df: DataFrame, n_trees: int, id_col: str = "id", seed=DEFA
     return out if keep_zero else out.filter(F.col("weight") > 0)
 
 
-def bootstrap_weights_exact(df: DataFrame, n_trees: int, id_col: str = "id", seed=DEFAULT_SEED, n_buckets: int = 1024) -> DataFrame:
+def bootstrap_weights_exact(df: DataFrame, n_trees: int, id_col: str = "id", seed=DEFAULT_SEED) -> DataFrame:
     """Exactly n draws per tree: draw i of tree t picks rank floor(u(seed, 'boot', t, i) * n).
 
     Rows are ranked by id; the draws are generated by ``range`` on the

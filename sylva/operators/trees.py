@@ -33,52 +33,17 @@ from pyspark.sql import functions as F
 
 from sylva.functions.hashing import hash_uniform
 from sylva.functions.numeric import binary_entropy
-from sylva.operators.ordering import running_totals
+from sylva.operators.ordering import interpolated_percentiles
 from sylva.session import cut_lineage
 
 STEPS = 20
 
 
-def interpolated_percentiles(df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None, steps: int = STEPS) -> DataFrame:
-    """(keys..., k, threshold): distinct percentiles q/steps (q = 1..steps-1), linearly interpolated.
-
-    The percentile at q sits at position q(N-1)/steps of the N sorted values
-    (weights count as repeats).  Values are first collapsed into a histogram;
-    running counts (bucketed, see :mod:`sylva.operators.ordering`) tell each
-    distinct value which positions it covers, and only the values at the
-    positions needed are kept.  Exact, with no group held in one task.
-    """
-    keys = list(keys)
-    w = F.lit(1).cast("bigint") if weight is None else F.col(weight).cast("bigint")
-    hist = df.groupBy(*keys, value).agg(F.sum(w).alias("_c"))
-    run = running_totals(hist, keys, [value], ["_c"])
-    n = F.col("_c_total")
-    first = F.col("_c_cum") - F.col("_c")
-    last = F.col("_c_cum") - 1
-
-    def lo(q):
-        return F.floor(q * (n - 1) / F.lit(steps))
-
-    def hi(q):
-        return lo(q) + F.when(F.pmod(q * (n - 1), F.lit(steps)) > 0, F.lit(1)).otherwise(F.lit(0))
-
-    qs = F.filter(
-        F.sequence(F.lit(1).cast("bigint"), F.lit(steps - 1).cast("bigint")),
-        lambda q: lo(q).between(first, last) | hi(q).between(first, last),
-    )
-    hits = run.select(*keys, value, "_c_total", "_c_cum", "_c", F.explode(qs).alias("_q"))
-    q = F.col("_q")
-    in_lo = lo(q).between(first, last)
-    in_hi = hi(q).between(first, last)
-    per_q = hits.groupBy(*keys, "_q").agg(
-        F.max(F.when(in_lo, F.col(value))).alias("_vlo"),
-        F.max(F.when(in_hi, F.col(value))).alias("_vhi"),
-        F.first("_c_total").alias("_n"),
-    )
-    frac = F.pmod(F.col("_q") * (F.col("_n") - 1), F.lit(steps)).cast("double") / F.lit(float(steps))
-    thr = per_q.select(*keys, (F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))).alias("threshold")).distinct()
+def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None, steps: int = STEPS) -> DataFrame:
+    """(keys..., k, threshold): the distinct interpolated percentiles in ascending order, numbered from 1."""
+    found = interpolated_percentiles(df, keys, value, weight, steps).select(*keys, F.col("percentile").alias("threshold")).distinct()
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy("threshold"))
-    return thr.select(*keys, rank.cast("int").alias("k"), "threshold")
+    return found.select(*keys, rank.cast("int").alias("k"), "threshold")
 
 
 def approx_percentiles(df: DataFrame, keys: Sequence[str], value: str, steps: int = STEPS, accuracy: int = 1000) -> DataFrame:
@@ -106,7 +71,7 @@ def split_candidates(rows: DataFrame, keys: Sequence[str], features: str = "x",
     long = feature_values(rows, keys, features, weight)
     if approx:
         return approx_percentiles(long, [*keys, "feature"], "value", accuracy=accuracy)
-    return interpolated_percentiles(long, [*keys, "feature"], "value", weight)
+    return exact_percentiles(long, [*keys, "feature"], "value", weight)
 
 
 @dataclass(frozen=True)

@@ -43,7 +43,7 @@ def test_large_auc_against_pair_count(spark):
     y = (rng.random(7000) < 0.2 + 0.5 * s).astype(float)
     pos, neg = s[y == 1], s[y == 0]
     expected = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
-    got = M.roc_auc(frame(spark, y, s), [], rows_per_bucket=500).first()["roc_auc"]
+    got = M.roc_auc(frame(spark, y, s), [], ranges=20).first()["roc_auc"]
     assert got == pytest.approx(expected, abs=1e-12)
 
 
@@ -116,5 +116,5 @@ def test_results_ignore_partitioning(spark):
     rows = [(i, float(rng.random() < 0.3), float(np.round(rng.random(), 2))) for i in range(3000)]
     df = spark.createDataFrame(rows, "id bigint, label double, score double")
     a = M.roc_auc(df.repartition(1), []).first()["roc_auc"]
-    b = M.roc_auc(df.repartition(7, "score"), [], rows_per_bucket=50).first()["roc_auc"]
+    b = M.roc_auc(df.repartition(7, "score"), [], ranges=7).first()["roc_auc"]
     assert a == pytest.approx(b, abs=1e-15)
