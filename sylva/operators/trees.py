@@ -123,38 +123,11 @@ def threshold_table(thresholds: DataFrame, tree_key: str, width: int) -> DataFra
     return per_t.select(tree_key, arr.alias("_thr"))
 
 
-COMPILED_THRESHOLDS = 4_000
-
-
-def bin_rows(rows: DataFrame, thresholds: DataFrame, tree_key: str, width: int, features: str = "x",
-             compile_limit: int = COMPILED_THRESHOLDS) -> DataFrame:
+def bin_rows(rows: DataFrame, thresholds: DataFrame, tree_key: str, width: int, features: str = "x") -> DataFrame:
     """Rows with ``bins``: per feature, how many of the tree's thresholds are <= the value.
 
-    One tree with at most ``compile_limit`` thresholds is compiled into plain
-    comparisons (code-generated, no join); otherwise the per-tree threshold
-    arrays are broadcast and joined on the tree key.
-    """
-    shape = thresholds.agg(F.count_distinct(tree_key).alias("t"), F.count(F.lit(1)).alias("n"), F.first(tree_key).alias("k")).first()
-    if shape["t"] == 1 and shape["n"] <= compile_limit:
-        by_feature: dict = {}
-        for r in thresholds.select("feature", "threshold").collect():
-            by_feature.setdefault(int(r["feature"]), []).append(float(r["threshold"]))
-        x = F.col(features)
-        cols = []
-        for j in range(width):
-            count = F.lit(0)
-            for t in sorted(by_feature.get(j, [])):
-                count = count + F.when(x[j] >= F.lit(t), F.lit(1)).otherwise(F.lit(0))
-            cols.append(count)
-        return rows.filter(F.col(tree_key) == F.lit(shape["k"])).withColumn("bins", F.array(*cols))
-    return bin_rows_joined(rows, thresholds, tree_key, width, features)
-
-
-def bin_rows_joined(rows: DataFrame, thresholds: DataFrame, tree_key: str, width: int, features: str = "x") -> DataFrame:
-    """:func:`bin_rows` for any number of trees: a broadcast join to each tree's threshold arrays.
-
-    The broadcast side has one row per tree (at most 19 thresholds per
-    feature), so its size follows the number of trees, not the data.
+    The thresholds are broadcast as one row per tree (at most 19 per feature),
+    so their size follows the number of trees, not the data.
     """
     thr = threshold_table(thresholds, tree_key, width)
     joined = rows.join(F.broadcast(thr), tree_key)
@@ -163,6 +136,23 @@ def bin_rows_joined(rows: DataFrame, thresholds: DataFrame, tree_key: str, width
     return joined.withColumn("bins", bins).drop("_thr")
 
 
+#: Most nodes whose rows (about 100 bytes each) are sent to every task; joins to more nodes are salted.
+BROADCAST_NODES, SALTS = 1_000_000, 64
+
+
+def join_nodes(rows: DataFrame, nodes: DataFrame, tree_key: str, limit: int = BROADCAST_NODES) -> DataFrame:
+    """``rows`` with the columns of their node in the stored table ``nodes``; rows at other nodes go.
+
+    The node table is broadcast while it has at most ``limit`` rows.  Beyond that, it is repeated
+    per salt, so that the rows of one node, such as a root, are still dealt to many tasks.
+    """
+    if nodes.count() <= limit:
+        return rows.join(F.broadcast(nodes), [tree_key, "path"])
+    repeated = nodes.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("bins", "y"), F.lit(SALTS)).cast("int"))
+    return salted.join(repeated.hint("shuffle_hash"), [tree_key, "path", "_salt"]).drop("_salt")
+
+
 def node_feature_subsets(nodes: DataFrame, tree_key: str, width: int, k: int, seed: int, tree_label: Column | None = None) -> DataFrame:
     """(tree, path, feature) for the ``k`` features with the smallest (u(seed, 'feat', tree, path, feature), feature)."""
     label = F.col(tree_key) if tree_label is None else tree_label
@@ -184,16 +174,15 @@ def score_candidates(rows: DataFrame, nodes: DataFrame, thresholds: DataFrame, t
     """
     t = tree_key
     open_keys = nodes.select(t, "path")
-    r = rows.join(open_keys, [t, "path"], "left_semi")
+    feats = open_keys if subsets is None else subsets.groupBy(t, "path").agg(F.collect_list("feature").alias("_fs"))
+    r = join_nodes(rows, cut_lineage(feats), t)
     wy = F.col("w") * F.col("y")
     if subsets is None:
         ex = r.select(t, "path", F.posexplode("bins").alias("feature", "bin"), F.col("w").cast("double").alias("w"), wy.alias("wy"),
                       (wy * F.col("y")).alias("wyy"))
     else:
-        feats = subsets.groupBy(t, "path").agg(F.collect_list("feature").alias("_fs"))
-        rj = r.join(feats, [t, "path"])
         pairs = F.transform("_fs", lambda f: F.struct(f.alias("feature"), F.col("bins")[f].alias("bin")))
-        ex = rj.select(t, "path", F.inline(pairs), F.col("w").cast("double").alias("w"), wy.alias("wy"), (wy * F.col("y")).alias("wyy"))
+        ex = r.select(t, "path", F.inline(pairs), F.col("w").cast("double").alias("w"), wy.alias("wy"), (wy * F.col("y")).alias("wyy"))
     hist = ex.groupBy(t, "path", "feature", "bin").agg(F.sum("w").alias("hn"), F.sum("wy").alias("hs"), F.sum("wyy").alias("hq"))
     # One zero row per candidate, so that every threshold index has a running total.
     kcount = thresholds.groupBy(t, "feature").agg(F.max("k").alias("_K"))
@@ -280,7 +269,7 @@ def grow_trees(rows: DataFrame, thresholds: DataFrame, params: TreeParams, width
             break
         go_right = F.col("bins")[F.col("feature")] >= F.col("k")
         side_n = F.when(go_right, F.col("n_right")).otherwise(F.col("n_left"))
-        nxt = level.join(F.broadcast(splits.select(t, "path", "feature", "k", "n_left", "n_right")), [t, "path"])
+        nxt = join_nodes(level, splits.select(t, "path", "feature", "k", "n_left", "n_right"), t)
         nxt = nxt.filter(side_n >= F.lit(float(params.min_samples_leaf)))
         nxt = nxt.select(t, F.concat(F.col("path"), F.when(go_right, F.lit("1")).otherwise(F.lit("0"))).alias("path"), "bins", "w", "y")
         level = cut_lineage(nxt)

@@ -210,7 +210,8 @@ def test_stored_forest_scores_agree_on_both_paths(spark, small_dir):
     assert m1.keys() == m2.keys() and all(abs(m1[k] - m2[k]) < 1e-12 for k in m1)
 
 
-def test_compiled_bins_equal_joined_bins(spark):
+def test_bins_count_the_thresholds_up_to_a_value(spark):
+    """NaN is above every number, and a missing value is at no threshold."""
     rng = np.random.default_rng(11)
     x = rng.integers(0, 7, size=(200, 4)).astype(float)
     x[3, 1] = np.nan
@@ -218,9 +219,18 @@ def test_compiled_bins_equal_joined_bins(spark):
     # a row whose feature array holds a NULL element
     df = df.unionByName(spark.createDataFrame([(999, [1.0, None, 2.0, 3.0], 0.0, 0)], "id bigint, x array<double>, y double, _t int"))
     thr = TR.split_candidates(df.filter("id < 999"), ["_t"], "x")
-    compiled = {r["id"]: list(r["bins"]) for r in TR.bin_rows(df, thr, "_t", 4).collect()}
-    joined = {r["id"]: list(r["bins"]) for r in TR.bin_rows_joined(df, thr, "_t", 4).collect()}
-    assert compiled == joined and len(compiled) == 201
+    found = {r["id"]: list(r["bins"]) for r in TR.bin_rows(df, thr, "_t", 4).collect()}
+    steps = [[r["threshold"] for r in thr.filter(F.col("feature") == j).collect()] for j in range(4)]
+    reached = lambda v, t: v is not None and (np.isnan(v) or t <= v)
+    assert found == {r["id"]: [sum(reached(v, t) for t in steps[j]) for j, v in enumerate(r["x"])] for r in df.collect()}
+
+
+def test_joins_to_few_and_many_nodes_agree(spark):
+    level = spark.range(300).select(F.lit(0).alias("t"), F.when(F.col("id") < 250, "r0").otherwise("r1").alias("path"),
+                                    F.array("id").alias("bins"), F.col("id").cast("double").alias("y"))
+    nodes = spark.createDataFrame([(0, "r0", 7)], "t int, path string, feature int")
+    few, many = (sorted(map(tuple, TR.join_nodes(level, nodes, "t", limit).collect())) for limit in (1, 0))
+    assert few == many and len(few) == 250
 
 
 def test_squared_loss_tree_stops_at_pure_nodes(spark):
