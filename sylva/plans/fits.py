@@ -194,6 +194,31 @@ def fit_linear(spark: SparkSession, data_dir: str, seed: int = 5, rate: float =
     return _weights_frame(spark, model).withColumn("l2_loss", F.lit(loss).cast("double"))
 
 
+def fit_elastic_logistic(spark: SparkSession, data_dir: str, target: int = 0, seed: int = 5, holdout: float = 0.2, epochs: int = 10,
+                         rate: float = 1.0, l1: float = 0.001, l2: float = 0.0001) -> DataFrame:
+    """Elastic-net logistic regression for digits of any number: every epoch is one distributed pass over scaled pixels.
+
+    ``l1`` or ``l2`` of zero gives ridge or lasso. One row per weight, the bias as feature -1, and whether it is exactly zero.
+    """
+    model, _ = fit_scaled_logistic(digit_training_rows(spark, data_dir, target, holdout, seed), WIDTH, epochs, rate, l1, l2)
+    return _weights_frame(spark, model, with_stats=True).withColumn("is_zero", F.col("weight") == 0.0)
+
+
+def recovery_history(spark: SparkSession, data_dir: str, seed: int = 5, holdout: float = 0.2, epochs: int = 20, rate: float = 0.2,
+                     l1: float = 0.0, l2: float = 0.0001) -> DataFrame:
+    """Penalized least squares for the recovered amount: holdout loss, bias and weights after epochs 0, 1, 2, 4, 8, ... and the last.
+
+    Every epoch is one distributed pass over the scaled training loans; the last row is the fitted model.
+    """
+    width = len(LOAN_FEATURES)
+    scaled, _, _ = scaled_split(loan_training_rows(spark, data_dir, "recovered", holdout, seed), width)
+    fit = L.fit_full_batch(scaled.filter(F.col("split") == "train"), width, "l2", rate, epochs, l1, l2, "z", "y", checkpoint_epochs(epochs))
+    states = [F.struct(F.lit(e).alias("epoch"), L.LinearModel(w, b, "l2").margin(F.col("z")).alias("score"), F.lit(b).alias("bias"),
+                       F.lit(list(w)).alias("weights")) for e, w, b in fit.history]
+    scored = scaled.filter(F.col("split") == "holdout").select("y", F.inline(F.array(*states)))
+    return M.l2_loss(scored, ["epoch", "bias", "weights"], label="y").select("epoch", F.col("l2_loss").alias("holdout_loss"), "bias", "weights")
+
+
 def loan_default_model(spark: SparkSession, data_dir: str, seed: int = 5, holdout: float = 0.2, epochs: int = 50, rate: float = 1.0) -> DataFrame:
     """Scaled logistic model of loan default; per split n, log loss and AUC."""
     rows = loan_training_rows(spark, data_dir, "defaulted", holdout, seed, require_binary=True)
