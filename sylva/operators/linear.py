@@ -30,7 +30,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -474,3 +474,70 @@ def fit_minibatch_grouped(
             for r in chunk.repartition(len(sizes), *keys).groupBy(*keys).applyInPandas(runner, out_schema).collect():
                 states[tuple(r[k] for k in keys)] = (list(r["w"]), float(r["b"]))
     return {k: LinearModel(tuple(v[0]), float(v[1]), loss) for k, v in states.items()}
+
+
+def fit_averaged_grouped(
+    df: DataFrame,
+    keys: Sequence[str],
+    width: int,
+    loss: str = "logloss",
+    rate: float = 0.02,
+    batch_size: int = 1,
+    epochs: int = 1,
+    l1: float = 0.0,
+    l2: float = 0.0,
+    seed: int = 5,
+    shards: int = 32,
+    task_rows: int = 100_000,
+    id_col: str = "id",
+    features: str = "z",
+    label: str = "y",
+) -> dict[tuple, LinearModel]:
+    """Small-batch fits, one per key: descent on disjoint shards of the rows, and the mean of their models.
+
+    This is parallel descent by averaging (Zinkevich et al., NIPS 2010).  A task holds ``shards`` shards
+    of together about ``task_rows`` rows and moves their models side by side, so the number of tasks
+    grows with the rows and no epoch needs a shuffle.  Each shard is reshuffled every epoch.  Fewer shards
+    are used where they would have under 50 batches an epoch, as their models would then lag behind.
+    """
+    loss = normalize_loss(loss)
+    keys = list(keys)
+    sizes = df.groupBy(*keys).count().agg(F.count(F.lit(1)), F.max("count")).first()
+    if not sizes[0]:
+        raise ValueError("no training rows")
+    blocks = math.ceil(sizes[1] / task_rows)
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(id_col)
+        n = len(pdf)
+        # One more row of zeros fills the shorter shards; it has no part in any gradient.
+        x = np.vstack([np.stack(pdf[features].to_numpy()), np.zeros((1, width))])
+        y, counts = np.append(pdf[label].to_numpy(dtype=float), 0.0), np.append(np.ones(n), 0.0)
+        lanes = max(1, min(shards, n // (50 * batch_size)))
+        rng = np.random.default_rng([seed, n])
+        dealt = np.append(rng.permutation(n), np.full(-n % lanes, n)).reshape(-1, lanes).T
+        w, b = np.zeros((lanes, width)), np.zeros(lanes)
+        with np.errstate(over="ignore"):
+            for _ in range(epochs):
+                dealt = rng.permuted(dealt, axis=1)
+                for start in range(0, dealt.shape[1], batch_size):
+                    at = dealt[:, start:start + batch_size]
+                    xb, present = x[at], counts[at]
+                    margin = (xb @ w[:, :, None])[:, :, 0] + b[:, None]
+                    predicted = 1.0 / (1.0 + np.exp(-margin)) if loss == "logloss" else margin
+                    residual = (predicted - y[at]) * present / np.maximum(present.sum(axis=1), 1.0)[:, None]
+                    w = (1.0 - 2.0 * l2) * (w - rate * (residual[:, None, :] @ xb)[:, 0])
+                    b = b - rate * residual.sum(axis=1)
+                    if l1:
+                        w = np.sign(w) * np.maximum(0.0, np.abs(w) - l1)
+        return pdf[keys].head(1).assign(w=[w.mean(axis=0).tolist()], b=b.mean(), n=n)
+
+    block = F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(blocks)).alias("_block")
+    rows = df.select(*keys, id_col, features, label, block).repartition(sizes[0] * blocks, *keys, "_block")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.select(*keys).schema.fields) + ", w array<double>, b double, n bigint"
+    parts = rows.groupBy(*keys, "_block").applyInPandas(fit, schema)
+    share = F.col("n") / F.sum("n").over(Window.partitionBy(*keys))
+    parts = parts.withColumn("_share", share)
+    sums = [F.sum(F.col("_share") * F.col("w")[j]) for j in range(width)]
+    found = parts.groupBy(*keys).agg(F.array(*sums).alias("w"), F.sum(F.col("_share") * F.col("b")).alias("b")).collect()
+    return {tuple(r[k] for k in keys): LinearModel(tuple(r["w"]), float(r["b"]), loss) for r in found}

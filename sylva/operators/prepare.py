@@ -67,6 +67,12 @@ def bootstrap_weights(df: DataFrame, n_trees: int, id_col: str = "id", seed=DEFA
     return out if keep_zero else out.filter(F.col("weight") > 0)
 
 
+def bootstrap_weight_array(n_trees: int, id_col: str = "id", seed=DEFAULT_SEED) -> Column:
+    """The row's weights of :func:`bootstrap_weights` in all trees, zeros included."""
+    trees = F.sequence(F.lit(0), F.lit(int(n_trees) - 1))
+    return F.transform(trees, lambda tree: poisson_one_weight(hash_uniform(seed, "boot", tree, F.col(id_col))).cast("tinyint"))
+
+
 def bootstrap_weights_exact(df: DataFrame, n_trees: int, id_col: str = "id", seed=DEFAULT_SEED) -> DataFrame:
     """Exactly n draws per tree: draw i of tree t picks rank floor(u(seed, 'boot', t, i) * n).
 

@@ -14,6 +14,8 @@ jobs.
   both sides of every candidate; the best candidate per node is a ``min`` over
   a struct; rows move to their child with a join to the (small) table of the
   level's splits.  The level's rows are checkpointed to cut lineage.
+* A node with few enough rows for one task leaves the levels: its rows go to one
+  task, which grows all that is left below it.
 
 Rules: a node splits when its weighted count is at least the split minimum,
 its depth is below the maximum and the best candidate's loss is strictly
@@ -25,9 +27,13 @@ its rows keep the parent's mean.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,7 +82,10 @@ def split_candidates(rows: DataFrame, keys: Sequence[str], features: str = "x",
 
 @dataclass(frozen=True)
 class TreeParams:
-    """Growth rules; ``max_depth`` None is unlimited and ``max_features`` None uses every feature."""
+    """Growth rules; ``max_depth`` None is unlimited and ``max_features`` None uses every feature.
+
+    A node of at most ``task_rows`` rows is grown to its leaves by one task (some 100 MB at 64 features).
+    """
 
     loss: str = "logloss"
     max_depth: int | None = None
@@ -84,6 +93,7 @@ class TreeParams:
     min_samples_leaf: int = 10
     max_features: int | None = None
     seed: int = 5
+    task_rows: int = 100_000
 
     @property
     def effective_min_split(self) -> int:
@@ -132,7 +142,7 @@ def bin_rows(rows: DataFrame, thresholds: DataFrame, tree_key: str, width: int,
     thr = threshold_table(thresholds, tree_key, width)
     joined = rows.join(F.broadcast(thr), tree_key)
     bins = F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
-                       lambda j: F.size(F.filter(F.col("_thr")[j], lambda t: t <= F.col(features)[j])))
+                       lambda j: F.size(F.filter(F.col("_thr")[j], lambda t: t <= F.col(features)[j])).cast("tinyint"))
     return joined.withColumn("bins", bins).drop("_thr")
 
 
@@ -224,47 +234,137 @@ def summarize_nodes(rows: DataFrame, tree_key: str, loss: str, center: float = 0
     wy = F.col("w") * F.col("y")
     s = rows.groupBy(tree_key, "path").agg(
         F.sum("w").cast("double").alias("n"), F.sum(wy).alias("s"), F.sum(wy * F.col("y")).alias("q"),
-        (F.max("y") > F.min("y")).alias("mixed"),
+        (F.max("y") > F.min("y")).alias("mixed"), F.count(F.lit(1)).alias("rows"),
     )
     return s.select(tree_key, "path", (F.length("path") - 1).alias("depth"), "n", "s", "q",
                     (F.col("s") / F.col("n") + F.lit(center)).alias("mean"),
-                    node_loss(F.col("n"), F.col("s"), F.col("q"), loss).alias("loss"), "mixed")
+                    node_loss(F.col("n"), F.col("s"), F.col("q"), loss).alias("loss"), "mixed", "rows")
+
+
+def _subtree_grower(tree_key: str, params: TreeParams, width: int, center: float) -> Callable[[pa.Table], pa.Table]:
+    """A function from the rows at one node to the nodes of the subtree below it, by the rules of this module."""
+    min_split, squared = params.effective_min_split, params.loss == "l2"
+
+    def cost(n, s, q):
+        """Summed loss of rows that predict their own mean; 0 for none."""
+        with np.errstate(divide="ignore", invalid="ignore"):
+            if squared:
+                return np.where(n > 0, np.maximum(q - s * s / n, 0.0), 0.0)
+            p = s / n
+            return np.where((p > 0) & (p < 1), -n * (p * np.log(p) + (1 - p) * np.log(1 - p)), 0.0)
+
+    def mean_loss(total, n):
+        return np.sqrt(0.5 * total / n) if squared else total / n
+
+    def drawn(tree, path):
+        """The node's features, as :func:`node_feature_subsets` draws them."""
+        if params.max_features is None or params.max_features >= width:
+            return np.arange(width)
+        draw = {f: hashlib.md5(f"{params.seed}:feat:{tree}:{path}:{f}".encode()).hexdigest()[:8] for f in range(width)}
+        return np.array(sorted(sorted(draw, key=lambda f: (draw[f], f))[:params.max_features]))
+
+    def best(bins, sums, n, s, q, own, features):
+        """(feature, k, loss, goes right) of the best split of a node, or None if none is better than ``own``."""
+        cells = (bins[:, features] + np.arange(len(features)) * STEPS).ravel()
+        hists = (np.bincount(cells, np.repeat(v, len(features)), len(features) * STEPS) for v in sums)
+        # sums over the bins from k up, for k = 1, 2, ...
+        nr, sr, qr = (h.reshape(-1, STEPS)[:, ::-1].cumsum(axis=1)[:, -2::-1] for h in hists)
+        losses = mean_loss(cost(n - nr, s - sr, q - qr) + cost(nr, sr, qr), n)
+        ratio = np.where((nr > 0) & (nr < n), np.round(losses / own, 10), np.inf)
+        at, k = np.unravel_index(ratio.argmin(), ratio.shape)
+        if ratio[at, k] >= 1.0:
+            return None
+        return int(features[at]), int(k) + 1, float(losses[at, k]), bins[:, features[at]] > k
+
+    def subtree(tree, top, bins, w, y):
+        found, waiting = [], [(top, np.arange(len(y)))]
+        while waiting:
+            path, rows = waiting.pop()
+            labels, weights = y[rows], w[rows]
+            sums = weights, weights * labels, weights * labels * labels
+            n, s, q = (v.sum() for v in sums)
+            own, depth, split = mean_loss(cost(n, s, q), n), len(path) - 1, None
+            if n >= min_split and own > 0 and labels.min() < labels.max() and (params.max_depth is None or depth < params.max_depth):
+                split = best(bins[rows], sums, n, s, q, own, drawn(tree, path))
+            feature, k, loss, right = split or (None, None, None, None)
+            found.append((tree, path, depth, int(n), s / n + center, float(own), feature, k, loss))
+            if split:
+                for side, mask in (("0", ~right), ("1", right)):
+                    if weights[mask].sum() >= params.min_samples_leaf:
+                        waiting.append((path + side, rows[mask]))
+        return found
+
+    def grow(table: pa.Table) -> pa.Table:
+        first, top, y = table[tree_key][0].as_py(), table["path"][0].as_py(), table["y"].to_numpy()
+        bins = table["bins"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+        weights = table["weights"].combine_chunks().flatten().to_numpy().reshape(len(y), -1).astype(float)
+        found = []
+        for tree, w in enumerate(weights.T, first):
+            if w.any():
+                found += subtree(tree, top, bins[w > 0], w[w > 0], y[w > 0])
+        types = [table.schema.field(tree_key).type, pa.string(), pa.int32(), pa.int64(), pa.float64(), pa.float64(), pa.int32(), pa.int32(), pa.float64()]
+        names = [tree_key, "path", "depth", "n", "mean", "loss", "feature", "k", "split_loss"]
+        return pa.table([pa.array([row[i] for row in found], kind) for i, kind in enumerate(types)], names)
+
+    return grow
+
+
+def grow_in_tasks(rows: DataFrame, params: TreeParams, width: int, tree_key: str, n_nodes: int, center: float = 0.0) -> DataFrame:
+    """The subtrees below the ``n_nodes`` nodes that ``rows`` (tree, path, bins, weights, y) stand at, each grown by one task.
+
+    ``weights`` has the row's weight in the tree and in those numbered after it, so that a forest needs no copies of its rows.
+    """
+    kind = rows.schema[tree_key].dataType.simpleString()
+    schema = f"{tree_key} {kind}, path string, depth int, n bigint, mean double, loss double, feature int, k int, split_loss double"
+    # An explicit number of partitions: the work is in the computing, so small ones must not be merged by their bytes.
+    spread = rows.repartition(max(1, min(n_nodes, 16 * rows.sparkSession.sparkContext.defaultParallelism)), tree_key, "path")
+    return spread.groupBy(tree_key, "path").applyInArrow(_subtree_grower(tree_key, params, width, center), schema)
 
 
 def grow_trees(rows: DataFrame, thresholds: DataFrame, params: TreeParams, width: int, tree_key: str = "tree_id",
-               features: str = "x", label: str = "y", weight: str | None = None, tree_label: Column | None = None) -> DataFrame:
-    """Grow one tree per ``tree_key`` value, all trees level by level together.
+               features: str = "x", label: str = "y", weight: str | None = None) -> DataFrame:
+    """Grow one tree per ``tree_key`` value, all trees together.
 
     ``rows``: (tree, id, x, y[, weight]) with positive weights; ``thresholds``:
     (tree, feature, k, threshold).  Returns the node table (tree, path, depth,
     n, mean, loss, feature, threshold, split_loss).
     """
+    return grow_binned(bin_rows(rows, thresholds, tree_key, width, features), thresholds, params, width, tree_key, label, weight)
+
+
+def grow_binned(rows: DataFrame, thresholds: DataFrame, params: TreeParams, width: int, tree_key: str = "tree_id",
+                label: str = "y", weight: str | None = None) -> DataFrame:
+    """As :func:`grow_trees`, for rows that have their ``bins``."""
     t = tree_key
     loss = params.loss
     w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
-    base = rows.select(t, F.col(features).alias("x"), F.col(label).cast("double").alias("y"), w.alias("w"))
+    level = cut_lineage(rows.select(t, F.lit("r").alias("path"), "bins", w.alias("w"), F.col(label).cast("double").alias("y")))
     center = 0.0
     if loss == "l2":
-        center = base.agg((F.sum(F.col("w") * F.col("y")) / F.sum("w")).alias("c")).first()["c"] or 0.0
-        base = base.withColumn("y", F.col("y") - F.lit(float(center)))
-    level = bin_rows(base, thresholds, t, width).select(t, F.lit("r").alias("path"), "bins", "w", "y")
-    level = cut_lineage(level)
-    out_levels = []
+        center = float(level.agg((F.sum(F.col("w") * F.col("y")) / F.sum("w")).alias("c")).first()["c"] or 0.0)
+        level = level.withColumn("y", F.col("y") - F.lit(center))
+    grown, for_tasks, n_for_tasks = [], [], 0
     while True:
         summary = cut_lineage(summarize_nodes(level, t, loss, center))
+        small, large = summary.filter(F.col("rows") <= params.task_rows), summary.filter(F.col("rows") > params.task_rows)
+        n_small, n_large = small.count(), large.count()
+        if n_small:
+            for_tasks.append(join_nodes(level, small.select(t, "path"), t) if n_large else level)
+            n_for_tasks += n_small
+        if n_large == 0:
+            break
         # A node whose labels are all equal never splits, whatever rounding leaves in its loss.
-        open_nodes = summary.filter((F.col("n") >= params.effective_min_split) & (F.col("loss") > 0.0) & F.col("mixed"))
+        open_nodes = large.filter((F.col("n") >= params.effective_min_split) & (F.col("loss") > 0.0) & F.col("mixed"))
         if params.max_depth is not None:
             open_nodes = open_nodes.filter(F.col("depth") < params.max_depth)
         subsets = None
         if params.max_features is not None:
-            subsets = node_feature_subsets(open_nodes, t, width, int(params.max_features), params.seed, tree_label)
+            subsets = node_feature_subsets(open_nodes, t, width, int(params.max_features), params.seed)
         cands = score_candidates(level, open_nodes, thresholds, t, loss, subsets)
         splits = cut_lineage(best_splits(cands, t))
-        nodes = summary.join(splits, [t, "path"], "left").select(
+        grown.append(large.join(splits, [t, "path"], "left").select(
             t, "path", F.col("depth").cast("int"), F.col("n").cast("bigint"), "mean", "loss",
-            F.col("feature").cast("int"), "threshold", "split_loss")
-        out_levels.append(nodes)
+            F.col("feature").cast("int"), F.col("k").cast("int"), "split_loss"))
         if splits.count() == 0:
             break
         go_right = F.col("bins")[F.col("feature")] >= F.col("k")
@@ -273,10 +373,41 @@ def grow_trees(rows: DataFrame, thresholds: DataFrame, params: TreeParams, width
         nxt = nxt.filter(side_n >= F.lit(float(params.min_samples_leaf)))
         nxt = nxt.select(t, F.concat(F.col("path"), F.when(go_right, F.lit("1")).otherwise(F.lit("0"))).alias("path"), "bins", "w", "y")
         level = cut_lineage(nxt)
-    result = out_levels[0]
-    for lv in out_levels[1:]:
-        result = result.unionByName(lv)
-    return result
+    if for_tasks or not grown:
+        grown.append(grow_in_tasks(reduce(DataFrame.unionByName, for_tasks or [level]).withColumn("weights", F.array("w")), params, width, t, n_for_tasks, center))
+    nodes = cut_lineage(reduce(DataFrame.unionByName, grown))
+    return nodes.join(thresholds.select(t, "feature", "k", "threshold"), [t, "feature", "k"], "left").select(
+        t, "path", "depth", "n", "mean", "loss", "feature", "threshold", "split_loss")
+
+
+def packed_trees(nodes: DataFrame, keys: Sequence[str], tree_key: str) -> DataFrame:
+    """One row per ``keys`` with ``trees``: for each of its trees, an array of its nodes.
+
+    A node has its mean, feature and threshold and the positions of its children in the array, counted
+    from 1; where a side has no node, the position is 0.  The root comes first.
+    """
+    at = F.row_number().over(Window.partitionBy(*keys, tree_key).orderBy("path"))
+    placed = nodes.select(*keys, tree_key, "path", "mean", "feature", "threshold", at.cast("int").alias("_at"))
+    parent, side = F.expr("left(path, length(path) - 1)"), F.right("path", F.lit(1))
+    child = placed.select(*keys, tree_key, parent.alias("path"), side.alias("_side"), F.col("_at").alias("_child"))
+    child = child.groupBy(*keys, tree_key, "path").agg(*[F.max(F.when(F.col("_side") == s, F.col("_child"))).alias(n) for s, n in (("0", "left"), ("1", "right"))])
+    whole = placed.join(child, [*keys, tree_key, "path"], "left").fillna(0, ["left", "right"])
+    trees = whole.groupBy(*keys, tree_key).agg(F.array_sort(F.collect_list(F.struct("_at", "mean", "feature", "threshold", "left", "right"))).alias("_tree_nodes"))
+    return trees.groupBy(*keys).agg(F.collect_list("_tree_nodes").alias("trees"))
+
+
+def packed_mean(trees: Column, x: Column, depth: int) -> Column:
+    """Mean prediction of :func:`packed_trees` of at most ``depth`` levels for the features ``x``, within the row."""
+
+    def leaf(tree):
+        def step(at, _):
+            node = tree[at - 1]
+            down = F.when(x[node["feature"]] >= node["threshold"], node["right"]).otherwise(node["left"])
+            return F.when(node["feature"].isNull() | (down == 0), at).otherwise(down)
+
+        return tree[F.aggregate(F.sequence(F.lit(1), F.lit(max(1, depth))), F.lit(1), step) - 1]["mean"]
+
+    return F.aggregate(F.transform(trees, leaf), F.lit(0.0), lambda a, b: a + b) / F.size(trees)
 
 
 def tree_path_expr(nodes: dict, x: Column, path: str = "r") -> Column:

@@ -163,3 +163,19 @@ def test_grouped_minibatch_one_pass_equals_chunked_epochs(spark):
     for k in one_pass:
         assert np.allclose(one_pass[k].weights, chunked[k].weights, rtol=0, atol=1e-12)
         assert abs(one_pass[k].bias - chunked[k].bias) < 1e-12
+
+
+def test_averaged_shards_come_near_the_least_squares_weights(spark):
+    """Groups of unequal size, and one with fewer rows than shards; one or several tasks a group."""
+    rng = np.random.default_rng(30)
+    data = []
+    for g, n in enumerate((900, 333, 5)):
+        for i in range(n):
+            x = rng.normal(size=2)
+            data.append((g, i, [float(v) for v in x], float(2 * x[0] - x[1] + g)))
+    df = spark.createDataFrame(data, "g int, id bigint, z array<double>, y double")
+    for task_rows in (100_000, 300):
+        models = L.fit_averaged_grouped(df, ["g"], 2, "l2", 0.05, 2, 60, shards=8, task_rows=task_rows)
+        assert models.keys() == {(0,), (1,), (2,)}
+        for g in (0, 1):
+            assert np.allclose([*models[g,].weights, models[g,].bias], [2, -1, g], atol=0.02)

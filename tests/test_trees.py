@@ -109,11 +109,12 @@ def direct_tree(x, y, max_depth, min_split, min_leaf):
     return out
 
 
-def test_level_wise_equals_recursive(spark):
+@pytest.mark.parametrize("task_rows", [150, 100_000])
+def test_levels_and_tasks_equal_recursive(spark, task_rows):
     rng = np.random.default_rng(21)
     x = rng.integers(0, 17, size=(600, 5)).astype(float)
     y = ((x[:, 0] + x[:, 1] - x[:, 2] + rng.normal(0, 4, 600)) > 14).astype(float)
-    got = nodes_by_path(fit_single_tree(rows(spark, x, y), TR.TreeParams("logloss", 4, 20, 10), 5))
+    got = nodes_by_path(fit_single_tree(rows(spark, x, y), TR.TreeParams("logloss", 4, 20, 10, task_rows=task_rows), 5))
     exp = direct_tree(x, y, 4, 20, 10)
     assert set(got) == set(exp)
     for p, e in exp.items():
@@ -160,6 +161,26 @@ def test_forest_nodes_have_weighted_counts(spark):
     assert set(NODE_COLUMNS) <= set(nodes.columns)
 
 
+@pytest.mark.parametrize("loss", ["logloss", "l2"])
+def test_weighted_trees_do_not_depend_on_where_they_grow(spark, loss):
+    from sylva.operators.prepare import bootstrap_weights
+
+    rng = np.random.default_rng(17)
+    x = rng.integers(0, 12, size=(400, 6)).astype(float)
+    y = ((x[:, 0] + rng.normal(0, 3, 400)) > 6).astype(float)
+    df = bootstrap_weights(rows(spark, x, y), 3, "id")
+    thr = TR.split_candidates(df, ["tree_id"], "x", weight="weight")
+    grown = []
+    for task_rows in (0, 100_000):
+        params = TR.TreeParams(loss, 2, 20, 5, max_features=3, task_rows=task_rows)
+        grown.append({(r["tree_id"], r["path"]): r for r in TR.grow_trees(df, thr, params, 6, weight="weight").collect()})
+    assert grown[0].keys() == grown[1].keys() and len(grown[0]) > 10
+    for key, node in grown[0].items():
+        other = grown[1][key]
+        assert (node["n"], node["feature"], node["threshold"]) == (other["n"], other["feature"], other["threshold"])
+        assert node["loss"] == pytest.approx(other["loss"], abs=1e-12) and node["mean"] == pytest.approx(other["mean"])
+
+
 def _brute_route(nodes, x):
     """Walk one row down one tree in plain Python: the deepest existing node on its path."""
     by = {n["path"]: n for n in nodes}
@@ -192,6 +213,9 @@ def test_join_routing_equals_compiled_and_brute_force(spark):
                 for r in TR.route_with_trees(df, TR.compile_trees(nodes)).collect()}
     brute = {(i, t): _brute_route([n for n in nodes if n["tree_id"] == t], x) for i, x in enumerate(xs) for t in (0, 1)}
     assert joined == compiled == brute
+    packed = df.crossJoin(TR.packed_trees(ndf.withColumn("g", F.lit(0)), ["g"], "tree_id"))
+    means = {r[0]: r[1] for r in packed.select("scan_id", TR.packed_mean(F.col("trees"), F.col("pixels"), 2)).collect()}
+    assert means == {i: pytest.approx((brute[i, 0][1] + brute[i, 1][1]) / 2) for i in range(len(xs))}
 
 
 def test_stored_forest_scores_agree_on_both_paths(spark, small_dir):
