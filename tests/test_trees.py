@@ -181,6 +181,22 @@ def test_weighted_trees_do_not_depend_on_where_they_grow(spark, loss):
         assert node["loss"] == pytest.approx(other["loss"], abs=1e-12) and node["mean"] == pytest.approx(other["mean"])
 
 
+def test_forest_from_weight_arrays_equals_one_from_copied_rows(spark):
+    from sylva.operators.prepare import bootstrap_weight_array, bootstrap_weights
+
+    rng = np.random.default_rng(19)
+    x = rng.integers(0, 12, size=(400, 4)).astype(float)
+    df = rows(spark, x, (x[:, 0] + rng.normal(0, 3, 400) > 6).astype(float)).withColumn("_t", F.lit(0))
+    thr = TR.split_candidates(df, ["_t"], "x")
+    binned = TR.bin_rows(df, thr, "_t", 4)
+    params = TR.TreeParams("logloss", None, 20, 5)
+    whole = binned.select("_t", F.lit("r").alias("path"), "bins", "y", bootstrap_weight_array(3).alias("weights"))
+    one = {(r["_t"], r["path"]): (r["n"], r["feature"], r["k"]) for r in TR.grow_in_tasks(whole, params, 4, "_t", 1).collect()}
+    copied = bootstrap_weights(binned, 3).select(F.col("tree_id").alias("_t"), F.lit("r").alias("path"), "bins", "y", F.array("weight").alias("weights"))
+    many = {(r["_t"], r["path"]): (r["n"], r["feature"], r["k"]) for r in TR.grow_in_tasks(copied, params, 4, "_t", 3).collect()}
+    assert one == many and {t for t, _ in one} == {0, 1, 2} and len(one) > 10
+
+
 def _brute_route(nodes, x):
     """Walk one row down one tree in plain Python: the deepest existing node on its path."""
     by = {n["path"]: n for n in nodes}
