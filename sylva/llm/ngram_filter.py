@@ -2,8 +2,9 @@
 
 A count ``c`` is stored as its level, one plus the whole part of its base-2 logarithm: the filter holds
 the pairs (n-gram, 1) to (n-gram, level). To read a count, the pairs are probed in turn until one is
-missing, and the mean count of that level stands for it. The filter has a fixed size and goes to
-every worker; when a collection has more n-grams than it takes, the rarest are left out.
+missing, and the mean count of that level stands for it. The filter grows with the n-grams, at eight
+bits or more for a pair. It goes to every worker while it is small. A larger one stays in shards: the
+n-grams of the texts are sent to the shards that know them, and their levels come back.
 
 A word's probability mixes its share of all tokens with its share of what followed the word before it.
 Words that the filter lacks share the weight of the words seen once (Good-Turing), as one unknown
@@ -27,8 +28,10 @@ from sylva.llm.text import spaced_tokens_of
 from sylva.session import new_work_dir
 
 END = xxh64_intdigest(b"")
-#: The filter: segments of ``1 << SEGMENT_BITS`` bits, and probes for each pair. 32 MB in all.
+#: The filter: least number of segments of ``1 << SEGMENT_BITS`` bits, and probes for each pair. 32 MB at least.
 SEGMENTS, SEGMENT_BITS, PROBES = 1 << 12, 16, 4
+#: Most segments that go to every worker, and most in a shard of a larger filter.
+SHARED, SHARD = 1 << 12, 1 << 6
 LEVELS = 40
 #: Words whose exact counts go to every worker.
 FREQUENT = 1 << 18
@@ -63,8 +66,9 @@ def _place(pairs: np.ndarray, probe: int) -> np.ndarray:
     return pairs >> np.uint64(16 * probe) & np.uint64((1 << SEGMENT_BITS) - 1)
 
 
-def _segment(keys: np.ndarray) -> np.ndarray:
-    return keys & np.uint64(SEGMENTS - 1)
+def _segment(keys: np.ndarray, segments: int = SEGMENTS, shards: int = 1) -> np.ndarray:
+    """The segment of each key within its shard; the key's lowest bits name the shard."""
+    return keys // np.uint64(shards) & np.uint64(segments - 1)
 
 
 def count_ngrams(texts: DataFrame, column: str) -> DataFrame:
@@ -95,7 +99,9 @@ class NgramModel:
     counts: DataFrame | None = field(repr=False)  #: exact counts of single tokens: ngram, n
     tokens: int
     types: int
-    filter: Broadcast = field(repr=False)  #: segments of bits
+    filter: Broadcast | None = field(repr=False)  #: segments of bits, if they are few
+    shards: DataFrame | None = field(repr=False)  #: the filter's shards otherwise: shard, bits
+    n_shards: int
     frequent: Broadcast = field(repr=False)  #: sorted hashes of the most frequent tokens, and their counts
     means: np.ndarray = field(repr=False)  #: size of n-gram x level -> mean count
     total: float  #: weight of all tokens, and of the words seen once again for unknown ones
@@ -113,46 +119,57 @@ def train(texts: DataFrame, column: str) -> NgramModel:
     types, totals = np.zeros((3, LEVELS + 1)), np.zeros((3, LEVELS + 1))
     for r in ngrams.groupBy("size", "level").agg(F.count("*").alias("types"), F.sum("n").alias("total")).collect():
         types[r.size, r.level], totals[r.size, r.level] = r.types, r.total
-    # each size gets half of the filter, at eight bits for a pair
-    room = SEGMENTS * (1 << SEGMENT_BITS) / 16
-    least = [next(m for m in range(1, LEVELS + 2) if (types[s, m:] * np.arange(LEVELS + 1)[m:]).sum() <= room) for s in range(3)]
-    stored = ngrams.filter(((F.col("size") == 1) & (F.col("level") >= least[1])) | ((F.col("size") == 2) & (F.col("level") >= least[2])))
+    entries = int((types * np.arange(LEVELS + 1)).sum())
+    segments = max(SEGMENTS, 1 << (8 * entries >> SEGMENT_BITS).bit_length())
+    n_shards = max(min(SEGMENTS, segments), segments // SHARD)
+    in_shard = segments // n_shards
 
     def pack(group: pa.Table) -> pa.Table:
-        bits = np.zeros(1 << SEGMENT_BITS, bool)
+        bits = np.zeros(in_shard << SEGMENT_BITS, bool)
         keys, levels = group.column("ngram").to_numpy().view(np.uint64), group.column("level").to_numpy()
         for step in range(1, levels.max() + 1):
-            pairs = _pair(keys[levels >= step], step)
+            chosen = keys[levels >= step]
+            pairs, start = _pair(chosen, step), _segment(chosen, in_shard, n_shards) << np.uint64(SEGMENT_BITS)
             for probe in range(PROBES):
-                bits[_place(pairs, probe)] = True
-        return pa.table({"segment": group.column("segment")[:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
-
-    keyed = stored.select("ngram", "level", F.pmod("ngram", F.lit(SEGMENTS)).cast("int").alias("segment"))
-    packed = np.zeros((SEGMENTS, (1 << SEGMENT_BITS) // 8), np.uint8)
-    for r in keyed.groupBy("segment").applyInArrow(pack, "segment int, bits binary").collect():
-        packed[r.segment] = np.frombuffer(r.bits, np.uint8)
+                bits[start + _place(pairs, probe)] = True
+        return pa.table({"shard": group.column("shard")[:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+
+    keyed = ngrams.select("ngram", "level", F.pmod("ngram", F.lit(n_shards)).cast("int").alias("shard"))
+    shards, shared = keyed.groupBy("shard").applyInArrow(pack, "shard int, bits binary"), None
+    if segments <= SHARED:
+        packed = np.zeros((in_shard, n_shards, (1 << SEGMENT_BITS) // 8), np.uint8)
+        for r in shards.collect():
+            packed[:, r.shard] = np.frombuffer(r.bits, np.uint8).reshape(in_shard, -1)
+        shards, shared = None, spark.sparkContext.broadcast(packed.ravel())
+    else:
+        path = new_work_dir(spark, "filter")
+        shards.write.parquet(path)
+        shards = spark.read.parquet(path)
 
     counts = ngrams.filter("size = 1").select("ngram", "n")
     top = counts.orderBy(F.desc("n"), "ngram").limit(FREQUENT).toArrow()
     hashes, n = top.column("ngram").to_numpy().view(np.uint64), top.column("n").to_numpy()
     order = np.argsort(hashes)
-    all_tokens, left_out = totals[1].sum(), totals[1, : least[1]].sum()
-    once = types[1, 1]
+    all_tokens, once = totals[1].sum(), types[1, 1]
     whole = all_tokens + once + 1
+    # the filter errs upwards at times, also to a level that no n-gram of the size has
+    means = np.where(types > 0, totals / np.maximum(types, 1), 1.5 * 2.0 ** np.arange(-1, LEVELS))
+    means[:, 0] = 0
     return NgramModel(
         counts, int(all_tokens), int(types[1].sum()),
-        spark.sparkContext.broadcast(packed.ravel()), spark.sparkContext.broadcast((hashes[order], n[order])),
-        totals / np.maximum(types, 1), float(whole), float((left_out + once + 1) / whole / (types[1, : least[1]].sum() + 1)),
+        shared, shards, n_shards, spark.sparkContext.broadcast((hashes[order], n[order])),
+        means, float(whole), float((once + 1) / whole),
     )
 
 
-def stored_levels(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    """The level that the filter has for each key, 0 where it lacks the key."""
+def stored_levels(keys: np.ndarray, bits: np.ndarray, shards: int = 1) -> np.ndarray:
+    """The level that the filter, or one of its ``shards``, has for each key, 0 where it lacks the key."""
+    segments = len(bits) >> SEGMENT_BITS - 3
     level, left = np.zeros(len(keys), np.int64), np.arange(len(keys))
     for step in range(1, LEVELS + 1):
         for probe in range(PROBES):
             value = _pair(keys[left], step) if not probe else value[there]
-            at = (_segment(keys[left]) << np.uint64(SEGMENT_BITS)) + _place(value, probe)
+            at = (_segment(keys[left], segments, shards) << np.uint64(SEGMENT_BITS)) + _place(value, probe)
             there = bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1
             left = left[there]
         if not len(left):
@@ -161,23 +178,31 @@ def stored_levels(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return level
 
 
+def _log_chances(at: np.ndarray, level: np.ndarray, pair_level: np.ndarray, model: NgramModel) -> np.ndarray:
+    """Of each token, given its place among the distinct ones, their levels, and the level of each pair."""
+    single = np.where(level > 0, model.means[1][level] / model.total, model.unknown)[at]
+    before = np.roll(model.means[1][level][at], 1)  # every text ends with the token that precedes the next one's first
+    together = np.minimum(model.means[2][pair_level] / np.maximum(before, 1), 1)
+    return np.log10(np.where(before > 0, CONTEXT * together + (1 - CONTEXT) * single, single))
+
+
 def _judge(texts: list[str | None], model: NgramModel) -> dict[str, pa.Array]:
-    """The columns of one batch of :func:`score`, without exact counts of rarer words."""
+    """The columns of one batch of :func:`score`, without exact counts of rarer words.
+
+    Without a filter at hand there is no score; the first row then has the batch's distinct ``words`` and their ``places``.
+    """
     by_text = [hashed_tokens(x) for x in texts]
     sizes = np.array([len(x) for x in by_text])
     tokens, text = np.concatenate(by_text), np.repeat(np.arange(len(texts)), sizes)
-    pairs = np.concatenate([pair_keys(x) for x in by_text])
     distinct, at = np.unique(tokens, return_inverse=True)
-    bits, (frequent, counts) = model.filter.value, model.frequent.value
-
-    level = stored_levels(distinct, bits)
-    single = np.where(level > 0, model.means[1][level] / model.total, model.unknown)[at]
-    own_count = model.means[1][level][at]
-    first = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    before = np.roll(own_count, 1)
-    before[first] = own_count[first + sizes - 1]  # every text ends with the token that precedes its first
-    together = np.minimum(model.means[2][stored_levels(pairs, bits)] / np.maximum(before, 1), 1)
-    chance = np.where(before > 0, CONTEXT * together + (1 - CONTEXT) * single, single)
+    frequent, counts = model.frequent.value
+    if model.filter:
+        bits = model.filter.value
+        chances = _log_chances(at, stored_levels(distinct, bits), stored_levels(pair_keys(tokens), bits), model)
+        filtered = {"score": pa.array(np.bincount(text, chances, len(texts))), "words": pa.nulls(len(texts), pa.binary()), "places": pa.nulls(len(texts), pa.binary())}
+    else:
+        rest = [None] * (len(texts) - 1)
+        filtered = {"score": pa.nulls(len(texts), pa.float64()), "words": pa.array([distinct.tobytes(), *rest], pa.binary()), "places": pa.array([at.astype(np.int32).tobytes(), *rest], pa.binary())}
 
     place = np.minimum(np.searchsorted(frequent, distinct), max(0, len(frequent) - 1))
     exact = np.where(frequent[place] == distinct, counts[place], 0)[at] if len(frequent) else np.zeros(len(at), np.int64)
@@ -187,19 +212,70 @@ def _judge(texts: list[str | None], model: NgramModel) -> dict[str, pa.Array]:
         "n_tokens": pa.array(sizes),
         "n_known": pa.array(np.bincount(text[exact > 0], minlength=len(texts))),
         "base": pa.array(np.bincount(text, np.log10(exact + 1.0), len(texts))),
-        "score": pa.array(np.bincount(text, np.log10(chance), len(texts))),
         "rare": pa.ListArray.from_arrays(ends, distinct[rare % len(distinct)].view(np.int64)),
         "times": pa.ListArray.from_arrays(ends, times.astype(np.int32)),
+        **filtered,
     }
 
 
+def _by_shard(words: bytes, places: bytes, shards: int) -> tuple[np.ndarray, ...]:
+    """A batch's tokens and pairs, each once and in order of their shards, and where each one stands there."""
+    distinct, at = np.frombuffer(words, np.uint64), np.frombuffer(places, np.int32)
+    pairs, pair_at = np.unique(pair_keys(distinct[at]), return_inverse=True)
+    keys = np.concatenate([distinct, pairs])
+    shard = (keys & np.uint64(shards - 1)).astype(np.int32)
+    order = np.argsort(shard, kind="stable")
+    return keys[order], shard[order], order, at, pair_at
+
+
+def _scores_by_shards(judged: DataFrame, model: NgramModel) -> DataFrame:
+    """``n_scored`` (row number) and ``score`` by a filter that is too large for every worker.
+
+    Every batch asks each shard once for all n-grams that it has there, so a common one is asked for once a batch.
+    """
+    n_shards, in_worker = model.n_shards, replace(model, counts=None, shards=None)
+    batches_of_text = judged.filter("words is not null").select(F.col("row.n").alias("batch"), "words", "places")
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, words, places in zip(*batch.columns):
+                keys, shard, *_ = _by_shard(words.as_py(), places.as_py(), n_shards)
+                found, start = np.unique(shard, return_index=True)
+                offsets = pa.py_buffer((np.append(start, len(keys)) * 8).astype(np.int32))
+                asked = pa.Array.from_buffers(pa.binary(), len(found), [None, offsets, pa.py_buffer(keys)])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), number.as_py())), pa.array(found), asked], ["batch", "shard", "keys"])
+
+    def answer(shard: pa.Table, asked: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(x.as_py(), np.uint64) for x in asked.column("keys")]
+        levels = np.zeros(sum(map(len, keys)), np.int8)
+        if len(shard) and keys:
+            levels = stored_levels(np.concatenate(keys), np.frombuffer(shard.column("bits")[0].as_py(), np.uint8), n_shards).astype(np.int8)
+        parts = np.split(levels, np.cumsum([len(x) for x in keys])[:-1]) if keys else []
+        return pa.table({"batch": asked.column("batch"), "shard": asked.column("shard"), "levels": pa.array([x.tobytes() for x in parts], pa.binary())})
+
+    def settle(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        words, places = texts.column("words")[0].as_py(), texts.column("places")[0].as_py()
+        _, _, order, at, pair_at = _by_shard(words, places, n_shards)
+        level = np.empty(len(order), np.int64)
+        level[order] = np.frombuffer(b"".join(answers.sort_by("shard").column("levels").to_pylist()), np.int8)
+        distinct = np.frombuffer(words, np.uint64)
+        chances = _log_chances(at, level[: len(distinct)], level[len(distinct) :][pair_at], in_worker)
+        ends = np.flatnonzero(distinct[at] == END)
+        score = np.add.reduceat(chances, np.append(0, ends[:-1] + 1))
+        return pa.table({"n_scored": texts.column("batch")[0].as_py() + np.arange(len(ends)), "score": score})
+
+    asked = batches_of_text.mapInArrow(ask, "batch long, shard int, keys binary")
+    answers = model.shards.groupBy("shard").cogroup(asked.groupBy("shard")).applyInArrow(answer, "batch long, shard int, levels binary")
+    return batches_of_text.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(settle, "n_scored long, score double")
+
+
 def score(texts: DataFrame, text_id: str, text: str, model: NgramModel) -> DataFrame:
     """Per row of ``texts`` its id, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     The scores are log10 probabilities: ``score`` by the filter, ``base_score`` by exact counts of single
     tokens with one added to each. Frequent tokens find their exact counts in the worker, others by a join.
     """
-    spark, in_worker = texts.sparkSession, replace(model, counts=None)
+    spark, in_worker = texts.sparkSession, replace(model, counts=None, shards=None)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,10 +292,12 @@ def score(texts: DataFrame, text_id: str, text: str, model: NgramModel) -> DataF
     # the written table fixes the row numbers
     rows = texts.select(F.struct(F.monotonically_increasing_id().alias("n"), F.col(text_id).alias("id")).alias("row"), F.col(text).alias("text"))
     kind = rows.schema["row"].dataType.simpleString()
-    rows.select("row", "text").mapInArrow(judge, f"row {kind}, n_tokens long, n_known long, base double, score double, rare array<long>, times array<int>").write.parquet(path)
+    rows.select("row", "text").mapInArrow(judge, f"row {kind}, n_tokens long, n_known long, base double, rare array<long>, times array<int>, score double, words binary, places binary").write.parquet(path)
     judged = spark.read.parquet(path)
     rare = judged.select(F.col("row.n").alias("n_row"), F.explode(F.arrays_zip("rare", "times")).alias("t")).select("n_row", F.col("t.rare").alias("ngram"), "t.times")
     exact = rare.join(model.counts, "ngram").groupBy("n_row").agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("logs"))
     known = F.col("n_known") + F.coalesce("more", F.lit(0))
     base = F.col("base") + F.coalesce("logs", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(model.tokens + model.types + 1))
+    if model.shards:
+        judged = judged.drop("score", "words", "places").join(_scores_by_shards(judged, model), F.col("row.n") == F.col("n_scored"))
     return judged.join(exact, F.col("row.n") == F.col("n_row"), "left").select(F.col("row.id").alias(text_id), "n_tokens", known.alias("n_known"), base.alias("base_score"), "score")

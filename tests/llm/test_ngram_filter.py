@@ -56,3 +56,23 @@ def test_no_texts(spark):
     assert ngram_filter.score(empty, "id", "text", model).collect() == []
     some = ngram_filter.score(empty.unionByName(spark.range(1).withColumn("text", F.lit("a b"))), "id", "text", model).first()
     assert (some.n_tokens, some.n_known, some.base_score) == (3, 0, 0)
+
+
+@pytest.mark.parametrize("shared", [1 << 12, 0])
+def test_filter_grows_with_the_ngrams(spark, monkeypatch, shared):
+    """A filter that starts small knows the same n-grams as one with room for all, at every worker or in shards."""
+    texts = [" ".join(f"w{i * 100 + k}" for k in range(100)) for i in range(200)]
+    table = spark.createDataFrame([*enumerate(texts * 2), (400, None), (401, "new words")], "id long, text string").repartition(3)
+    training = table.filter("id < 400")
+
+    def scores():
+        rows = ngram_filter.score(table, "id", "text", ngram_filter.train(training, "text")).collect()
+        return [r.score for r in sorted(rows, key=lambda r: r.id)]
+
+    expected = scores()
+    monkeypatch.setattr(ngram_filter, "SHARED", shared)
+    if not shared:
+        np.testing.assert_allclose(scores(), expected)
+    monkeypatch.setattr(ngram_filter, "SEGMENTS", 2)
+    monkeypatch.setattr(ngram_filter, "SHARD", 4)
+    np.testing.assert_allclose(scores()[:400], expected[:400], rtol=0.02)
