@@ -113,7 +113,7 @@ def train(texts: DataFrame, column: str) -> NgramModel:
     spark = texts.sparkSession
     path = new_work_dir(spark, "ngrams")
     level = F.floor(F.log2("n") + 1e-9).cast("int") + 1
-    count_ngrams(texts, column).filter("size = 1 or n > 1").withColumn("level", level).write.parquet(path)
+    count_ngrams(texts, column).withColumn("level", level).write.parquet(path)
     ngrams = spark.read.parquet(path)
 
     types, totals = np.zeros((3, LEVELS + 1)), np.zeros((3, LEVELS + 1))

@@ -76,3 +76,11 @@ def test_filter_grows_with_the_ngrams(spark, monkeypatch, shared):
     monkeypatch.setattr(ngram_filter, "SEGMENTS", 2)
     monkeypatch.setattr(ngram_filter, "SHARD", 4)
     np.testing.assert_allclose(scores()[:400], expected[:400], rtol=0.02)
+
+
+def test_pairs_seen_once_count(spark):
+    """Both texts have the same words, but only the first has pairs that were seen."""
+    training = spark.createDataFrame([("a b c d e f",)], "text string")
+    texts = spark.createDataFrame([(1, "a b c d e f"), (2, "f d b e c a")], "id long, text string")
+    score = {r.id: r.score for r in ngram_filter.score(texts, "id", "text", ngram_filter.train(training, "text")).collect()}
+    assert score[1] > score[2] + 0.1
