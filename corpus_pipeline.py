@@ -18,6 +18,13 @@ from sylva.sources.tables import read_table
 VERDICT, KEY = "stage verdict", "stage key"
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, stored so that it stays: ids can be missing or shared."""
+    path = new_work_dir(spark, "rows")
+    docs.withColumn(KEY, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that are likelier harmless than toxic; empty ones are harmless."""
     model = jobs.toxicity_model(spark, data_dir)
@@ -33,16 +40,19 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group, and one of rows with the same id."""
-    groups = simhash.near_duplicates(docs).filter("doc_id = component_id").select(F.col("doc_id").alias(KEY)).distinct()
-    return docs.join(groups, F.col("doc_id") == F.col(KEY), "left_semi").dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of each group; those without an id come last."""
+    rows = with_row_keys(spark, docs)
+    groups = simhash.near_duplicates(rows, KEY).join(rows.select(KEY, "doc_id"), KEY)
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", KEY)
+    kept = groups.groupBy("component_id").agg(F.min(order).alias("first")).select(F.col("first")[KEY].alias(KEY))
+    return rows.join(kept, KEY, "left_semi").drop(KEY)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in the benchmark."""
-    found = decontaminate.overlaps(docs, read_table(spark, data_dir, "benchmark"))
-    dirty = found.filter(decontaminate.contaminated()).select(F.col("doc_id").alias(KEY))
-    return docs.join(dirty, F.col("doc_id").eqNullSafe(F.col(KEY)), "left_anti")
+    rows = with_row_keys(spark, docs)
+    found = decontaminate.overlaps(rows, read_table(spark, data_dir, "benchmark"), KEY)
+    return rows.join(found.filter(decontaminate.contaminated()).select(KEY), KEY, "left_anti").drop(KEY)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

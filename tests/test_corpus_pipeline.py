@@ -1,0 +1,23 @@
+"""Documents without an id, or with one that others share, are judged by their own text."""
+
+import corpus_pipeline
+
+
+def words(name, n=60):
+    return " ".join(f"{name}{i}" for i in range(n))
+
+
+def test_near_duplicates_with_missing_and_shared_ids(spark):
+    rows = [(None, words("a")), (None, words("b")), (1, words("c")), (1, words("d")), (1, words("d")), (3, words("e")), (2, words("e")), (None, words("e"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    expected = [(None, words("a")), (None, words("b")), (1, words("c")), (1, words("d")), (2, words("e"))]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_benchmark_overlap_with_missing_and_shared_ids(spark, scratch):
+    spark.createDataFrame([("q", words("x"))], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, words("x")), (None, words("a")), (1, words("x")), (1, words("b"))]
+    kept = corpus_pipeline.drop_benchmark(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, words("a")), (1, words("b"))], key=str)
