@@ -12,7 +12,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sylva.llm import byte_bpe, decontaminate, embedding_groups, language_id, license_scan, ngram_filter, simhash, token_counts, toxicity, warc
+from sylva.llm import byte_bpe, centroid_clusters, chat_format, decontaminate, embedding_groups, language_id, license_scan
+from sylva.llm import ngram_filter, simhash, token_counts, toxicity, warc
 from sylva.session import new_work_dir
 from sylva.sources.tables import read_table
 
@@ -150,3 +151,25 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = ngram_filter.train(docs.filter(_remainder(7) != 2), "text")
     found = ngram_filter.score(docs, "doc_id", "text", model)
     return found.withColumns({"held_out": _remainder(7) == 2, "train_tokens": F.lit(model.tokens).cast("long")})
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations as training texts, and describe what is read back from these."""
+    found = chat_format.format_conversations(turns).withColumn("turns", chat_format.read_turns("formatted"))
+    found = found.withColumn("loss", chat_format.trained_text("segments"))
+    said = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return found.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
+    """Clusters of the embeddings around sixteen centroids, which start at vectors chosen by a hash of ``seed`` and id."""
+    first = F.sha2(F.concat_ws(":", F.lit(str(seed)), F.col("id").cast("string")), 256)
+    found = centroid_clusters.centroid_clusters(read_table(spark, data_dir, "embeddings"), first)
+    return found.withColumn("centroid_sha256", centroid_clusters.digest("centroid")).drop("centroid")
