@@ -13,26 +13,49 @@ frequent one for each word, not the pairs.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sylva.llm.text import LOWER, UPPER
 from sylva.session import cut_lineage
 
 #: Words that the upper planes are laid by, words in a cell, in a leaf of its tree, and pairs compared at once.
-SAMPLE, CELL, LEAF, PAIRS = 1 << 18, 1 << 13, 64, 1 << 20
+SAMPLE, CELL, LEAF, PAIRS = 1 << 18, 1 << 14, 64, 1 << 20
 #: Letters are told apart by their code point modulo this, and counted up to two.
 LETTERS = 32
+#: Different words that a task counts before it hands them on.
+HELD = 1 << 19
 
 
-def letter_runs(text: Column | str) -> Column:
-    """Runs of Latin letters, with A-Z lower-cased; none for null."""
-    text = F.col(text) if isinstance(text, str) else text
-    return F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), F.lit("([a-zÀ-ÿ]+)"), 1)
+def letter_runs(text: str | None, least: int = 1) -> list[str]:
+    """Whole runs of at least ``least`` Latin letters, with A-Z lower-cased; none for null."""
+    return re.findall(f"[a-zÀ-ÿ]{{{least},}}", text.encode().lower().decode()) if text else []
+
+
+def count_words(texts: DataFrame, column: str, least_letters: int) -> DataFrame:
+    """``word`` and ``n`` for all letter runs of at least ``least_letters``; tasks count what they read before it is shuffled."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: Counter[str] = Counter()
+
+        def settle() -> pa.RecordBatch:
+            found = pa.RecordBatch.from_arrays([pa.array(list(held), pa.string()), pa.array(held.values(), pa.int64())], ["word", "n"])
+            held.clear()
+            return found
+
+        for batch in batches:
+            for text in batch.column(0):
+                held.update(letter_runs(text.as_py(), least_letters))
+                if len(held) > HELD:
+                    yield settle()
+        yield settle()
+
+    return texts.select(column).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def letters_of(words: list[str]) -> np.ndarray:
@@ -42,12 +65,9 @@ def letters_of(words: list[str]) -> np.ndarray:
 
 def count_codes(letters: np.ndarray) -> np.ndarray:
     """64 bits for each word: which letters it has at least once, and which at least twice."""
-    once, twice = np.zeros(len(letters), np.uint64), np.zeros(len(letters), np.uint64)
-    for column in letters.T:
-        bit = np.uint64(1) << (column % LETTERS).astype(np.uint64)
-        twice |= once & bit
-        once |= bit
-    return once | twice << np.uint64(LETTERS)
+    cells = np.arange(len(letters))[:, None] * LETTERS + letters % LETTERS
+    counts = np.bincount(cells.ravel(), minlength=len(letters) * LETTERS).reshape(-1, LETTERS)
+    return np.packbits(np.hstack([counts >= 1, counts >= 2]), axis=1, bitorder="little").view(np.uint64).ravel()
 
 
 def codes_of(words: list[str]) -> np.ndarray:
@@ -119,7 +139,7 @@ def near_pairs(words: np.ndarray, askers: np.ndarray) -> Iterator[tuple[np.ndarr
             for begin in range(0, len(at), PAIRS // LEAF):
                 some = at[begin : begin + PAIRS // LEAF]
                 found, asked = codes[here][:, None], asking[some]
-                x, y = np.nonzero((np.bitwise_count(asked & ~found) <= 1) & (np.bitwise_count(found & ~asked) <= more))
+                x, y = np.nonzero(np.bitwise_count(asked ^ found) <= 1 + more)
                 near = one_edit_apart(words[here[x]], askers[some[y]])
                 yield here[x[near]], some[y[near]]
 
@@ -198,7 +218,7 @@ def near_words(words: DataFrame) -> DataFrame:
     keys = ["size", "cell", "i", "j"]
     dealt = words.select("word", "n").mapInArrow(deal, "word string, size long, cell long, i long, j long, n long, home boolean")
     # an explicit number: the work is in the comparing, so small partitions must not be merged by their bytes
-    spread = dealt.repartition(max(words.sparkSession.sparkContext.defaultParallelism, total // CELL), *keys)
+    spread = dealt.repartition(max(words.sparkSession.sparkContext.defaultParallelism, 2 * total // CELL), *keys)
     found = spread.groupBy(*keys).applyInArrow(_summary, "word string, n_near long, form_n long, form string")
     best = F.min(F.struct((-F.col("form_n")).alias("n"), "form")).alias("best")
     return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best).select("word", "n_near", "best.form", (-F.col("best.n")).alias("form_n"))
@@ -225,8 +245,7 @@ def spelling_variants(texts: DataFrame, text: str = "text", least_letters: int =
     places. The form is the most frequent near word if it is at least ``ratio`` (2 or more) times as frequent, else
     null; the root is the last form reached from the word, or the word itself. Null and empty texts have no words.
     """
-    words = texts.select(F.explode(letter_runs(text)).alias("word")).filter(F.length("word") >= least_letters)
-    words = cut_lineage(words.groupBy("word").agg(F.count("*").alias("n")).filter(F.col("n") >= least_count))
+    words = cut_lineage(count_words(texts, text, least_letters).filter(F.col("n") >= least_count))
     judged = words.join(near_words(words), "word", "left")
     judged = judged.withColumn("has_form", F.coalesce(F.col("form_n") >= ratio * F.col("n"), F.lit(False)))
     form = [F.when(F.col("has_form"), F.col(c)).alias(c) for c in ("form", "form_n")]
