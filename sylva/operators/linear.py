@@ -10,9 +10,8 @@ not scaled by the learning rate):
 
 Three ways to run the batches, all giving the same arithmetic:
 
-* full batch: each epoch is one distributed aggregate of ``d + 1`` sums; only
-  those sums reach the driver.  Several independent models (targets,
-  experiment cases) share each pass through a grouping key.
+* full batch: each epoch is one pass over stored blocks of rows that adds up the
+  gradient (:mod:`sylva.operators.descent`); only ``d + 1`` sums reach the driver.
 * large minibatches: the rows of each epoch are ranked in the seeded shuffle
   order and written to the shared folder partitioned by batch range; each
   batch is one aggregate that reads only its own files.
@@ -26,16 +25,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sylva.functions.numeric import sigmoid
 from sylva.functions.vectors import dot_with_constants, scaled_element
+from sylva.operators.descent import Scaling, descend, store_blocks, sum_over_blocks
 from sylva.operators.prepare import minibatches
 from sylva.session import new_work_dir
 
@@ -59,7 +58,6 @@ class LinearModel:
     loss: str = "logloss"
     means: tuple | None = None
     sds: tuple | None = None
-    history: tuple = field(default=(), compare=False)
 
     @property
     def width(self) -> int:
@@ -179,70 +177,21 @@ def fit_full_batch(
     l2: float = 0.0,
     features: str = "z",
     label: str = "y",
-    snapshot_epochs: Sequence[int] = (),
 ) -> LinearModel:
-    """Full-batch descent from zero: one distributed aggregate per epoch over the (persisted) rows.
-
-    ``snapshot_epochs`` (0-based) records (epoch, weights, bias) after those
-    epochs in ``history``.
-    """
+    """Full-batch descent from zero on features as they are: one pass over the stored rows per epoch."""
     loss = normalize_loss(loss)
-    w = np.zeros(width)
-    b = 0.0
-    history = []
-    for e in range(int(epochs)):
-        margin = dot_with_constants(F.col(features), w.tolist(), b)
-        row = gradient_sums(df, width, _residual_expr(margin, F.col(label), loss), features).first()
-        if not row or not row["_n"]:
-            raise ValueError("no training rows")
-        w, b = _apply_step(w, b, row, width, rate, l1, l2)
-        if e in set(snapshot_epochs):
-            history.append((e, tuple(w.tolist()), float(b)))
-    return LinearModel(tuple(w.tolist()), float(b), loss, history=tuple(history))
+    blocks = store_blocks(df, width, features, label)
+    n = sum_over_blocks(blocks, lambda x, y, part: np.array([float(len(y))]), (1,))
+    if not n[0]:
+        raise ValueError("no training rows")
+    as_is = Scaling(n, np.zeros((1, width)), np.ones((1, width)))
+    models, _ = descend(blocks, np.ones((1, 1)), as_is, loss, rate, epochs, l1, l2)
+    return LinearModel(tuple(models.weights[0].tolist()), float(models.bias[0]), loss)
 
 
-def fit_full_batch_grouped(
-    df: DataFrame,
-    keys: Sequence[str],
-    width: int,
-    loss: str = "logloss",
-    rate: float = 1.0,
-    epochs: int = 10,
-    l1: float = 0.0,
-    l2: float = 0.0,
-    features: str = "z",
-    label: str = "y",
-) -> dict[tuple, LinearModel]:
-    """Many independent full-batch fits (one per key) sharing each epoch's single aggregate.
-
-    The current weights travel as a small table built on the driver (one row
-    per model, so its size is known exactly) and broadcast into the join.
-    """
-    loss = normalize_loss(loss)
-    spark = df.sparkSession
-    keys = list(keys)
-    key_rows = [tuple(r) for r in df.select(*keys).distinct().collect()]
-    state = {k: (np.zeros(width), 0.0) for k in key_rows}
-    key_schema = df.select(*keys).schema
-    wschema = T.StructType(list(key_schema.fields) + [
-        T.StructField("_w", T.ArrayType(T.DoubleType())), T.StructField("_b", T.DoubleType())])
-    for _ in range(int(epochs)):
-        wdf = spark.createDataFrame([(*k, v[0].tolist(), float(v[1])) for k, v in state.items()], wschema)
-        joined = df.join(F.broadcast(wdf), keys)
-        margin = F.col("_b")
-        for j in range(width):
-            margin = margin + F.col("_w").getItem(j) * F.col(features).getItem(j)
-        sums = gradient_sums(joined, width, _residual_expr(margin, F.col(label), loss), features, keys).collect()
-        for row in sums:
-            k = tuple(row[c] for c in keys)
-            w, b = state[k]
-            state[k] = _apply_step(w, b, row, width, rate, l1, l2)
-    return {k: LinearModel(tuple(v[0].tolist()), float(v[1]), loss) for k, v in state.items()}
-
-
-def _sgd_chunk_functions(width, loss, rate, l1, l2, features, label):
-    """Self-contained functions (NumPy and pandas only, so Python workers need nothing else)
-    that apply consecutive batch updates to one ordered chunk of rows."""
+def _sgd_chunk_function(width, loss, rate, l1, l2, features, label):
+    """A self-contained function (NumPy and pandas only, so Python workers need nothing else)
+    that applies consecutive batch updates to one ordered chunk of rows."""
 
     def apply_chunk(pdf, w0, b0):
         w = np.array(w0, dtype=float)
@@ -277,60 +226,7 @@ def _sgd_chunk_functions(width, loss, rate, l1, l2, features, label):
 
         return run
 
-    def for_groups(keys, states):
-        def run(pdf):
-            k = tuple(pdf[c].iloc[0] for c in keys)
-            w0, b0 = states[k]
-            w, b = apply_chunk(pdf, w0, b0)
-            out = pd.DataFrame({"w": [w.tolist()], "b": [b], "rows": [len(pdf)]})
-            for c in keys:
-                out[c] = pdf[c].iloc[0]
-            return out
-
-        return run
-
-    return for_partition, for_groups
-
-
-def _sgd_all_epochs_function(keys, width, loss, rate, l1, l2, batch_size, epochs, seed, id_col, features, label):
-    """Self-contained grouped function running every epoch of one model's rows in one task.
-
-    Epoch e visits the rows in the order (u(seed, 'shuffle', e, id), id) of
-    :func:`sylva.operators.prepare.shuffle_positions`, recomputed here from
-    the same md5 text, and applies consecutive batches of ``batch_size``.
-    """
-    import hashlib
-
-    def run(pdf):
-        ids = pdf[id_col].to_numpy(dtype=np.int64)
-        x = np.stack(pdf[features].to_numpy()) if len(pdf) else np.zeros((0, width))
-        y = pdf[label].to_numpy(dtype=float)
-        w = np.zeros(width)
-        b = 0.0
-        n = len(ids)
-        with np.errstate(over="ignore"):
-            for e in range(int(epochs)):
-                u = np.fromiter((int(hashlib.md5(f"{seed}:shuffle:{e}:{i}".encode()).hexdigest()[:8], 16) for i in ids),
-                                dtype=np.int64, count=n)
-                order = np.lexsort((ids, u))
-                xs, ys = x[order], y[order]
-                for s in range(0, n, batch_size):
-                    xb = xs[s:s + batch_size]
-                    m = xb @ w + b
-                    p = 1.0 / (1.0 + np.exp(-m)) if loss == "logloss" else m
-                    r = p - ys[s:s + batch_size]
-                    w = w - rate * (r @ xb) / len(xb)
-                    b = b - rate * float(np.mean(r))
-                    if l2:
-                        w = (1.0 - 2.0 * l2) * w
-                    if l1:
-                        w = np.sign(w) * np.maximum(0.0, np.abs(w) - l1)
-        out = pd.DataFrame({"w": [w.tolist()], "b": [b], "rows": [n]})
-        for c in keys:
-            out[c] = pdf[c].iloc[0]
-        return out
-
-    return run
+    return for_partition
 
 
 def fit_minibatch(
@@ -383,7 +279,7 @@ def fit_minibatch(
                 row = gradient_sums(chunk, width, _residual_expr(margin, F.col(label), loss), features).first()
                 w, b = _apply_step(w, b, row, width, rate, l1, l2)
             else:
-                runner = _sgd_chunk_functions(width, loss, rate, l1, l2, features, label)[0](w.tolist(), b)
+                runner = _sgd_chunk_function(width, loss, rate, l1, l2, features, label)(w.tolist(), b)
                 res = chunk.repartition(1).sortWithinPartitions("position").mapInPandas(runner, out_schema).first()
                 w, b = np.array(res["w"], dtype=float), float(res["b"])
     return LinearModel(tuple(w.tolist()), float(b), loss)
@@ -416,66 +312,6 @@ def model_from_rows(rows: Sequence, loss: str = "logloss", width: int | None = N
     )
 
 
-def fit_minibatch_grouped(
-    df: DataFrame,
-    keys: Sequence[str],
-    width: int,
-    loss: str = "logloss",
-    rate: float = 0.02,
-    batch_size: int = 1,
-    epochs: int = 1,
-    l1: float = 0.0,
-    l2: float = 0.0,
-    seed=5,
-    id_col: str = "id",
-    features: str = "z",
-    label: str = "y",
-    chunk_rows: int = 2_000_000,
-) -> dict[tuple, LinearModel]:
-    """Independent minibatch fits, one per key, advancing together chunk by chunk.
-
-    Each epoch ranks every model's rows in its own shuffled order, writes them
-    to the shared folder partitioned by chunk, and applies each chunk of every
-    model in one grouped pass (a group is one model's chunk, so it is bounded
-    by ``chunk_rows``).  Full batches use :func:`fit_full_batch_grouped`.
-    """
-    loss = normalize_loss(loss)
-    spark = df.sparkSession
-    keys = list(keys)
-    rows = df.select(*keys, id_col, features, label)
-    sizes = {tuple(r[:-1]): r[-1] for r in rows.groupBy(*keys).count().collect()}
-    if not sizes:
-        raise ValueError("no training rows")
-    if batch_size is None or batch_size >= max(sizes.values()):
-        return fit_full_batch_grouped(rows, keys, width, loss, rate, epochs, l1, l2, features, label)
-    m = int(batch_size)
-    key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.select(*keys).schema.fields)
-    out_schema = f"w array<double>, b double, rows bigint, {key_schema}"
-    if max(sizes.values()) <= chunk_rows and isinstance(seed, int):
-        # Every model fits one bounded task: run all its epochs there, one grouped pass in total.
-        runner = _sgd_all_epochs_function(keys, width, loss, rate, l1, l2, m, epochs, seed, id_col, features, label)
-        # One partition per model: the work is compute-bound, so byte-based partition coalescing
-        # must not fold the models into a few tasks (an explicit count is kept as it is).
-        spread = rows.repartition(len(sizes), *keys)
-        fitted = spread.groupBy(*keys).applyInPandas(runner, out_schema).collect()
-        return {tuple(r[k] for k in keys): LinearModel(tuple(r["w"]), float(r["b"]), loss) for r in fitted}
-    per_chunk = max(1, chunk_rows // m)
-    n_chunks = int(math.ceil(math.ceil(max(sizes.values()) / m) / per_chunk))
-    work = new_work_dir(spark, "minibatch_grouped")
-    states = {k: (np.zeros(width).tolist(), 0.0) for k in sizes}
-    for e in range(int(epochs)):
-        ordered = minibatches(rows, m, id_col, seed, e, keys=keys).withColumn("_chunk", F.floor(F.col("batch_id") / F.lit(per_chunk)).cast("bigint"))
-        path = f"{work}/epoch={e}"
-        ordered.select(*keys, id_col, features, label, "position", "batch_id", "_chunk").write.partitionBy("_chunk").parquet(path)
-        stored = spark.read.parquet(path)
-        for c in range(n_chunks):
-            chunk = stored.filter(F.col("_chunk") == c)
-            runner = _sgd_chunk_functions(width, loss, rate, l1, l2, features, label)[1](keys, dict(states))
-            for r in chunk.repartition(len(sizes), *keys).groupBy(*keys).applyInPandas(runner, out_schema).collect():
-                states[tuple(r[k] for k in keys)] = (list(r["w"]), float(r["b"]))
-    return {k: LinearModel(tuple(v[0]), float(v[1]), loss) for k, v in states.items()}
-
-
 def fit_averaged_grouped(
     df: DataFrame,
     keys: Sequence[str],

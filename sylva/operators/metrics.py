@@ -191,5 +191,5 @@ def binary_report(df: DataFrame, keys: Sequence[str], label: str = "label", prob
         F.avg(label).alias("base_rate"),
         F.avg(row_log_loss(F.col(label), F.col(prob), trim)).alias("log_loss"),
     ).withColumn("norm_ll", normalized_log_loss_expr(F.col("log_loss"), F.col("base_rate")))
-    auc = roc_auc(df, keys, label, prob, ranges).select(*keys, "roc_auc")
+    auc = roc_auc(df, keys, label, prob, ranges=ranges).select(*keys, "roc_auc")
     return losses.join(auc, keys, "left")

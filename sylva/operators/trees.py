@@ -30,7 +30,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -241,6 +241,15 @@ def summarize_nodes(rows: DataFrame, tree_key: str, loss: str, center: float = 0
                     node_loss(F.col("n"), F.col("s"), F.col("q"), loss).alias("loss"), "mixed", "rows")
 
 
+@lru_cache(1 << 16)
+def drawn_features(seed: int, tree: int, path: str, width: int, k: int | None) -> tuple[int, ...]:
+    """The features of one node, as :func:`node_feature_subsets` draws them."""
+    if k is None or k >= width:
+        return tuple(range(width))
+    draw = {f: hashlib.md5(f"{seed}:feat:{tree}:{path}:{f}".encode()).hexdigest()[:8] for f in range(width)}
+    return tuple(sorted(sorted(draw, key=lambda f: (draw[f], f))[:k]))
+
+
 def _subtree_grower(tree_key: str, params: TreeParams, width: int, center: float) -> Callable[[pa.Table], pa.Table]:
     """A function from the rows at one node to the nodes of the subtree below it, by the rules of this module."""
     min_split, squared = params.effective_min_split, params.loss == "l2"
@@ -256,13 +265,6 @@ def _subtree_grower(tree_key: str, params: TreeParams, width: int, center: float
     def mean_loss(total, n):
         return np.sqrt(0.5 * total / n) if squared else total / n
 
-    def drawn(tree, path):
-        """The node's features, as :func:`node_feature_subsets` draws them."""
-        if params.max_features is None or params.max_features >= width:
-            return np.arange(width)
-        draw = {f: hashlib.md5(f"{params.seed}:feat:{tree}:{path}:{f}".encode()).hexdigest()[:8] for f in range(width)}
-        return np.array(sorted(sorted(draw, key=lambda f: (draw[f], f))[:params.max_features]))
-
     def best(bins, sums, n, s, q, own, features):
         """(feature, k, loss, goes right) of the best split of a node, or None if none is better than ``own``."""
         cells = (bins[:, features] + np.arange(len(features)) * STEPS).ravel()
@@ -285,7 +287,8 @@ def _subtree_grower(tree_key: str, params: TreeParams, width: int, center: float
             n, s, q = (v.sum() for v in sums)
             own, depth, split = mean_loss(cost(n, s, q), n), len(path) - 1, None
             if n >= min_split and own > 0 and labels.min() < labels.max() and (params.max_depth is None or depth < params.max_depth):
-                split = best(bins[rows], sums, n, s, q, own, drawn(tree, path))
+                features = np.array(drawn_features(params.seed, tree, path, width, params.max_features))
+                split = best(bins[rows], sums, n, s, q, own, features)
             feature, k, loss, right = split or (None, None, None, None)
             found.append((tree, path, depth, int(n), s / n + center, float(own), feature, k, loss))
             if split:

@@ -16,7 +16,7 @@ from sylva.functions.hashing import hash_uniform
 from sylva.functions.vectors import scaled_element
 from sylva.operators import prepare as P
 from sylva.plans import sqltext as sql
-from sylva.session import new_work_dir
+from sylva.session import cut_lineage, new_work_dir
 from sylva.sources import digits as D
 from sylva.sources.tables import read_table
 
@@ -139,7 +139,7 @@ def _scale_sql(stats_cte: str) -> str:
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct 64-element scan scaled by the data's own finite-value statistics; undefined results are 0."""
     rows = D.distinct_scans(_scans(spark, data_dir).filter(F.col("pixels").isNotNull() & (F.size("pixels") == WIDTH)))
-    rows = rows.select("scan_id", "pixels", F.col("digit").cast("double").alias("label")).persist()
+    rows = cut_lineage(rows.select("scan_id", "pixels", F.col("digit").cast("double").alias("label")))
     means, sds = P.collect_stats(rows, WIDTH, "pixels")
     return P.standardize_with(rows, means, sds, "pixels", "features").select("scan_id", "features", "label")
 
@@ -156,7 +156,7 @@ SELECT scan_id, {_scale_sql('sl')} AS features, CAST(digit AS DOUBLE) AS label F
 def standardize_with(spark: SparkSession, data_dir: str, seed: int = 5, fraction: float = 0.25) -> DataFrame:
     """Valid scans of both splits scaled by statistics of the training split only."""
     rows = D.valid_scans(_scans(spark, data_dir)).select("scan_id", "pixels", F.col("digit").cast("double").alias("label"))
-    rows = P.holdout_split(rows, "scan_id", fraction, seed).persist()
+    rows = cut_lineage(P.holdout_split(rows, "scan_id", fraction, seed))
     means, sds = P.collect_stats(rows.filter(F.col("split") == "train"), WIDTH, "pixels")
     return P.standardize_with(rows, means, sds, "pixels", "features", finite_input=True).select("scan_id", "split", "features", "label")
 

@@ -10,15 +10,18 @@ from __future__ import annotations
 
 import os
 import time
+from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sylva.functions.numeric import binary_entropy
+from sylva.functions.numeric import is_finite
 from sylva.operators import linear as L
 from sylva.operators import metrics as M
 from sylva.operators import prepare as P
-from sylva.session import new_work_dir
+from sylva.operators.descent import Models, descend, losses, part_scaling, score_parts, stacked, store_blocks
+from sylva.session import cut_lineage, new_work_dir
 from sylva.sources import digits as D
 from sylva.sources.loans import LOAN_FEATURES, finite_feature_loans, loan_examples, loan_quarantine, labeled_table as to_examples, id_report
 from sylva.sources.tables import read_table
@@ -69,26 +72,58 @@ def fit_lasso_elastic(spark: SparkSession, data_dir: str, target: int = 0, seed:
 
 def scaled_split(rows: DataFrame, width: int, features: str = "x") -> tuple[DataFrame, list, list]:
     """Rows with ``z`` scaled by the training split's statistics, and those statistics."""
-    rows = rows.persist()
+    rows = cut_lineage(rows)
     means, sds = P.collect_stats(rows.filter(F.col("split") == "train"), width, features)
     return P.standardize_with(rows, means, sds, features, "z", finite_input=True), means, sds
 
 
-def fit_scaled_logistic(rows: DataFrame, width: int, epochs: int = 10, rate: float = 1.0, l1: float = 0.0, l2: float = 0.0,
-                        snapshot_epochs=()) -> tuple[L.LinearModel, DataFrame]:
-    """Full-batch logistic descent on training rows scaled by their own statistics; returns the model and the scaled rows."""
-    scaled, means, sds = scaled_split(rows, width)
-    scaled = scaled.select("id", "z", "y", "split").persist()
-    fit = L.fit_full_batch(scaled.filter(F.col("split") == "train"), width, "logloss", rate, epochs, l1, l2, "z", "y", snapshot_epochs)
-    model = L.LinearModel(fit.weights, fit.bias, "logloss", tuple(means), tuple(sds), fit.history)
-    return model, scaled
+#: The splits as parts of the stored blocks: the model learns from the first and never from the second.
+SPLITS = ("train", "holdout")
+LEARNS, HELD_OUT = np.array([[1.0], [0.0]]), np.array([[0.0], [1.0]])
+
+
+@dataclass(frozen=True)
+class SplitFit:
+    """A model fitted on the training rows of stored blocks."""
+
+    blocks: DataFrame
+    models: Models
+    snapshots: dict[int, Models]  #: by epoch
+
+    def frame(self, with_stats: bool = True) -> DataFrame:
+        """(feature, weight[, mean, sd]), the bias as feature -1."""
+        m = self.models
+        model = L.LinearModel(tuple(m.weights[0].tolist()), float(m.bias[0]), m.loss, tuple(m.scaling.means[0].tolist()), tuple(m.scaling.sds[0].tolist()))
+        return _weights_frame(self.blocks.sparkSession, model, with_stats)
+
+    def scores(self) -> DataFrame:
+        """``split``, ``label`` and ``score`` of every row."""
+        name = F.element_at(F.array(*map(F.lit, SPLITS)), F.col("part") + 1)
+        return score_parts(self.blocks, self.models, [0, 0]).select(name.alias("split"), "label", "score")
+
+    def history(self) -> list[tuple[int, float, float]]:
+        """Epoch, mean holdout loss and bias of every snapshot, all measured in one pass."""
+        epochs = sorted(self.snapshots)
+        group = stacked([self.snapshots[e] for e in epochs])
+        _, loss = losses(self.blocks, group, np.repeat(HELD_OUT, len(epochs), axis=1))
+        return [(e, float(x), float(b)) for e, x, b in zip(epochs, loss, group.bias)]
+
+
+def fit_split(rows: DataFrame, width: int, loss: str = "logloss", epochs: int = 10, rate: float = 1.0, l1: float = 0.0, l2: float = 0.0,
+              snapshot_epochs=()) -> SplitFit:
+    """Full-batch descent on the training rows of (x, y, split), scaled by their own statistics."""
+    rows = cut_lineage(rows.select("x", "y", (F.col("split") == SPLITS[1]).cast("int").alias("part")))
+    scaling = part_scaling(rows, width, LEARNS, "x", "part")
+    if not scaling.n[0]:
+        raise ValueError("no training rows")
+    blocks = store_blocks(rows, width, "x", "y", "part")
+    return SplitFit(blocks, *descend(blocks, LEARNS, scaling, loss, rate, epochs, l1, l2, snapshot_epochs))
 
 
 def fit_standardized(spark: SparkSession, data_dir: str, target: int = 0, seed: int = 5, holdout: float = 0.2, epochs: int = 10,
                      rate: float = 1.0) -> DataFrame:
     """Holdout withheld, pixels scaled by training statistics, full-batch descent; weights with their statistics."""
-    model, _ = fit_scaled_logistic(digit_training_rows(spark, data_dir, target, holdout, seed), WIDTH, epochs, rate)
-    return _weights_frame(spark, model, with_stats=True)
+    return fit_split(digit_training_rows(spark, data_dir, target, holdout, seed), WIDTH, "logloss", epochs, rate).frame()
 
 
 def checkpoint_epochs(epochs: int) -> list[int]:
@@ -102,36 +137,29 @@ def checkpoint_epochs(epochs: int) -> list[int]:
     return sorted(set(x for x in out if x < epochs))
 
 
-def history_frame(model: L.LinearModel, scaled_holdout: DataFrame, width: int) -> DataFrame:
-    """Holdout loss, normalized loss and bias at each recorded epoch, all snapshots scored in one pass."""
-    cols, entries = [], []
-    for k, (e, w, b) in enumerate(model.history):
-        cols.append(L.LinearModel(w, b, "logloss").margin(F.col("z")).alias(f"_m{k}"))
-        entries.append(F.struct(F.lit(e).alias("epoch"), F.col(f"_m{k}").alias("margin"), F.lit(float(b)).alias("bias")))
-    rows = scaled_holdout.select("y", *cols).select("y", F.inline(F.array(*entries)))
-    out = M.margin_log_loss(rows.withColumnRenamed("y", "label"), ["epoch", "bias"]).withColumnRenamed("log_loss", "holdout_loss")
-    rate = scaled_holdout.agg(F.avg("y").alias("b"))
-    out = out.join(F.broadcast(rate), how="inner", on=F.lit(True))
-    norm = F.when((F.col("b") > 0.0) & (F.col("b") < 1.0), F.lit(1.0) - F.col("holdout_loss") / binary_entropy(F.col("b")))
-    return out.select("epoch", "holdout_loss", norm.alias("normalized_loss"), "bias")
+def history_frame(fit: SplitFit) -> DataFrame:
+    """Holdout loss, normalized loss and bias at each recorded epoch."""
+    rate = M.base_rate(fit.scores().filter(F.col("split") == "holdout"), []).first()["base_rate"]
+    out = fit.blocks.sparkSession.createDataFrame(fit.history(), "epoch int, holdout_loss double, bias double")
+    norm = M.normalized_log_loss_expr(F.col("holdout_loss"), F.lit(rate).cast("double"))
+    return out.select("epoch", F.nanvl("holdout_loss", F.lit(None)).alias("holdout_loss"), norm.alias("normalized_loss"), "bias")
 
 
 def training_history(spark: SparkSession, data_dir: str, target: int = 0, seed: int = 5, holdout: float = 0.2, epochs: int = 10,
                      rate: float = 1.0) -> DataFrame:
     """The fit of fit_standardized evaluated on the holdout at epochs 0, 1, 2, 4, 8, ... and the last."""
     rows = digit_training_rows(spark, data_dir, target, holdout, seed)
-    model, scaled = fit_scaled_logistic(rows, WIDTH, epochs, rate, snapshot_epochs=checkpoint_epochs(epochs))
-    return history_frame(model, scaled.filter(F.col("split") == "holdout"), WIDTH)
+    return history_frame(fit_split(rows, WIDTH, "logloss", epochs, rate, snapshot_epochs=checkpoint_epochs(epochs)))
 
 
 def fit_one_vs_rest(spark: SparkSession, data_dir: str, epochs: int = 10, rate: float = 1.0, l2: float = 0.0001) -> DataFrame:
-    """Ten one-vs-rest logistic models fitted together: each epoch is one aggregate grouped by target."""
-    ex = D.scan_examples(read_table(spark, data_dir, "digit_scans")).persist()
-    means, sds = P.collect_stats(ex, WIDTH)
-    scaled = P.standardize_with(ex, means, sds, "features", "z", finite_input=True)
-    rows = D.one_vs_rest(scaled.select("id", "z", "label")).withColumnRenamed("label", "y").persist()
-    models = L.fit_full_batch_grouped(rows, ["target"], WIDTH, "logloss", rate, epochs, 0.0, l2, "z", "y")
-    out = [(int(k[0]), f, w) for k, m in models.items() for (f, w, _m, _s) in m.rows()]
+    """Ten one-vs-rest logistic models fitted together: each epoch is one pass over the scans, which are stored once."""
+    examples = cut_lineage(D.scan_examples(read_table(spark, data_dir, "digit_scans")).select("features", "label"))
+    everywhere = np.ones((1, D.N_CLASSES))
+    scaling = part_scaling(examples, WIDTH, everywhere, "features")
+    blocks = store_blocks(examples, WIDTH, "features", "label")
+    models, _ = descend(blocks, everywhere, scaling, "logloss", rate, epochs, 0.0, l2, classes=range(D.N_CLASSES))
+    out = [(t, f, w + 0.0) for t in range(D.N_CLASSES) for f, w in [*enumerate(models.weights[t].tolist()), (-1, float(models.bias[t]))]]
     return spark.createDataFrame(out, "target int, feature int, weight double")
 
 
@@ -140,10 +168,9 @@ def train_digit_logistic(spark: SparkSession, data_dir: str, target: int = 0, se
     """Clean scans, label, split, scale, fit full-batch; write the model and its holdout history; return the model."""
     out = out_dir or new_work_dir(spark, "train_digit_logistic")
     rows = digit_training_rows(spark, data_dir, target, holdout, seed)
-    model, scaled = fit_scaled_logistic(rows, WIDTH, epochs, rate, l1, l2, snapshot_epochs=checkpoint_epochs(epochs))
-    model_df = _weights_frame(spark, model, with_stats=True)
-    model_df.write.parquet(os.path.join(out, "model"))
-    history_frame(model, scaled.filter(F.col("split") == "holdout"), WIDTH).write.parquet(os.path.join(out, "history"))
+    fit = fit_split(rows, WIDTH, "logloss", epochs, rate, l1, l2, checkpoint_epochs(epochs))
+    fit.frame().write.parquet(os.path.join(out, "model"))
+    history_frame(fit).write.parquet(os.path.join(out, "history"))
     return spark.read.parquet(os.path.join(out, "model"))
 
 
@@ -152,14 +179,12 @@ def evaluate_model(spark: SparkSession, data_dir: str, target: int = 0, seed: in
     """Fit one logistic model and report holdout and training loss, normalized loss, AUC and times as one row."""
     rows = digit_training_rows(spark, data_dir, target, holdout, seed)
     t0 = time.perf_counter()
-    model, scaled = fit_scaled_logistic(rows, WIDTH, epochs, rate)
+    fit = fit_split(rows, WIDTH, "logloss", epochs, rate)
     train_time = time.perf_counter() - t0
-    bare = L.LinearModel(model.weights, model.bias, "logloss")
-    scored = bare.transform(scaled, "z").withColumnRenamed("y", "label")
     t1 = time.perf_counter()
-    scored.filter(F.col("split") == "holdout").agg(F.sum("probability")).collect()
+    scored = cut_lineage(fit.scores())
     pred_time = time.perf_counter() - t1
-    rep = M.binary_report(scored, ["split"], prob="probability").collect()
+    rep = M.binary_report(scored, ["split"]).collect()
     by = {r["split"]: r for r in rep}
     h, t = by.get("holdout"), by.get("train")
     row = (
@@ -175,7 +200,7 @@ def evaluate_model(spark: SparkSession, data_dir: str, target: int = 0, seed: in
 
 
 def loan_training_rows(spark: SparkSession, data_dir: str, label: str, fraction: float = 0.2, seed: int = 5, require_binary: bool = False) -> DataFrame:
-    loans = finite_feature_loans(read_table(spark, data_dir, "loan_records"))
+    loans = finite_feature_loans(read_table(spark, data_dir, "loan_records")).filter(is_finite(F.col(label)))
     if require_binary:
         loans = loans.filter(F.col(label).isin(0.0, 1.0))
     rows = loans.select(F.col("record_id").alias("id"), F.col("features").alias("x"), F.col(label).cast("double").alias("y"))
@@ -188,7 +213,7 @@ def fit_linear(spark: SparkSession, data_dir: str, seed: int = 5, rate: float =
     width = len(LOAN_FEATURES)
     rows = loan_training_rows(spark, data_dir, "recovered", holdout, seed)
     scaled, means, sds = scaled_split(rows, width)
-    train = scaled.filter(F.col("split") == "train").select("id", "z", "y").persist()
+    train = cut_lineage(scaled.filter(F.col("split") == "train").select("id", "z", "y"))
     model = L.fit_minibatch(train, width, "l2", rate, batch_size, epochs, 0.0, 0.0, seed, "id", "z", "y")
     loss = M.l2_loss(model.transform(train, "z"), [], label="y", pred="margin").first()["l2_loss"]
     return _weights_frame(spark, model).withColumn("l2_loss", F.lit(loss).cast("double"))
@@ -200,32 +225,8 @@ def fit_elastic_logistic(spark: SparkSession, data_dir: str, target: int = 0, se
 
     ``l1`` or ``l2`` of zero gives ridge or lasso. One row per weight, the bias as feature -1, and whether it is exactly zero.
     """
-    model, _ = fit_scaled_logistic(digit_training_rows(spark, data_dir, target, holdout, seed), WIDTH, epochs, rate, l1, l2)
-    return _weights_frame(spark, model, with_stats=True).withColumn("is_zero", F.col("weight") == 0.0)
-
-
-def recovery_history(spark: SparkSession, data_dir: str, seed: int = 5, holdout: float = 0.2, epochs: int = 20, rate: float = 0.2,
-                     l1: float = 0.0, l2: float = 0.0001) -> DataFrame:
-    """Penalized least squares for the recovered amount: holdout loss, bias and weights after epochs 0, 1, 2, 4, 8, ... and the last.
-
-    Every epoch is one distributed pass over the scaled training loans; the last row is the fitted model.
-    """
-    width = len(LOAN_FEATURES)
-    scaled, _, _ = scaled_split(loan_training_rows(spark, data_dir, "recovered", holdout, seed), width)
-    fit = L.fit_full_batch(scaled.filter(F.col("split") == "train"), width, "l2", rate, epochs, l1, l2, "z", "y", checkpoint_epochs(epochs))
-    states = [F.struct(F.lit(e).alias("epoch"), L.LinearModel(w, b, "l2").margin(F.col("z")).alias("score"), F.lit(b).alias("bias"),
-                       F.lit(list(w)).alias("weights")) for e, w, b in fit.history]
-    scored = scaled.filter(F.col("split") == "holdout").select("y", F.inline(F.array(*states)))
-    return M.l2_loss(scored, ["epoch", "bias", "weights"], label="y").select("epoch", F.col("l2_loss").alias("holdout_loss"), "bias", "weights")
-
-
-def loan_default_model(spark: SparkSession, data_dir: str, seed: int = 5, holdout: float = 0.2, epochs: int = 50, rate: float = 1.0) -> DataFrame:
-    """Scaled logistic model of loan default; per split n, log loss and AUC."""
-    rows = loan_training_rows(spark, data_dir, "defaulted", holdout, seed, require_binary=True)
-    model, scaled = fit_scaled_logistic(rows, len(LOAN_FEATURES), epochs, rate)
-    bare = L.LinearModel(model.weights, model.bias, "logloss")
-    scored = bare.transform(scaled, "z").withColumnRenamed("y", "label")
-    return M.binary_report(scored, ["split"], prob="probability").select("split", "n", "log_loss", "roc_auc")
+    fit = fit_split(digit_training_rows(spark, data_dir, target, holdout, seed), WIDTH, "logloss", epochs, rate, l1, l2)
+    return fit.frame().withColumn("is_zero", F.col("weight") == 0.0)
 
 
 def ingest_loan_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -247,7 +247,9 @@ def daily_model_metrics(spark: SparkSession, data_dir: str, table_path: str | No
     """
     scored = _scored(spark, data_dir)
     path = table_path or new_work_dir(spark, "daily_model_metrics")
-    refresh_daily_metrics(spark, scored, scored, path, time.strftime("%Y%m%dT%H%M%S", time.gmtime()))
+    now = time.time_ns()
+    version = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now // 10**9)) + f"{now % 10**9:09d}"
+    refresh_daily_metrics(spark, scored, scored, path, version)
     return read_daily_metrics(spark, path)
 
 

@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sylva.functions.numeric import binary_entropy
+from sylva.functions.numeric import binary_entropy, is_finite
 from sylva.operators import metrics as M
 from sylva.operators import prepare as P
 from sylva.operators import trees as TR
+from sylva.operators.descent import store_blocks
+from sylva.operators.forests import grow, grow_exact, tree_cuts
 from sylva.plans import sqltext as sql
 from sylva.session import cut_lineage, new_work_dir
 from sylva.sources import digits as D
@@ -193,6 +195,8 @@ def route_stored(rows: DataFrame, nodes: DataFrame, x: str = "pixels", keep=("sc
     n = nodes.count()
     if n == 0:
         raise ValueError("no stored trees")
+    if not nodes.groupBy("tree_id").agg(F.max(F.col("path") == "r").alias("root")).filter("not root").isEmpty():
+        raise ValueError("a stored tree has no root node")
     if n <= compile_limit:
         return TR.route_with_trees(rows, TR.compile_trees(load_tree_nodes(nodes, compile_limit)), x, keep), True
     tree_ids = [r[0] for r in nodes.select("tree_id").distinct().collect()]
@@ -318,10 +322,19 @@ SELECT forest_id, tree_id, path, CAST(f AS INTEGER) AS feature FROM (
 # ---------------------------------------------------------------- fits
 
 NODE_COLUMNS = ["path", "depth", "n", "mean", "loss", "feature", "threshold", "split_loss"]
+#: Deepest trees that are grown level by level throughout; what is deeper ends in tasks that hold whole nodes.
+LEVELS = 12
 
 
 def fit_single_tree(rows: DataFrame, params: TR.TreeParams, width: int) -> DataFrame:
     """Grow one tree on (id, x, y) rows with thresholds from all of them; the node table."""
+    if params.max_depth is not None and params.max_depth <= LEVELS:
+        rows = cut_lineage(rows.select("x", "y", F.array(F.lit(1).cast("tinyint")).alias("w")))
+        center = rows.agg(F.avg("y")).first()[0] or 0.0 if params.loss == "l2" else 0.0
+        blocks = store_blocks(rows, width, weights="w")
+        # under log loss the labels are classes: 1 or not
+        classes = None if params.loss == "l2" else [1.0]
+        return grow(blocks, width, tree_cuts(blocks, width, 1), params, classes, center).frame(rows.sparkSession).select(*NODE_COLUMNS)
     rows = cut_lineage(rows.withColumn("_t", F.lit(0)))
     thr = cut_lineage(TR.split_candidates(rows, ["_t"], "x"))
     return TR.grow_trees(rows, thr, params, width, "_t").select(*NODE_COLUMNS)
@@ -358,17 +371,70 @@ def train_digit_tree(spark: SparkSession, data_dir: str, target: int = 0, seed:
     return stored.select(*NODE_COLUMNS)
 
 
-def fit_forest(spark: SparkSession, data_dir: str, target: int = 0, n_trees: int = 50, max_depth: int | None = 4,
+def bootstrap_blocks(rows: DataFrame, width: int, n_trees: int, seed: int) -> DataFrame:
+    """Stored blocks of (id, x, y), each example once with its Poisson draws for every tree."""
+    return store_blocks(rows.withColumn("w", P.bootstrap_weight_array(n_trees, "id", seed)), width, weights="w")
+
+
+def fit_forest(spark: SparkSession, data_dir: str, target: int = 0, n_trees: int = 50, max_depth: int = 4,
                min_samples_split: int = 20, min_samples_leaf: int = 10, max_features: int | None = 12, seed: int = 5) -> DataFrame:
     """Independent log-loss trees on Poisson bootstrap weights, each with its own thresholds, grown together."""
-    # Only the scans are stored; the (tree, scan) weights are a hash of the key, recomputed where used,
-    # so the bootstrap never materializes a copy of every scan per tree.
-    scans = cut_lineage(_digit_rows(spark, data_dir, target))
-    rows = P.bootstrap_weights(scans, n_trees, "id", seed)
-    thr = cut_lineage(TR.split_candidates(rows, ["tree_id"], "x", weight="weight"))
+    blocks = bootstrap_blocks(_digit_rows(spark, data_dir, target), WIDTH, n_trees, seed)
     params = TR.TreeParams("logloss", max_depth, min_samples_split, min_samples_leaf, max_features, seed)
-    nodes = TR.grow_trees(rows, thr, params, WIDTH, "tree_id", weight="weight")
-    return nodes.select(F.col("tree_id").cast("int"), *NODE_COLUMNS)
+    return grow(blocks, WIDTH, tree_cuts(blocks, WIDTH, n_trees), params, [1.0]).frame(spark).select("tree_id", *NODE_COLUMNS)
+
+
+def _class_report(scored: DataFrame, keys: list[str]) -> DataFrame:
+    """The binary report per class of (digit, scores), where ``scores`` has an entry for each class."""
+    each = scored.select(*[k for k in keys if k != "target"], "digit", F.posexplode("scores").alias("target", "score"))
+    return M.binary_report(each.withColumn("label", (F.col("digit") == F.col("target")).cast("double")), keys)
+
+
+def _digits_by_split(spark: SparkSession, data_dir: str, seed: int, holdout: float) -> DataFrame:
+    """Stored (id, x, digit, split) of the valid scans."""
+    scans = _valid(spark, data_dir).select(F.col("scan_id").alias("id"), F.col("pixels").alias("x"), F.col("digit").cast("double").alias("digit"))
+    return cut_lineage(P.holdout_split(scans, "id", holdout, seed).drop("u"))
+
+
+def forest_holdout_report(spark: SparkSession, data_dir: str, n_trees: int = 50, max_depth: int = 4, max_features: int | None = 12, seed: int = 5,
+                          holdout: float = 0.25) -> DataFrame:
+    """Per digit: how a forest that tells it from the others does on withheld scans.
+
+    The forests of all digits grow together and share the draws and thresholds of equally numbered trees.
+    """
+    scans = _digits_by_split(spark, data_dir, seed, holdout)
+    blocks = bootstrap_blocks(scans.filter("split = 'train'").withColumnRenamed("digit", "y"), WIDTH, n_trees, seed)
+    params = TR.TreeParams("logloss", max_depth, 20, 10, max_features, seed)
+    forest = grow(blocks, WIDTH, tree_cuts(blocks, WIDTH, n_trees), params, range(D.N_CLASSES))
+    scored = cut_lineage(scans.filter("split = 'holdout'").select("digit", forest.prediction("x").alias("scores")))
+    return _class_report(scored, ["target"]).select("target", "n", "base_rate", "log_loss", "norm_ll", "roc_auc")
+
+
+def compare_tree_sources(spark: SparkSession, data_dir: str, max_depth: int = 6, seed: int = 5, holdout: float = 0.25) -> DataFrame:
+    """Per digit: this library's tree ('own') and a conventional entropy tree ('library') on the same withheld scans.
+
+    The first splits at percentiles of all training scans, the second midway between neighbouring values of the node.
+    """
+    scans = _digits_by_split(spark, data_dir, seed, holdout)
+    train = scans.filter("split = 'train'").withColumn("w", F.array(F.lit(1).cast("tinyint")))
+    blocks, params = store_blocks(train, WIDTH, "x", "digit", weights="w"), TR.TreeParams("logloss", max_depth)
+    trees = {"own": grow(blocks, WIDTH, tree_cuts(blocks, WIDTH, 1), params, range(D.N_CLASSES)),
+             "library": grow_exact(blocks, WIDTH, params, range(D.N_CLASSES))}
+    told = F.array(*[F.struct(F.lit(name).alias("source"), tree.prediction("x").alias("scores")) for name, tree in trees.items()])
+    scored = cut_lineage(scans.filter("split = 'holdout'").select("digit", F.inline(told)))
+    return _class_report(scored, ["target", "source"]).select("target", "source", "n", "log_loss", "norm_ll", "roc_auc")
+
+
+def fit_regression_forest(spark: SparkSession, data_dir: str, n_trees: int = 50, max_depth: int = 4, seed: int = 5, out_dir: str | None = None) -> DataFrame:
+    """The recovered amount of every valid loan, as the mean of bagged squared-loss trees; the node table is written."""
+    loans = finite_feature_loans(read_table(spark, data_dir, "loan_records")).filter(is_finite(F.col("recovered")))
+    rows = cut_lineage(loans.select(F.col("record_id").alias("id"), F.col("features").alias("x"), F.col("recovered").alias("y")))
+    width, center = len(LOAN_FEATURES), rows.agg(F.avg("y")).first()[0] or 0.0
+    blocks = bootstrap_blocks(rows, width, n_trees, seed)
+    forest = grow(blocks, width, tree_cuts(blocks, width, n_trees), TR.TreeParams("l2", max_depth, seed=seed), center=center)
+    nodes = forest.frame(spark).select("tree_id", *NODE_COLUMNS)
+    nodes.write.parquet(os.path.join(out_dir or new_work_dir(spark, "fit_regression_forest"), "nodes"))
+    return rows.select(F.col("id").alias("record_id"), forest.prediction("x")[0].alias("prediction"))
 
 
 def train_digit_forest(spark: SparkSession, data_dir: str, target: int = 0, out_dir: str | None = None, **kw) -> DataFrame:

@@ -1,43 +1,205 @@
-"""Fitting jobs on the small tables, each against the same descent in NumPy."""
+"""Fitting jobs on the small tables with their default parameters, each against the same descent in NumPy."""
+
+import datetime
+import hashlib
 
 import numpy as np
+import pytest
 
-from sylva.plans import fits
+from sylva.operators import linear as L
+from sylva.operators.descent import descend, part_scaling, store_blocks
+from sylva.plans import fits, loans
+from sylva.sources.loans import LOAN_FEATURES
 from tests.test_linear import numpy_descent
 
 
-def scaled_arrays(rows):
+def draw(*key):
+    return int(hashlib.md5(":".join(map(str, key)).encode()).hexdigest()[:8], 16) / 2**32
+
+
+def scaled(x, by):
+    mean, sd = by.mean(axis=0), by.std(axis=0)
+    return np.where(sd > 0, (x - mean) / np.where(sd > 0, sd, 1), 0)
+
+
+def split_arrays(rows):
     """Training and holdout arrays, scaled by the training rows."""
     pdf = rows.select("x", "y", "split").toPandas()
     x, y, train = np.stack(pdf.x), pdf.y.to_numpy(), (pdf.split == "train").to_numpy()
-    mean, sd = x[train].mean(axis=0), x[train].std(axis=0)
-    z = np.where(sd > 0, (x - mean) / np.where(sd > 0, sd, 1), 0)
+    z = scaled(x, x[train])
     return z[train], y[train], z[~train], y[~train]
 
 
+def log_loss(y, z, w, b):
+    p = np.clip(1 / (1 + np.exp(-(z @ w + b))), 1e-9, 1 - 1e-9)
+    return -np.mean(y * np.log(p) + (1 - y) * np.log(1 - p))
+
+
+def auc(y, score):
+    pos, neg = score[y == 1], score[y == 0]
+    return np.mean((pos[:, None] > neg) + 0.5 * (pos[:, None] == neg)) if len(pos) and len(neg) else None
+
+
+def loan_table(spark, folder, label):
+    """Record ids, features, labels and months of the distinct complete loans."""
+    pdf = spark.read.parquet(f"{folder}/loan_records.parquet").toPandas().drop_duplicates("record_id")
+    columns = pdf[[*LOAN_FEATURES, label]].astype(float)
+    pdf = pdf[np.isfinite(columns).all(axis=1)]
+    if label == "defaulted":
+        pdf = pdf[pdf.defaulted.isin([0, 1])]
+    return pdf.record_id.to_numpy(), pdf[LOAN_FEATURES].to_numpy(float), pdf[label].to_numpy(float), pdf.recorded_at.dt.to_period("M")
+
+
 def test_elastic_logistic_matches_numpy_and_has_zeros(spark, small_dir):
-    x, y, _, _ = scaled_arrays(fits.digit_training_rows(spark, small_dir))
+    x, y, _, _ = split_arrays(fits.digit_training_rows(spark, small_dir))
     w, b = numpy_descent(x, y, "logloss", 1.0, 4, l1=0.01, l2=0.001)
     found = {r.feature: r for r in fits.fit_elastic_logistic(spark, small_dir, epochs=4, l1=0.01, l2=0.001).collect()}
     assert np.allclose([found[j].weight for j in range(64)], w, atol=1e-9) and np.isclose(found[-1].weight, b)
     assert {j for j in range(64) if found[j].is_zero} == set(np.flatnonzero(w == 0))
 
 
-def test_recovery_history_matches_numpy(spark, small_dir):
-    x, y, hx, hy = scaled_arrays(fits.loan_training_rows(spark, small_dir, "recovered"))
-    history = fits.recovery_history(spark, small_dir, epochs=6, l2=0.001).orderBy("epoch").collect()
-    assert [r.epoch for r in history] == [0, 1, 2, 4, 5]
+def test_scaled_fit_history_and_report_agree(spark, small_dir):
+    """The stored model, its history and the one-row report describe the same fit."""
+    x, y, hx, hy = split_arrays(fits.digit_training_rows(spark, small_dir))
+    history = fits.training_history(spark, small_dir).orderBy("epoch").collect()
+    assert [r.epoch for r in history] == [0, 1, 2, 4, 8, 9]
     for r in history:
-        w, b = numpy_descent(x, y, "l2", 0.2, r.epoch + 1, l2=0.001)
-        assert np.allclose(r.weights, w) and np.isclose(r.bias, b)
-        assert np.isclose(r.holdout_loss, np.sqrt(0.5 * np.mean((hx @ w + b - hy) ** 2)))
+        w, b = numpy_descent(x, y, "logloss", 1.0, r.epoch + 1)
+        assert np.isclose(r.bias, b) and np.isclose(r.holdout_loss, log_loss(hy, hx, w, b))
+        rate = hy.mean()
+        assert np.isclose(r.normalized_loss, 1 + r.holdout_loss / (rate * np.log(rate) + (1 - rate) * np.log(1 - rate)))
+    model = {r.feature: r.weight for r in fits.fit_standardized(spark, small_dir).collect()}
+    assert np.allclose([model[j] for j in range(64)], w) and np.isclose(model[-1], b)
+    report = fits.evaluate_model(spark, small_dir, holdout=0.2).first()
+    assert np.isclose(report.log_loss, log_loss(hy, hx, w, b)) and np.isclose(report.roc_auc, auc(hy, hx @ w + b))
+    assert np.isclose(report.train_log_loss, log_loss(y, x, w, b)) and np.isclose(report.train_roc_auc, auc(y, x @ w + b))
 
 
-def test_scaled_fit_history_and_report_agree(spark, small_dir):
-    """The stored model, its history and the one-row report describe the same fit."""
-    history = fits.training_history(spark, small_dir, epochs=3).orderBy("epoch").collect()
-    model = {r.feature: r.weight for r in fits.fit_standardized(spark, small_dir, epochs=3).collect()}
-    report = fits.evaluate_model(spark, small_dir, holdout=0.2, epochs=3).first()
-    assert [r.epoch for r in history] == [0, 1, 2]
-    assert np.isclose(history[-1].bias, model[-1]) and np.isclose(history[-1].holdout_loss, report.log_loss)
-    assert report.roc_auc > 0.9
+def test_digit_models(spark, small_dir):
+    """The written model of the end-to-end job, and one-vs-rest models that share their passes."""
+    x, y, _, _ = split_arrays(fits.digit_training_rows(spark, small_dir, fraction=0.25))
+    w, b = numpy_descent(x, y, "logloss", 1.0, 10)
+    model = {r.feature: r.weight for r in fits.train_digit_logistic(spark, small_dir).collect()}
+    assert np.allclose([model[j] for j in range(64)], w) and np.isclose(model[-1], b)
+    found = {(r.target, r.feature): r.weight for r in fits.fit_one_vs_rest(spark, small_dir).collect()}
+    assert len(found) == 650
+    for target in (0, 7):
+        pdf = fits.digit_training_rows(spark, small_dir, target).toPandas()
+        x = np.stack(pdf.x)
+        w, b = numpy_descent(scaled(x, x), pdf.y.to_numpy(), "logloss", 1.0, 10, l2=0.0001)
+        assert np.allclose([found[target, j] for j in range(64)], w) and np.isclose(found[target, -1], b)
+
+
+def test_small_batch_fits(spark, small_dir):
+    """One pass of single-row steps over the training scans in their shuffled order."""
+    pdf = fits.digit_training_rows(spark, small_dir).filter("split = 'train'").toPandas()
+    order = np.array(sorted(range(len(pdf)), key=lambda i: (draw(5, "shuffle", 0, pdf.id[i]), pdf.id[i])))
+    x, y = np.stack(pdf.x), pdf.y.to_numpy()
+    for job, l1, l2 in ((fits.fit_logistic, 0, 0), (fits.fit_ridge, 0, 0.0001), (fits.fit_lasso_elastic, 0.001, 0.0001)):
+        w, b = numpy_descent(x, y, "logloss", 0.02, 1, l1, l2, order, 1)
+        found = {r.feature: r.weight for r in job(spark, small_dir).collect()}
+        assert np.allclose([found[j] for j in range(64)], w) and np.isclose(found[-1], b)
+
+
+def test_least_squares_by_batches(spark, small_dir):
+    x, y, _, _ = split_arrays(fits.loan_training_rows(spark, small_dir, "recovered"))
+    w, b = numpy_descent(x, y, "l2", 0.1, 5)  # all training loans fit one batch
+    found = {r.feature: r for r in fits.fit_linear(spark, small_dir).collect()}
+    assert np.allclose([found[j].weight for j in range(5)], w) and np.isclose(found[-1].weight, b)
+    assert np.isclose(found[0].l2_loss, np.sqrt(0.5 * np.mean((x @ w + b - y) ** 2)))
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_recovery_models(spark, folder, request):
+    folder = request.getfixturevalue(folder)
+    ids, x, y, _ = loan_table(spark, folder, "recovered")
+    held = np.array([draw(5, "split", i) < 0.2 for i in ids])
+    z = scaled(x, x[~held])
+    history = loans.recovery_history(spark, folder).orderBy("epoch").collect()
+    assert [r.epoch for r in history] == [0, 1, 2, 4, 8, 16, 32, 49]
+    for r in history:
+        w, b = numpy_descent(z[~held], y[~held], "l2", 0.1, r.epoch + 1)
+        assert np.isclose(r.bias, b) and np.isclose(r.holdout_loss, np.sqrt(0.5 * np.mean((z[held] @ w + b - y[held]) ** 2)))
+    w, b = numpy_descent(z[~held], y[~held], "l2", 0.1, 50, 2, 0.0001)
+    model = {r.feature: r for r in loans.loan_recovery_model(spark, folder).collect()}
+    assert np.allclose([model[j].weight for j in range(5)], w) and np.isclose(model[-1].weight, b)
+    assert np.allclose([model[j].mean for j in range(5)], x[~held].mean(axis=0)) and model[-1].mean is None
+    assert np.isclose(model[0].holdout_loss, np.sqrt(0.5 * np.mean((z[held] @ w + b - y[held]) ** 2)))
+
+
+def test_default_model(spark, small_dir):
+    ids, x, y, _ = loan_table(spark, small_dir, "defaulted")
+    held = np.array([draw(5, "split", i) < 0.2 for i in ids])
+    z = scaled(x, x[~held])
+    w, b = numpy_descent(z[~held], y[~held], "logloss", 1.0, 50)
+    for r in loans.loan_default_model(spark, small_dir).collect():
+        of = held if r.split == "holdout" else ~held
+        assert r.n == of.sum() and np.isclose(r.log_loss, log_loss(y[of], z[of], w, b)) and np.isclose(r.roc_auc, auc(y[of], z[of] @ w + b))
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_penalties_by_cross_validation(spark, folder, request, scratch):
+    folder = request.getfixturevalue(folder)
+    ids, x, y, _ = loan_table(spark, folder, "defaulted")
+    fold = np.array([int(5 * draw(5, "fold", i)) for i in ids])
+    expected = {}
+    for l1 in (0, 0.001, 0.01):
+        for l2 in (0, 0.0001, 0.001):
+            each = []
+            for f in range(5):
+                out = fold == f
+                z = scaled(x, x[~out])
+                each.append(log_loss(y[out], z[out], *numpy_descent(z[~out], y[~out], "logloss", 1.0, 50, l1, l2)))
+            expected[l1, l2] = np.mean(each)
+    found = {(r.l1, r.l2): r for r in loans.tune_loan_penalties(spark, folder, out_dir=scratch).collect()}
+    assert found.keys() == expected.keys() and all(np.isclose(found[k].log_loss, expected[k]) for k in expected)
+    best = min(expected, key=lambda k: (expected[k], k))
+    assert [k for k in found if found[k].chosen] == [best]
+    w, b = numpy_descent(scaled(x, x), y, "logloss", 1.0, 50, *best)
+    model = {r.feature: r.weight for r in spark.read.parquet(f"{scratch}/model").collect()}
+    assert np.allclose([model[j] for j in range(5)], w) and np.isclose(model[-1], b)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_backtest(spark, folder, request):
+    folder = request.getfixturevalue(folder)
+    _, x, y, month = loan_table(spark, folder, "defaulted")
+    found = {r.month: r for r in loans.loan_default_backtest(spark, folder).collect()}
+    assert found.keys() == {m.to_timestamp().date() for m in sorted(set(month))[1:]}
+    for m in sorted(set(month))[1:]:
+        r, before, now = found[m.to_timestamp().date()], month < m, month == m
+        z = scaled(x, x[before])
+        w, b = numpy_descent(z[before], y[before], "logloss", 1.0, 50)
+        assert (r.n_train, r.n) == (before.sum(), now.sum()) and np.isclose(r.log_loss, log_loss(y[now], z[now], w, b))
+        assert r.roc_auc == auc(y[now], z[now] @ w + b) or np.isclose(r.roc_auc, auc(y[now], z[now] @ w + b))
+
+
+def test_no_loans_and_one_month(spark, scratch):
+    """An empty table, and loans of a single month, which no earlier loans can predict."""
+    schema = spark.createDataFrame([], "record_id long, branch string, income double, debt_ratio double, age int, term_months int, open_lines int, defaulted double, recovered double, recorded_at timestamp_ntz, comment string")
+    schema.write.parquet(f"{scratch}/none/loan_records.parquet")
+    one = [(i, "a", 1.0, 0.5, 30, 12, i, float(i % 2), 0.0, datetime.datetime(2025, 3, i + 1), None) for i in range(9)]
+    spark.createDataFrame(one, schema.schema).write.parquet(f"{scratch}/one/loan_records.parquet")
+    for folder in ("none", "one"):
+        assert loans.loan_default_backtest(spark, f"{scratch}/{folder}").collect() == []
+    found = loans.tune_loan_penalties(spark, f"{scratch}/none").collect()
+    assert len(found) == 9 and not any(r.chosen or r.log_loss for r in found)
+
+
+def test_parts_and_classes(spark):
+    """Models that learn from different parts, with penalties and classes of their own, equal single fits."""
+    rng = np.random.default_rng(6)
+    x, y, part = rng.normal(size=(300, 3)) * [1, 5, 0] + 2, rng.integers(0, 3, 300), rng.integers(0, 4, 300)
+    rows = spark.createDataFrame([(v.tolist(), float(a), int(p)) for v, a, p in zip(x, y, part)], "x array<double>, y double, part int").repartition(3)
+    uses = np.array([[1, 1, 0], [0, 1, 0], [1, 0, 0], [0, 1, 1]], float)
+    l1, l2, classes = [0, 0.01, 0], [0.001, 0, 0], [0, 1, 2]
+    models, _ = descend(store_blocks(rows, 3, part="part"), uses, part_scaling(rows, 3, uses, part="part"), "logloss", 0.5, 7, l1, l2, classes=classes)
+    for k in range(3):
+        of = uses[part, k] == 1
+        w, b = numpy_descent(scaled(x[of], x[of]), (y[of] == k).astype(float), "logloss", 0.5, 7, l1[k], l2[k])
+        assert np.allclose(models.weights[k], w) and np.isclose(models.bias[k], b)
+
+
+def test_full_batch_needs_rows(spark):
+    with pytest.raises(ValueError):
+        L.fit_full_batch(spark.createDataFrame([], "z array<double>, y double"), 2)

@@ -119,17 +119,6 @@ def test_squared_gradient_is_half_mse_gradient(spark):
     assert got[0] == pytest.approx(np.mean(r * x[:, 0])) and got[-1] == pytest.approx(np.mean(r))
 
 
-def test_grouped_fits_equal_single_fits(spark):
-    rng = np.random.default_rng(6)
-    x = rng.normal(size=(150, 2))
-    df = rows(spark, x, (x[:, 0] > 0).astype(float))
-    both = df.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("g"))
-    both = both.withColumn("y", F.when(F.col("g") == 1, 1.0 - F.col("y")).otherwise(F.col("y")))
-    fits = L.fit_full_batch_grouped(both, ["g"], 2, "logloss", 1.0, 5)
-    single = L.fit_full_batch(both.filter("g = 1"), 2, "logloss", 1.0, 5)
-    assert np.allclose(fits[(1,)].weights, single.weights, atol=1e-12)
-
-
 def test_lasso_gives_exact_zeros(spark):
     rng = np.random.default_rng(9)
     x = rng.normal(size=(100, 3))
@@ -146,25 +135,6 @@ def test_unknown_loss_and_l2_probability():
         L.LinearModel((1.0,), 0.0, "l2").probability(None)
 
 
-def test_grouped_minibatch_one_pass_equals_chunked_epochs(spark):
-    from sylva.operators.linear import fit_minibatch_grouped
-
-    rng = np.random.default_rng(21)
-    data = []
-    for g in range(3):
-        for i in range(40 + 7 * g):
-            x = rng.normal(size=3)
-            data.append((g, int(rng.integers(0, 10**12)), [float(v) for v in x], float(x[0] + 0.3 * x[1] > 0)))
-    df = spark.createDataFrame(data, "g int, id bigint, z array<double>, y double")
-    kw = dict(keys=["g"], width=3, loss="logloss", rate=0.3, batch_size=4, epochs=3, l1=0.001, l2=0.01)
-    one_pass = fit_minibatch_grouped(df, **kw)
-    chunked = fit_minibatch_grouped(df, chunk_rows=10, **kw)
-    assert one_pass.keys() == chunked.keys() == {(0,), (1,), (2,)}
-    for k in one_pass:
-        assert np.allclose(one_pass[k].weights, chunked[k].weights, rtol=0, atol=1e-12)
-        assert abs(one_pass[k].bias - chunked[k].bias) < 1e-12
-
-
 def test_averaged_shards_come_near_the_least_squares_weights(spark):
     """Groups of unequal size, and one with fewer rows than shards; one or several tasks a group."""
     rng = np.random.default_rng(30)

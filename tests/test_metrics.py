@@ -1,4 +1,4 @@
-"""Metric golden values (from the original library's unit tests and hand derivations) and invariants."""
+"""Metric golden values and invariants."""
 
 import math
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sylva.functions.numeric import logit, sigmoid
 from sylva.operators import metrics as M
+from sylva.plans import scores
 
 
 def frame(spark, labels, scores, extra=None):
@@ -48,13 +49,12 @@ def test_large_auc_against_pair_count(spark):
 
 
 def test_auc_invalid_groups(spark):
-    one_class = frame(spark, [0, 0, 0, 0], [0.1] * 4)
-    assert M.roc_auc(one_class, []).first()["roc_auc"] is None
+    positives = frame(spark, [1] * 7, [0.3, 0.3, 0.9, 0, 1, 0.5, 0.2])
+    assert M.roc_auc(positives, []).first()["roc_auc"] is None
     with pytest.raises(PySparkException):
-        M.roc_auc(one_class, [], strict=True).collect()
-    odd = frame(spark, [0, 1, 3, 1], [0.1] * 4)
-    chk = M.label_check(odd, []).first()
-    assert (chk["n_pos"], chk["n_neg"], chk["n_other"], chk["valid"]) == (2, 1, 1, False)
+        M.roc_auc(positives, [], strict=True).collect()
+    odd = frame(spark, [1, 0.5, 0, 1, -1, 1], [0.25, 0.5, 0.75, 0.1, 0.2, 0.9])
+    assert M.label_check(odd, []).first()[:] == (3, 1, 2, 0, False)
 
 
 def test_log_loss_golden(spark):
@@ -62,12 +62,11 @@ def test_log_loss_golden(spark):
     assert M.log_loss(df, []).first()["log_loss"] == pytest.approx(0.4675738, abs=1e-7)
 
 
-@pytest.mark.parametrize("eps", [1e-7, 1e-6])
-def test_clipping(spark, eps):
-    probs = [1 - eps, 0.9, 0.8, 0.7, 0.6, 0.5, 0.4, eps]
-    df = spark.createDataFrame([(float(i < 4), p) for i, p in enumerate(probs)], "label double, score double")
-    ref = spark.createDataFrame([(float(i < 4), p) for i, p in enumerate([1 - 1e-6] + probs[1:-1] + [1e-6])], "label double, score double")
-    assert M.log_loss(df, [], trim=1e-6).first()["log_loss"] == pytest.approx(M.log_loss(ref, [], trim=1e-6).first()["log_loss"], abs=1e-15)
+@pytest.mark.parametrize("score", [0.0, 1e-12, 3e-4, 0.25])
+def test_clipping(spark, score):
+    """A sure but wrong prediction costs no more than one at the trim."""
+    df = spark.createDataFrame([(1.0, score), (0.0, 1.0 - score)], "label double, score double")
+    assert M.log_loss(df, [], trim=1e-3).first()["log_loss"] == pytest.approx(-math.log(max(score, 1e-3)))
 
 
 def test_normalized_log_loss_golden(spark):
@@ -118,3 +117,14 @@ def test_results_ignore_partitioning(spark):
     a = M.roc_auc(df.repartition(1), []).first()["roc_auc"]
     b = M.roc_auc(df.repartition(7, "score"), [], ranges=7).first()["roc_auc"]
     assert a == pytest.approx(b, abs=1e-15)
+
+
+def test_report_over_few_ranges_of_a_group_with_one_class(spark):
+    df = spark.createDataFrame([("a", 1.0, 0.2), ("a", 1.0, 0.7), ("b", 0.0, 0.1), ("b", 1.0, 0.9)], "g string, label double, score double")
+    assert {r.g: r.roc_auc for r in M.binary_report(df, ["g"], ranges=2).collect()} == {"a": None, "b": 1.0}
+
+
+def test_a_day_computed_twice_is_replaced(spark, small_dir, scratch):
+    first = scores.daily_model_metrics(spark, small_dir, f"{scratch}/days").count()
+    again = scores.daily_model_metrics(spark, small_dir, f"{scratch}/days")
+    assert first == again.count() == again.select("day", "model").distinct().count()
