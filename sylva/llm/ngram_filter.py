@@ -3,8 +3,10 @@
 A count ``c`` is stored as its level, one plus the whole part of its base-2 logarithm: the filter holds
 the pairs (n-gram, 1) to (n-gram, level). To read a count, the pairs are probed in turn until one is
 missing, and the mean count of that level stands for it. The filter grows with the n-grams, at eight
-bits or more for a pair. It goes to every worker while it is small. A larger one stays in shards: the
-n-grams of the texts are sent to the shards that know them, and their levels come back.
+bits or more for a pair, so none is left out. It goes to every worker while
+it is small. A larger one stays in shards of a few megabytes: the n-grams of the texts are sent to the shards that
+know them, and only their levels come back. Of an n-gram's hash, the lowest bits name its shard and the
+upper 32 are its key there, so one n-gram in some thousands is taken for another one.
 
 A word's probability mixes its share of all tokens with its share of what followed the word before it.
 Words that the filter lacks share the weight of the words seen once (Good-Turing), as one unknown
@@ -14,7 +16,7 @@ every text. Null texts have the end token only.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -28,15 +30,17 @@ from sylva.llm.text import spaced_tokens_of
 from sylva.session import new_work_dir
 
 END = xxh64_intdigest(b"")
-#: The filter: least number of segments of ``1 << SEGMENT_BITS`` bits, and probes for each pair. 32 MB at least.
-SEGMENTS, SEGMENT_BITS, PROBES = 1 << 12, 16, 4
-#: Most segments that go to every worker, and most in a shard of a larger filter.
-SHARED, SHARD = 1 << 12, 1 << 6
-LEVELS = 40
+#: A shard takes at most ``1 << SHARD_TOKENS`` tokens of training, on average. Probes for each pair.
+SHARD_TOKENS, PROBES = 20, 4
+#: Most shards that go to every worker.
+SHARED = 1 << 5
+LEVELS = 64
 #: Words whose exact counts go to every worker.
 FREQUENT = 1 << 18
 #: Weight of the word before, and tokens handled at once.
 CONTEXT, TOKENS = 0.1, 1 << 20
+#: Level of a word that must be asked for.
+ASK = 255
 
 
 def hashed_tokens(text: str | None) -> np.ndarray:
@@ -57,41 +61,81 @@ def pair_keys(tokens: np.ndarray) -> np.ndarray:
     return mixed(before * np.uint64(3) + mixed(tokens))
 
 
-def _pair(keys: np.ndarray, level: int) -> np.ndarray:
-    return mixed(keys + np.uint64(level * 0x9E3779B97F4A7C15 % (1 << 64)))
+def level_of(n: np.ndarray) -> np.ndarray:
+    return np.frexp(n)[1]
 
 
-def _place(pairs: np.ndarray, probe: int) -> np.ndarray:
-    """The bit within its segment that a probe of each pair (key, level) reads."""
-    return pairs >> np.uint64(16 * probe) & np.uint64((1 << SEGMENT_BITS) - 1)
+def _shard(keys: np.ndarray, shards: int) -> np.ndarray:
+    return keys & np.uint64(shards - 1)
 
 
-def _segment(keys: np.ndarray, segments: int = SEGMENTS, shards: int = 1) -> np.ndarray:
-    """The segment of each key within its shard; the key's lowest bits name the shard."""
-    return keys // np.uint64(shards) & np.uint64(segments - 1)
+def _places(keys: np.ndarray, level: int, size: np.ndarray | np.uint64) -> Iterator[np.ndarray]:
+    """For each probe, the one of ``size`` bits that stands for each key (the upper half of a hash) at a level."""
+    value = mixed(keys + np.uint64(level * 0x9E3779B97F4A7C15 % (1 << 64)))
+    for probe in range(PROBES):
+        yield value + np.uint64(probe) * (value >> np.uint64(32) | np.uint64(1)) & size - np.uint64(1)
 
 
-def count_ngrams(texts: DataFrame, column: str) -> DataFrame:
-    """``size`` (1 or 2), ``ngram`` (hash) and ``n`` for all tokens and pairs of tokens, each once."""
+def packed(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The bytes of a shard that holds ``keys``."""
+    size = np.uint64(1 << max(64, 8 * int(levels.sum()) - 1).bit_length())
+    bits = np.zeros(size, bool)
+    for level in range(1, levels.max(initial=0) + 1):
+        for at in _places(keys[levels >= level], level, size):
+            bits[at] = True
+    return np.packbits(bits, bitorder="little")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
 
-        def settle() -> Iterator[pa.RecordBatch]:
-            for size, keys in ((1, held), (2, map(pair_keys, held))):
-                ngrams, n = np.unique(np.concatenate(list(keys)), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), size, np.int32)), pa.array(ngrams.view(np.int64)), pa.array(n)], ["size", "ngram", "n"])
-            held.clear()
+def stored_levels(keys: np.ndarray, bits: np.ndarray, start: np.ndarray | int = 0, size: np.ndarray | None = None) -> np.ndarray:
+    """The level of each key in ``bits``, 0 where it is missing; ``start`` and ``size`` tell the bits of its shard if there are several."""
+    level, left = np.zeros(len(keys), np.int64), np.arange(len(keys))
+    start, size = (np.broadcast_to(np.asarray(x, np.uint64), len(keys)) for x in (start, 8 * len(bits) if size is None else size))
+    for step in range(1, LEVELS):
+        there = np.ones(len(left), bool)
+        for at in _places(keys[left], step, size[left]):
+            at = at + start[left]
+            there &= bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1
+        left = left[there]
+        if not len(left):
+            break
+        level[left] = step
+    return level
+
+
+def _upper(keys: np.ndarray) -> np.ndarray:
+    return keys >> np.uint64(32)
+
 
+def _blobs(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of ``values``, cut before each of ``starts``."""
+    offsets = pa.py_buffer((np.append(starts, len(values)) * values.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _for_shards(size: int, keys: np.ndarray, n: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Counted n-grams as one row for each shard."""
+    shard = _shard(keys, shards).astype(np.int32)
+    order = np.argsort(shard, kind="stable")
+    found, starts = np.unique(shard[order], return_index=True)
+    columns = [pa.array(found), pa.array(np.full(len(found), size, np.int32)), _blobs(_upper(keys[order]).astype(np.uint32), starts), _blobs(n[order].astype(np.int64), starts)]
+    return pa.RecordBatch.from_arrays(columns, ["shard", "size", "keys", "n"])
+
+
+def _count(texts: DataFrame, column: str, keys: Callable[[np.ndarray], np.ndarray], tell: Callable[[np.ndarray, np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
+    """``tell(keys, counts)`` for some texts at a time."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
         for batch in batches:
             for text in batch.column(0):
-                held.append(hashed_tokens(text.as_py()))
+                held.append(keys(hashed_tokens(text.as_py())))
                 if len(held) % 256 == 0 and sum(map(len, held)) >= 4 * TOKENS:
-                    yield from settle()
+                    yield tell(*np.unique(np.concatenate(held), return_counts=True))
+                    held.clear()
         if held:
-            yield from settle()
+            yield tell(*np.unique(np.concatenate(held), return_counts=True))
 
-    return texts.select(column).mapInArrow(count, "size int, ngram long, n long").groupBy("size", "ngram").agg(F.sum("n").alias("n"))
+    return texts.select(column).mapInArrow(count, schema)
 
 
 @dataclass
@@ -99,8 +143,8 @@ class NgramModel:
     counts: DataFrame | None = field(repr=False)  #: exact counts of single tokens: ngram, n
     tokens: int
     types: int
-    filter: Broadcast | None = field(repr=False)  #: segments of bits, if they are few
-    shards: DataFrame | None = field(repr=False)  #: the filter's shards otherwise: shard, bits
+    filter: Broadcast | None = field(repr=False)  #: if the shards are few, their bytes, and the first bit and size of each
+    shards: DataFrame | None = field(repr=False)  #: shard, bits
     n_shards: int
     frequent: Broadcast = field(repr=False)  #: sorted hashes of the most frequent tokens, and their counts
     means: np.ndarray = field(repr=False)  #: size of n-gram x level -> mean count
@@ -111,162 +155,176 @@ class NgramModel:
 def train(texts: DataFrame, column: str) -> NgramModel:
     """Count the n-grams of all ``texts`` and pack them into a filter."""
     spark = texts.sparkSession
-    path = new_work_dir(spark, "ngrams")
-    level = F.floor(F.log2("n") + 1e-9).cast("int") + 1
-    count_ngrams(texts, column).withColumn("level", level).write.parquet(path)
-    ngrams = spark.read.parquet(path)
-
-    types, totals = np.zeros((3, LEVELS + 1)), np.zeros((3, LEVELS + 1))
-    for r in ngrams.groupBy("size", "level").agg(F.count("*").alias("types"), F.sum("n").alias("total")).collect():
-        types[r.size, r.level], totals[r.size, r.level] = r.types, r.total
-    entries = int((types * np.arange(LEVELS + 1)).sum())
-    segments = max(SEGMENTS, 1 << (8 * entries >> SEGMENT_BITS).bit_length())
-    n_shards = max(min(SEGMENTS, segments), segments // SHARD)
-    in_shard = segments // n_shards
+    as_rows = lambda keys, n: pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["ngram", "n"])
+    path = new_work_dir(spark, "words")
+    _count(texts, column, lambda tokens: tokens, as_rows, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n")).write.parquet(path)
+    counts = spark.read.schema("ngram long, n long").parquet(path)
+    size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("types"), F.count_if(F.col("n") == 1).alias("once")).first()
+    shards = 1 << (size.tokens >> SHARD_TOKENS).bit_length()
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                yield _for_shards(1, batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy(), shards)
 
     def pack(group: pa.Table) -> pa.Table:
-        bits = np.zeros(in_shard << SEGMENT_BITS, bool)
-        keys, levels = group.column("ngram").to_numpy().view(np.uint64), group.column("level").to_numpy()
-        for step in range(1, levels.max() + 1):
-            chosen = keys[levels >= step]
-            pairs, start = _pair(chosen, step), _segment(chosen, in_shard, n_shards) << np.uint64(SEGMENT_BITS)
-            for probe in range(PROBES):
-                bits[start + _place(pairs, probe)] = True
-        return pa.table({"shard": group.column("shard")[:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
-
-    keyed = ngrams.select("ngram", "level", F.pmod("ngram", F.lit(n_shards)).cast("int").alias("shard"))
-    shards, shared = keyed.groupBy("shard").applyInArrow(pack, "shard int, bits binary"), None
-    if segments <= SHARED:
-        packed = np.zeros((in_shard, n_shards, (1 << SEGMENT_BITS) // 8), np.uint8)
-        for r in shards.collect():
-            packed[:, r.shard] = np.frombuffer(r.bits, np.uint8).reshape(in_shard, -1)
-        shards, shared = None, spark.sparkContext.broadcast(packed.ravel())
-    else:
-        path = new_work_dir(spark, "filter")
-        shards.write.parquet(path)
-        shards = spark.read.parquet(path)
-
-    counts = ngrams.filter("size = 1").select("ngram", "n")
+        keys, levels, seen = [], [], np.zeros((2, 3, LEVELS), np.int64)
+        for size in (1, 2):
+            of = group.filter(pa.compute.equal(group.column("size"), size))
+            read = lambda name, kind: np.frombuffer(b"".join(of.column(name).to_pylist()), kind)
+            key, at = np.unique(read("keys", np.uint32), return_inverse=True)
+            n = np.bincount(at, read("n", np.int64), len(key))
+            keys.append(key.astype(np.uint64))
+            levels.append(level_of(n))
+            for k, weight in enumerate((None, n)):
+                seen[k, size] = np.bincount(levels[-1], weight, LEVELS)
+        bits = packed(np.concatenate(keys), np.concatenate(levels)).tobytes()
+        return pa.table({"shard": group.column("shard")[:1], "bits": pa.array([bits], pa.binary()), "seen": pa.array([seen.ravel().tolist()], pa.list_(pa.int64()))})
+
+    schema = "shard int, size int, keys binary, n binary"
+    pairs = _count(texts, column, pair_keys, lambda keys, n: _for_shards(2, keys, n, shards), schema)
+    parts = pairs.unionByName(counts.mapInArrow(words, schema))
+    path = new_work_dir(spark, "filter")
+    parts.groupBy("shard").applyInArrow(pack, "shard int, bits binary, seen array<long>").write.parquet(path)
+    stored = spark.read.schema("shard int, bits binary, seen array<long>").parquet(path)
+    seen = np.zeros(2 * 3 * LEVELS)
+    for r in stored.select(F.posexplode("seen").alias("at", "n")).groupBy("at").agg(F.sum("n").alias("n")).collect():
+        seen[r["at"]] = r["n"]
+    types, totals = seen.reshape(2, 3, LEVELS)
+
+    shared = None
+    if shards <= SHARED:
+        whole = [packed(np.empty(0, np.uint64), np.empty(0, np.int64))] * shards
+        for r in stored.select("shard", "bits").collect():
+            whole[r.shard] = np.frombuffer(r.bits, np.uint8)
+        sizes = np.array([8 * len(w) for w in whole], np.uint64)
+        shared, stored = spark.sparkContext.broadcast((np.concatenate(whole), np.cumsum(sizes) - sizes, sizes)), None
+
     top = counts.orderBy(F.desc("n"), "ngram").limit(FREQUENT).toArrow()
     hashes, n = top.column("ngram").to_numpy().view(np.uint64), top.column("n").to_numpy()
     order = np.argsort(hashes)
-    all_tokens, once = totals[1].sum(), types[1, 1]
-    whole = all_tokens + once + 1
+    whole_weight = size.tokens + size.once + 1
     # the filter errs upwards at times, also to a level that no n-gram of the size has
-    means = np.where(types > 0, totals / np.maximum(types, 1), 1.5 * 2.0 ** np.arange(-1, LEVELS))
+    means = np.where(types > 0, totals / np.maximum(types, 1), 1.5 * 2.0 ** np.arange(-1, LEVELS - 1))
     means[:, 0] = 0
-    return NgramModel(
-        counts, int(all_tokens), int(types[1].sum()),
-        shared, shards, n_shards, spark.sparkContext.broadcast((hashes[order], n[order])),
-        means, float(whole), float((once + 1) / whole),
-    )
+    frequent = spark.sparkContext.broadcast((hashes[order], n[order]))
+    return NgramModel(counts, size.tokens, size.types, shared, stored, shards, frequent, means, float(whole_weight), float((size.once + 1) / whole_weight))
 
 
-def stored_levels(keys: np.ndarray, bits: np.ndarray, shards: int = 1) -> np.ndarray:
-    """The level that the filter, or one of its ``shards``, has for each key, 0 where it lacks the key."""
-    segments = len(bits) >> SEGMENT_BITS - 3
-    level, left = np.zeros(len(keys), np.int64), np.arange(len(keys))
-    for step in range(1, LEVELS + 1):
-        for probe in range(PROBES):
-            value = _pair(keys[left], step) if not probe else value[there]
-            at = (_segment(keys[left], segments, shards) << np.uint64(SEGMENT_BITS)) + _place(value, probe)
-            there = bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1
-            left = left[there]
-        if not len(left):
-            break
-        level[left] = step
-    return level
-
-
-def _log_chances(at: np.ndarray, level: np.ndarray, pair_level: np.ndarray, model: NgramModel) -> np.ndarray:
-    """Of each token, given its place among the distinct ones, their levels, and the level of each pair."""
-    single = np.where(level > 0, model.means[1][level] / model.total, model.unknown)[at]
-    before = np.roll(model.means[1][level][at], 1)  # every text ends with the token that precedes the next one's first
+def _log_chances(level: np.ndarray, pair_level: np.ndarray, model: NgramModel) -> np.ndarray:
+    """Of each token, given its level and that of its pair with the token before."""
+    mean = model.means[1][level]
+    single = np.where(level > 0, mean / model.total, model.unknown)
+    before = np.roll(mean, 1)  # every text ends with the token that precedes the next one's first
     together = np.minimum(model.means[2][pair_level] / np.maximum(before, 1), 1)
     return np.log10(np.where(before > 0, CONTEXT * together + (1 - CONTEXT) * single, single))
 
 
-def _judge(texts: list[str | None], model: NgramModel) -> dict[str, pa.Array]:
-    """The columns of one batch of :func:`score`, without exact counts of rarer words.
-
-    Without a filter at hand there is no score; the first row then has the batch's distinct ``words`` and their ``places``.
-    """
-    by_text = [hashed_tokens(x) for x in texts]
-    sizes = np.array([len(x) for x in by_text])
-    tokens, text = np.concatenate(by_text), np.repeat(np.arange(len(texts)), sizes)
-    distinct, at = np.unique(tokens, return_inverse=True)
-    frequent, counts = model.frequent.value
-    if model.filter:
-        bits = model.filter.value
-        chances = _log_chances(at, stored_levels(distinct, bits), stored_levels(pair_keys(tokens), bits), model)
-        filtered = {"score": pa.array(np.bincount(text, chances, len(texts))), "words": pa.nulls(len(texts), pa.binary()), "places": pa.nulls(len(texts), pa.binary())}
-    else:
-        rest = [None] * (len(texts) - 1)
-        filtered = {"score": pa.nulls(len(texts), pa.float64()), "words": pa.array([distinct.tobytes(), *rest], pa.binary()), "places": pa.array([at.astype(np.int32).tobytes(), *rest], pa.binary())}
-
-    place = np.minimum(np.searchsorted(frequent, distinct), max(0, len(frequent) - 1))
-    exact = np.where(frequent[place] == distinct, counts[place], 0)[at] if len(frequent) else np.zeros(len(at), np.int64)
-    rare, times = np.unique((text * len(distinct) + at)[exact == 0], return_counts=True)
-    ends = np.searchsorted(rare // len(distinct), np.arange(len(texts) + 1)).astype(np.int32)
-    return {
-        "n_tokens": pa.array(sizes),
-        "n_known": pa.array(np.bincount(text[exact > 0], minlength=len(texts))),
-        "base": pa.array(np.bincount(text, np.log10(exact + 1.0), len(texts))),
-        "rare": pa.ListArray.from_arrays(ends, distinct[rare % len(distinct)].view(np.int64)),
-        "times": pa.ListArray.from_arrays(ends, times.astype(np.int32)),
-        **filtered,
-    }
-
-
-def _by_shard(words: bytes, places: bytes, shards: int) -> tuple[np.ndarray, ...]:
-    """A batch's tokens and pairs, each once and in order of their shards, and where each one stands there."""
-    distinct, at = np.frombuffer(words, np.uint64), np.frombuffer(places, np.int32)
-    pairs, pair_at = np.unique(pair_keys(distinct[at]), return_inverse=True)
-    keys = np.concatenate([distinct, pairs])
-    shard = (keys & np.uint64(shards - 1)).astype(np.int32)
-    order = np.argsort(shard, kind="stable")
-    return keys[order], shard[order], order, at, pair_at
-
-
-def _scores_by_shards(judged: DataFrame, model: NgramModel) -> DataFrame:
+@dataclass
+class _Batch:
+    """The tokens of some texts."""
+
+    texts: list[str | None]
+    model: NgramModel = field(repr=False)
+
+    def __post_init__(self):
+        by_text = [hashed_tokens(x) for x in self.texts]
+        self.sizes = np.array([len(x) for x in by_text])
+        self.tokens = np.concatenate(by_text)
+        self.distinct, self.at = np.unique(self.tokens, return_inverse=True)
+        frequent, counts = self.model.frequent.value
+        place = np.minimum(np.searchsorted(frequent, self.distinct), max(0, len(frequent) - 1))
+        self.exact = np.where(frequent[place] == self.distinct, counts[place], 0) if len(frequent) else np.zeros(len(self.distinct), np.int64)
+
+    def counts(self) -> dict[str, pa.Array]:
+        """What :func:`score` needs for the base score; rarer words are left to a join."""
+        text, exact = np.repeat(np.arange(len(self.texts)), self.sizes), self.exact[self.at]
+        rare, times = np.unique((text * len(self.distinct) + self.at)[exact == 0], return_counts=True)
+        ends = np.searchsorted(rare // len(self.distinct), np.arange(len(self.texts) + 1)).astype(np.int32)
+        return {
+            "n_tokens": pa.array(self.sizes),
+            "n_known": pa.array(np.bincount(text[exact > 0], minlength=len(self.texts))),
+            "base": pa.array(np.bincount(text, np.log10(exact + 1.0), len(self.texts))),
+            "rare": pa.ListArray.from_arrays(ends, self.distinct[rare % len(self.distinct)].view(np.int64)),
+            "times": pa.ListArray.from_arrays(ends, times.astype(np.int32)),
+        }
+
+    def scores(self) -> np.ndarray:
+        """By the filter that every worker has."""
+        bits, starts, sizes = self.model.filter.value
+
+        def read(keys: np.ndarray) -> np.ndarray:
+            shard = _shard(keys, len(starts))
+            return stored_levels(_upper(keys), bits, starts[shard], sizes[shard])
+
+        level, asked = level_of(self.exact), self.exact == 0
+        level[asked] = read(self.distinct[asked])
+        return np.add.reduceat(_log_chances(level[self.at], read(pair_keys(self.tokens)), self.model), np.cumsum(self.sizes) - self.sizes)
+
+    def questions(self) -> tuple[np.ndarray, np.ndarray]:
+        """The level of each token, or ASK, and the keys to ask for: all pairs, then the words of unknown level."""
+        level = np.where(self.exact > 0, level_of(self.exact), ASK)[self.at].astype(np.uint8)
+        return level, np.concatenate([pair_keys(self.tokens), self.tokens[level == ASK]])
+
+
+def _portions(batches: Iterator[pa.RecordBatch], model: NgramModel) -> Iterator[tuple[pa.Array, _Batch]]:
+    """Rows and tokens of about ``TOKENS`` tokens at a time, the same ones whenever the table is read."""
+    for batch in batches:
+        start = chars = 0
+        values = batch.column(1).to_pylist()
+        for end, value in enumerate(values, 1):
+            chars += len(value or "")
+            if chars >= 5 * TOKENS or end == len(values):
+                yield batch.column(0)[start:end], _Batch(values[start:end], model)
+                start, chars = end, 0
+
+
+def _scores_by_shards(rows: DataFrame, model: NgramModel) -> DataFrame:
     """``n_scored`` (row number) and ``score`` by a filter that is too large for every worker.
 
-    Every batch asks each shard once for all n-grams that it has there, so a common one is asked for once a batch.
+    Some texts at a time, each shard is sent the keys of all that it is asked for, and answers with a level for each, in order.
+    What stays behind is a level and the number of a shard for each token, which tells the order of the answers.
     """
     n_shards, in_worker = model.n_shards, replace(model, counts=None, shards=None)
-    batches_of_text = judged.filter("words is not null").select(F.col("row.n").alias("batch"), "words", "places")
+    kind = np.min_scalar_type(n_shards - 1)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number, words, places in zip(*batch.columns):
-                keys, shard, *_ = _by_shard(words.as_py(), places.as_py(), n_shards)
-                found, start = np.unique(shard, return_index=True)
-                offsets = pa.py_buffer((np.append(start, len(keys)) * 8).astype(np.int32))
-                asked = pa.Array.from_buffers(pa.binary(), len(found), [None, offsets, pa.py_buffer(keys)])
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), number.as_py())), pa.array(found), asked], ["batch", "shard", "keys"])
+        for row, batch in _portions(batches, in_worker):
+            keys = batch.questions()[1]
+            shard = _shard(keys, n_shards).astype(kind)
+            order = np.argsort(shard, kind="stable")
+            found, starts = np.unique(shard[order], return_index=True)
+            number = np.full(len(found), row[0].as_py()["n"])
+            yield pa.RecordBatch.from_arrays([pa.array(number), pa.array(found.astype(np.int32)), _blobs(_upper(keys[order]).astype(np.uint32), starts)], ["batch", "shard", "keys"])
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, batch in _portions(batches, in_worker):
+            level, keys = batch.questions()
+            numbers = np.array([r["n"] for r in row.to_pylist()])
+            blobs = (numbers, batch.sizes, level, _shard(keys, n_shards).astype(kind))
+            yield pa.RecordBatch.from_arrays([pa.array(numbers[:1]), *[pa.array([b.tobytes()], pa.binary()) for b in blobs]], ["batch", "rows", "sizes", "levels", "order"])
 
     def answer(shard: pa.Table, asked: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(x.as_py(), np.uint64) for x in asked.column("keys")]
-        levels = np.zeros(sum(map(len, keys)), np.int8)
+        keys = [np.frombuffer(x.as_py(), np.uint32) for x in asked.column("keys")]
+        levels = np.zeros(sum(map(len, keys)), np.uint8)
         if len(shard) and keys:
-            levels = stored_levels(np.concatenate(keys), np.frombuffer(shard.column("bits")[0].as_py(), np.uint8), n_shards).astype(np.int8)
-        parts = np.split(levels, np.cumsum([len(x) for x in keys])[:-1]) if keys else []
-        return pa.table({"batch": asked.column("batch"), "shard": asked.column("shard"), "levels": pa.array([x.tobytes() for x in parts], pa.binary())})
-
-    def settle(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        words, places = texts.column("words")[0].as_py(), texts.column("places")[0].as_py()
-        _, _, order, at, pair_at = _by_shard(words, places, n_shards)
-        level = np.empty(len(order), np.int64)
-        level[order] = np.frombuffer(b"".join(answers.sort_by("shard").column("levels").to_pylist()), np.int8)
-        distinct = np.frombuffer(words, np.uint64)
-        chances = _log_chances(at, level[: len(distinct)], level[len(distinct) :][pair_at], in_worker)
-        ends = np.flatnonzero(distinct[at] == END)
-        score = np.add.reduceat(chances, np.append(0, ends[:-1] + 1))
-        return pa.table({"n_scored": texts.column("batch")[0].as_py() + np.arange(len(ends)), "score": score})
-
-    asked = batches_of_text.mapInArrow(ask, "batch long, shard int, keys binary")
-    answers = model.shards.groupBy("shard").cogroup(asked.groupBy("shard")).applyInArrow(answer, "batch long, shard int, levels binary")
-    return batches_of_text.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(settle, "n_scored long, score double")
+            levels = stored_levels(np.concatenate(keys).astype(np.uint64), np.frombuffer(shard.column("bits")[0].as_py(), np.uint8)).astype(np.uint8)
+        parts = _blobs(levels, np.cumsum([0, *map(len, keys)])[:-1]) if keys else pa.array([], pa.binary())
+        return pa.table({"batch": asked.column("batch"), "shard": asked.column("shard"), "levels": parts})
+
+    def settle(kept: pa.Table, answers: pa.Table) -> pa.Table:
+        numbers, sizes, level, shard = (np.frombuffer(kept.column(c)[0].as_py(), t) for c, t in (("rows", np.int64), ("sizes", np.int64), ("levels", np.uint8), ("order", kind)))
+        told = np.empty(len(shard), np.int64)
+        told[np.argsort(shard, kind="stable")] = np.frombuffer(b"".join(answers.sort_by("shard").column("levels").to_pylist()), np.uint8)
+        level = level.astype(np.int64)
+        level[level == ASK] = told[len(level) :]
+        chances = _log_chances(level, told[: len(level)], in_worker)
+        return pa.table({"n_scored": numbers, "score": np.add.reduceat(chances, np.cumsum(sizes) - sizes)})
+
+    asked = rows.mapInArrow(ask, "batch long, shard int, keys binary")
+    answers = model.shards.select("shard", "bits").groupBy("shard").cogroup(asked.groupBy("shard")).applyInArrow(answer, "batch long, shard int, levels binary")
+    kept = rows.mapInArrow(keep, "batch long, rows binary, sizes binary, levels binary, order binary")
+    return kept.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(settle, "n_scored long, score double")
 
 
 def score(texts: DataFrame, text_id: str, text: str, model: NgramModel) -> DataFrame:
@@ -274,30 +332,24 @@ def score(texts: DataFrame, text_id: str, text: str, model: NgramModel) -> DataF
 
     The scores are log10 probabilities: ``score`` by the filter, ``base_score`` by exact counts of single
     tokens with one added to each. Frequent tokens find their exact counts in the worker, others by a join.
+    ``texts`` is read more than once and must give its rows in the same order, as a stored table does.
     """
     spark, in_worker = texts.sparkSession, replace(model, counts=None, shards=None)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            start = chars = 0
-            values = batch.column(1).to_pylist()
-            for end, value in enumerate(values, 1):
-                chars += len(value or "")
-                if chars >= 5 * TOKENS or end == len(values):
-                    columns = {"row": batch.column(0)[start:end], **_judge(values[start:end], in_worker)}
-                    yield pa.RecordBatch.from_pydict(columns)
-                    start, chars = end, 0
+        for row, batch in _portions(batches, in_worker):
+            scores = pa.array(batch.scores()) if in_worker.filter else pa.nulls(len(row), pa.float64())
+            yield pa.RecordBatch.from_pydict({"row": row, **batch.counts(), "score": scores})
 
     path = new_work_dir(spark, "scores")
-    # the written table fixes the row numbers
     rows = texts.select(F.struct(F.monotonically_increasing_id().alias("n"), F.col(text_id).alias("id")).alias("row"), F.col(text).alias("text"))
     kind = rows.schema["row"].dataType.simpleString()
-    rows.select("row", "text").mapInArrow(judge, f"row {kind}, n_tokens long, n_known long, base double, rare array<long>, times array<int>, score double, words binary, places binary").write.parquet(path)
+    rows.mapInArrow(judge, f"row {kind}, n_tokens long, n_known long, base double, rare array<long>, times array<int>, score double").write.parquet(path)
     judged = spark.read.parquet(path)
     rare = judged.select(F.col("row.n").alias("n_row"), F.explode(F.arrays_zip("rare", "times")).alias("t")).select("n_row", F.col("t.rare").alias("ngram"), "t.times")
     exact = rare.join(model.counts, "ngram").groupBy("n_row").agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("logs"))
     known = F.col("n_known") + F.coalesce("more", F.lit(0))
     base = F.col("base") + F.coalesce("logs", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(model.tokens + model.types + 1))
     if model.shards:
-        judged = judged.drop("score", "words", "places").join(_scores_by_shards(judged, model), F.col("row.n") == F.col("n_scored"))
+        judged = judged.drop("score").join(_scores_by_shards(rows, model), F.col("row.n") == F.col("n_scored"))
     return judged.join(exact, F.col("row.n") == F.col("n_row"), "left").select(F.col("row.id").alias(text_id), "n_tokens", known.alias("n_known"), base.alias("base_score"), "score")

@@ -1,6 +1,7 @@
 """Base scores against exact counts, and the filter's scores on held-out texts."""
 
 import math
+import tempfile
 import zlib
 from collections import Counter
 
@@ -34,14 +35,14 @@ def test_base_scores_and_counts(spark, monkeypatch, frequent):
 
 
 def test_filter_returns_levels():
-    keys = ngram_filter.mixed(np.arange(1, 20_001, dtype=np.uint64))
-    levels = np.arange(20_000) % 9
-    bits = np.zeros((ngram_filter.SEGMENTS, 1 << ngram_filter.SEGMENT_BITS), bool)
-    for step in range(1, 9):
-        chosen = keys[levels >= step]
-        for probe in range(ngram_filter.PROBES):
-            bits[ngram_filter._segment(chosen), ngram_filter._place(ngram_filter._pair(chosen, step), probe)] = True
-    assert (ngram_filter.stored_levels(keys, np.packbits(bits, bitorder="little")) == levels).mean() > 0.999
+    keys = ngram_filter.mixed(np.arange(1, 100_001, dtype=np.uint64)) >> np.uint64(32)
+    levels = np.arange(len(keys)) % 9
+    bits = ngram_filter.packed(keys, levels)
+    assert (ngram_filter.stored_levels(keys, bits) == levels).mean() > 0.98
+    empty = ngram_filter.packed(keys[:0], levels[:0])
+    for start, size, expected in ((0, 8 * len(empty), 0 * levels), (8 * len(empty), 8 * len(bits), levels)):
+        assert (ngram_filter.stored_levels(keys, np.concatenate([empty, bits]), start, size) == expected).mean() > 0.98
+    assert list(ngram_filter.level_of(np.array([0, 1, 2, 3, 4, 1 << 40]))) == [0, 1, 2, 2, 3, 41]
 
 
 def test_held_out_documents_are_likelier_than_by_single_words(spark, data_dir_of):
@@ -58,24 +59,28 @@ def test_no_texts(spark):
     assert (some.n_tokens, some.n_known, some.base_score) == (3, 0, 0)
 
 
-@pytest.mark.parametrize("shared", [1 << 12, 0])
-def test_filter_grows_with_the_ngrams(spark, monkeypatch, shared):
-    """A filter that starts small knows the same n-grams as one with room for all, at every worker or in shards."""
+@pytest.mark.parametrize("frequent", [1 << 18, 3])
+def test_scores_do_not_depend_on_the_size_of_the_filter(spark, monkeypatch, frequent):
+    """Filters of one and of many shards, at every worker or asked shard by shard, know the same n-grams."""
     texts = [" ".join(f"w{i * 100 + k}" for k in range(100)) for i in range(200)]
-    table = spark.createDataFrame([*enumerate(texts * 2), (400, None), (401, "new words")], "id long, text string").repartition(3)
+    table = spark.createDataFrame([*enumerate(texts * 2), (400, None), (401, "new words"), (402, "w1 w2 " * 3000)], "id long, text string").repartition(3)
+    table.write.parquet(path := tempfile.mkdtemp(prefix="ngrams-") + "/texts")
+    table = spark.read.parquet(path)
     training = table.filter("id < 400")
+    monkeypatch.setattr(ngram_filter, "FREQUENT", frequent)
 
     def scores():
         rows = ngram_filter.score(table, "id", "text", ngram_filter.train(training, "text")).collect()
         return [r.score for r in sorted(rows, key=lambda r: r.id)]
 
     expected = scores()
-    monkeypatch.setattr(ngram_filter, "SHARED", shared)
-    if not shared:
-        np.testing.assert_allclose(scores(), expected)
-    monkeypatch.setattr(ngram_filter, "SEGMENTS", 2)
-    monkeypatch.setattr(ngram_filter, "SHARD", 4)
-    np.testing.assert_allclose(scores()[:400], expected[:400], rtol=0.02)
+    monkeypatch.setattr(ngram_filter, "SHARED", 0)
+    np.testing.assert_allclose(scores(), expected)
+    monkeypatch.setattr(ngram_filter, "SHARD_TOKENS", 9)
+    in_shards = scores()
+    np.testing.assert_allclose(in_shards[:400], expected[:400], rtol=0.03)
+    monkeypatch.setattr(ngram_filter, "SHARED", 1 << 12)
+    np.testing.assert_allclose(scores(), in_shards)
 
 
 def test_pairs_seen_once_count(spark):
