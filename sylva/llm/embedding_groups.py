@@ -66,36 +66,48 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(flat), -1)
 
 
-def _usable(vector: Column, dimensions: int) -> Column:
+def _folded(column: pa.Array, dimensions: int) -> np.ndarray:
+    """Vectors of any lengths brought to one: what lies beyond is added from the start on, which keeps near vectors near."""
+    sizes = np.diff(column.offsets.to_numpy())
+    if (sizes == dimensions).all():
+        return _matrix(column)
+    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    folded = np.zeros((len(sizes), dimensions))
+    np.add.at(folded, (np.repeat(np.arange(len(sizes)), sizes), place % dimensions), column.flatten().to_numpy(zero_copy_only=False))
+    folded[~folded.any(axis=1), 0] = 1.0
+    return folded
+
+
+def _usable(vector: Column) -> Column:
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
-    return (F.size(vector) == dimensions) & F.forall(vector, finite) & F.exists(vector, lambda x: x != 0)
+    return F.forall(vector, finite) & F.exists(vector, lambda x: x != 0)
 
 
 def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding", label: str = "label", cosine: float = 0.98) -> DataFrame:
     """Per vector ``n_links`` (others of its label at ``cosine`` or more) and ``component_id``.
 
     The component is the smallest id reachable over links. Rows without a label link with nothing, nor do
-    vectors that are null, zero, of another length than most, or hold a null, NaN or infinity. Ids are
+    vectors that are null, zero, or hold a null, NaN or infinity; others only link with those of their length. Ids are
     whole numbers, each used once. Links are searched with a recall near one, and none is false.
     """
     rows = vectors.select(F.col(vec_id).cast("long").alias("id"), F.col(label).alias("label"), F.col(embedding).alias("v"))
     common = rows.filter(F.size("v") > 0).groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
     if common is None:
         return rows.select(F.col("id").alias(vec_id), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    usable = F.coalesce(F.col("label").isNotNull() & _usable(F.col("v"), common.n), F.lit(False))
+    usable = F.coalesce(F.col("label").isNotNull() & _usable(F.col("v")), F.lit(False))
     same = F.when(usable, F.struct(F.xxhash64("label", "v"), F.xxhash64(F.lit(1), "label", "v"))).cast("struct<a:long,b:long>")
     marks = rows.select("id", same.alias("same"))
 
-    distinct = rows.filter(usable).withColumn("same", same).groupBy("same").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("v").alias("v"))
+    distinct = rows.filter(usable).withColumn("same", same).groupBy("same").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first(F.struct("label", F.size("v").alias("size"))).alias("label"), F.first("v").alias("v"))
     distinct = cut_lineage(distinct)
     total = distinct.count()
     chosen = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < min(1.0, SAMPLE / max(1, total)) * (1 << 30)
-    sample = _matrix(distinct.filter(chosen).select("v").toArrow().column(0)) if total else np.empty((0, common.n))
+    sample = _folded(distinct.filter(chosen).select("v").toArrow().column(0).combine_chunks(), common.n) if total else np.empty((0, common.n))
     quantiser = learn(unit(sample) if len(sample) > 1 else np.vstack([np.eye(common.n), -np.eye(common.n)]))
 
     @F.arrow_udf("array<int>")
     def keys(batch: pa.Array) -> pa.Array:
-        return pa.array(list(quantiser.keys(unit(_matrix(batch))).astype(np.int32)), pa.list_(pa.int32()))
+        return pa.array(list(quantiser.keys(unit(_folded(batch, common.n))).astype(np.int32)), pa.list_(pa.int32()))
 
     coded = cut_lineage(distinct.select("id", "copies", "label", "v", keys("v").alias("keys")))
     entries = coded.select("id", "label", F.posexplode("keys").alias("t", "key"))

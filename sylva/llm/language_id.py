@@ -25,6 +25,10 @@ UNDETERMINED = "und"
 SAMPLE = 600
 #: Bits of a feature slot, words per training piece, and the longest chain; longer texts are several chains.
 SLOT_BITS, PIECE, CHAIN = 16, 20, 256
+#: Most pieces of a text that a model is fitted on, and letters in a word; longer runs, as in scripts without spaces, are several words.
+PIECES, LETTERS = 3, 40
+#: Numbers held at once while fitting.
+HELD = 1 << 24
 LEXICON = 500
 CACHE = 1 << 18
 #: Words handled at once.
@@ -33,8 +37,10 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 
 def words_of(text: str | None) -> list[str]:
-    """Lower-cased runs of letters."""
+    """Lower-cased runs of letters, long ones in parts."""
     words = _WORD.findall(text.lower()) if text else []
+    if any(len(w) > LETTERS for w in words):
+        words = [w[i : i + LETTERS] for w in words for i in range(0, len(w), LETTERS)]
     return words if any(c.isalpha() for w in words for c in w) else []
 
 
@@ -43,7 +49,7 @@ class LanguageModel:
     languages: list[str]
     emission: np.ndarray = field(repr=False)  #: feature slot x language
     transition: np.ndarray = field(repr=False)  #: from x to, as log weights
-    lexicon: dict[str, int] = field(repr=False)  #: frequent word -> bits of the languages that have it
+    lexicon: dict[str, list[int]] = field(repr=False)  #: frequent word -> numbers of the languages that have it
 
     def features(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All feature slots of ``words`` and, for each, the place of its word.
@@ -51,7 +57,7 @@ class LanguageModel:
         N-grams of one to four letters run over the word with a mark at both ends, so those that hold
         a mark are its affixes.
         """
-        marked = [f"^{w[:40]}$" for w in words]
+        marked = [f"^{w}$" for w in words]
         letters = np.frombuffer("".join(marked).encode("utf-32-le"), np.uint32)
         of = np.repeat(np.arange(len(words)), np.fromiter(map(len, marked), np.int64, len(words)))
         owners, slots, value = [], [], np.zeros(len(letters), np.uint32)
@@ -60,10 +66,9 @@ class LanguageModel:
             inside = of[n - 1 :] == of[: len(of) - n + 1]
             owners.append(of[: len(inside)][inside])
             slots.append(((value ^ value >> np.uint32(15)) * np.uint32(2654435761) >> np.uint32(32 - SLOT_BITS))[inside])
-        listed = np.fromiter((self.lexicon.get(w, 0) for w in words), np.int64, len(words))
-        for k in range(len(self.languages)):
-            owners.append(has := np.flatnonzero(listed >> k & 1))
-            slots.append(np.full(len(has), (1 << SLOT_BITS) + k))
+        listed = np.array([(i, k) for i, w in enumerate(words) for k in self.lexicon.get(w, ())], np.int64).reshape(-1, 2)
+        owners.append(listed[:, 0])
+        slots.append((1 << SLOT_BITS) + listed[:, 1])
         return np.concatenate(owners), np.concatenate(slots).astype(np.int64)
 
 
@@ -91,25 +96,31 @@ def _marginals(scores: np.ndarray, transition: np.ndarray, lengths: np.ndarray)
     return forward, backward
 
 
-def fit(texts: list[str | None], languages: list[str], steps: int = 60, decay: float = 1e-5) -> LanguageModel:
-    """Fit on a sample of texts with their languages, held in memory. Texts without letters are skipped."""
+def fit(texts: list[str | None], languages: list[str], steps: int = 60, decay: float = 1e-5, pieces_of_each: int = PIECES) -> LanguageModel:
+    """Fit on a sample of texts with their languages, held in memory: on at most ``pieces_of_each`` pieces of each text.
+
+    Shorter texts are repeated to the length of a piece. Texts without letters are skipped.
+    """
     rng = np.random.default_rng(7)
     known = sorted(set(languages))
     pieces, truth, counts = [], [], [Counter() for _ in known]
     for text, language in zip(texts, languages):
         words, k = words_of(text), known.index(language)
+        if not words:
+            continue
         counts[k].update(words)
         starts = range(0, max(1, len(words) - PIECE + 1), PIECE)
-        for start in rng.permutation(len(starts))[:3]:
-            if len(piece := words[starts[start] : starts[start] + PIECE]) == PIECE:
-                pieces.append(piece)
-                truth.append(k)
-    lexicon: Counter[str] = Counter()
+        for start in rng.permutation(len(starts))[:pieces_of_each]:
+            piece = words[starts[start] : starts[start] + PIECE]
+            pieces.append((piece * PIECE)[:PIECE])
+            truth.append(k)
+    lexicon: dict[str, list[int]] = {}
     for k, count in enumerate(counts):
-        lexicon.update({w: 1 << k for w, _ in count.most_common(LEXICON)})
+        for word, _ in count.most_common(LEXICON):
+            lexicon.setdefault(word, []).append(k)
     size = len(known)
     slots = (1 << SLOT_BITS) + size
-    model = LanguageModel(known, np.zeros((slots, size)), np.zeros((size, size)), dict(lexicon))
+    model = LanguageModel(known, np.zeros((slots, size)), np.zeros((size, size)), lexicon)
     if not pieces:
         return model
 
@@ -120,24 +131,26 @@ def fit(texts: list[str | None], languages: list[str], steps: int = 60, decay: f
     vocabulary = {w: i for i, w in enumerate({w for c in chains for w in c})}
     owner, slot = model.features(list(vocabulary))
     word = np.array([[vocabulary[w] for w in c] for c in chains]).T
-    lengths = np.full(len(chains), 2 * PIECE)
-    right = np.eye(size)[label]
+    portions = np.array_split(np.arange(len(chains)), -(-word.size * size * size // HELD))
     theta = [model.emission, model.transition]
     moments = [[np.zeros_like(x), np.zeros_like(x)] for x in theta]
     for step in range(1, steps + 1):
         by_word = _by_word(theta[0], owner, slot, len(vocabulary))
-        scores = np.exp(by_word - by_word.max(axis=1, keepdims=True))[word]
-        jump = np.exp(theta[1])
-        forward, backward = _marginals(scores, jump, lengths)
-        chance = forward * backward
-        chance /= chance.sum(axis=2, keepdims=True)
-        pairs = forward[:-1, :, :, None] * jump * (scores * backward)[1:, :, None, :]
-        pairs /= pairs.sum(axis=(2, 3), keepdims=True)
-        missed = right - chance
-        of_word = np.stack([np.bincount(word.ravel(), missed[:, :, k].ravel(), len(vocabulary)) for k in range(size)], axis=1)
+        likely, jump = np.exp(by_word - by_word.max(axis=1, keepdims=True)), np.exp(theta[1])
+        of_word, of_pair = np.zeros((len(vocabulary), size)), np.zeros((size, size))
+        for some in portions:
+            scores, here, right = likely[word[:, some]], word[:, some].ravel(), np.eye(size)[label[:, some]]
+            forward, backward = _marginals(scores, jump, np.full(len(some), 2 * PIECE))
+            chance = forward * backward
+            chance /= chance.sum(axis=2, keepdims=True)
+            pairs = forward[:-1, :, :, None] * jump * (scores * backward)[1:, :, None, :]
+            pairs /= pairs.sum(axis=(2, 3), keepdims=True)
+            missed = right - chance
+            of_word += np.stack([np.bincount(here, missed[:, :, k].ravel(), len(vocabulary)) for k in range(size)], axis=1)
+            of_pair += np.einsum("tca,tcb->ab", right[:-1], right[1:]) - pairs.sum(axis=(0, 1))
         gradients = [
             np.stack([np.bincount(slot, of_word[owner, k], slots) for k in range(size)], axis=1) / word.size - decay * theta[0],
-            (np.einsum("tca,tcb->ab", right[:-1], right[1:]) - pairs.sum(axis=(0, 1))) / word.size - decay * theta[1],
+            of_pair / word.size - decay * theta[1],
         ]
         for x, g, m in zip(theta, gradients, moments):
             m[0], m[1] = 0.9 * m[0] + 0.1 * g, 0.99 * m[1] + 0.01 * g**2

@@ -4,12 +4,13 @@ The automaton accepts every run of words that occurs in any template. Reading a
 gives the matching statistics: the longest run ending at each word that some template has.
 Short templates (phrases) count wherever they stand whole. For long ones (notices), maximal matches
 of ``LONG`` words or more are chained while they advance in both the text and the template, so reworded
-or interrupted notices are still recognised by the share of the template that a chain covers.
+or interrupted notices are still recognised by the share of the template that a chain covers. A notice is reported
+wherever it stands; where the places of different notices overlap, the best covered one counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -33,7 +34,7 @@ class Templates:
     step: list[dict[bytes, int]] = field(default_factory=lambda: [{}])
     link: list[int] = field(default_factory=lambda: [-1])
     length: list[int] = field(default_factory=lambda: [0])
-    ends: list[dict[int, int]] = field(default_factory=lambda: [{}])  #: by template, one place where the state's runs end
+    ends: list[dict[int, set[int]]] = field(default_factory=lambda: [{}])  #: by template, the places where the state's runs end
     phrases: list[list[int]] = field(default_factory=list)  #: phrases that end where the state's runs do
 
     def _state(self, length: int, step: dict[bytes, int], link: int) -> int:
@@ -68,17 +69,17 @@ class Templates:
                 if parent >= 0:
                     self.link[new] = self._split(parent, word, self.step[parent][word])
                 last = new
-            self.ends[last].setdefault(template, place)
+            self.ends[last].setdefault(template, set()).add(place)
 
     def finish(self) -> Templates:
         """Pass ends on to the shorter runs and phrases on to the longer ones."""
         by_length = sorted(range(1, len(self.length)), key=self.length.__getitem__)
         for state in reversed(by_length):
-            for template, place in self.ends[state].items():
-                self.ends[self.link[state]].setdefault(template, place)
+            for template, places in self.ends[state].items():
+                self.ends[self.link[state]].setdefault(template, set()).update(places)
         self.phrases = [[] for _ in self.length]
         for state in by_length:
-            own = [t for t, place in self.ends[state].items() if self.phrase[t] and place == self.sizes[t] and self.length[self.link[state]] < place <= self.length[state]]
+            own = [t for t, places in self.ends[state].items() if self.phrase[t] and self.sizes[t] in places and self.length[self.link[state]] < self.sizes[t] <= self.length[state]]
             self.phrases[state] = self.phrases[self.link[state]] + own
         return self
 
@@ -93,19 +94,22 @@ def compile_templates(phrases: dict[str, str] = PHRASES, notices: dict[str, str]
     return found.finish()
 
 
-def _chains(matches: Iterable[tuple[int, int, int]], size: int) -> tuple[float, int, int]:
-    """Best covered share of a template of ``size`` words, and the words (from, to) that cover it.
+def _chains(matches: Iterable[tuple[int, int, set[int]]], size: int) -> Iterator[tuple[float, int, int]]:
+    """For each chain, the share of a template of ``size`` words that it covers, and the words (from, to) that cover it.
 
-    A match is its length, its end in the text and its end in the template.
+    A match is its length, its end in the text and its possible ends in the template.
     """
-    best, covered, begin, end, done = (0.0, 0, 0), 0, 0, 0, 0
-    for length, at, place in matches:
-        fresh = min(length, place - done)
+    covered = begin = end = done = 0
+    for length, at, places in matches:
+        # the earliest place that adds most
+        fresh, place = max(((min(length, p - done), -p) for p in places), default=(0, 0))
         if not covered or fresh <= 0 or at - length - end > GAP:
-            covered, begin, fresh = 0, at - length, length
-        covered, end, done = covered + fresh, at, place
-        best = max(best, (min(1.0, covered / size), begin, end), key=lambda b: b[0])
-    return best
+            if covered:
+                yield min(1.0, covered / size), begin, end
+            covered, begin, fresh, place = 0, at - length, length, -min(places)
+        covered, end, done = covered + fresh, at, -place
+    if covered:
+        yield min(1.0, covered / size), begin, end
 
 
 def scan(text: str | None, templates: Templates) -> dict:
@@ -113,16 +117,16 @@ def scan(text: str | None, templates: Templates) -> dict:
     words = words_of(text)
     known, step, link, length = templates.step[0], templates.step, templates.link, templates.length
     places: list[tuple[int, int]] = []
-    matches: dict[int, list[tuple[int, int, int]]] = {}
+    matches: dict[int, list[tuple[int, int, set[int]]]] = {}
     state = matched = 0
     before = -1
 
     def close() -> None:
         """Note the maximal match that ended at word ``before``."""
         if matched >= LONG:
-            for template, place in templates.ends[state].items():
+            for template, ends in templates.ends[state].items():
                 if not templates.phrase[template]:
-                    matches.setdefault(template, []).append((matched, before + 1, place))
+                    matches.setdefault(template, []).append((matched, before + 1, ends))
 
     for at, word in [x for x in enumerate(words) if x[1] in known]:
         if at != before + 1:
@@ -139,11 +143,12 @@ def scan(text: str | None, templates: Templates) -> dict:
                 places.append((at + 1 - templates.sizes[phrase], phrase))
     close()
 
-    spans = []
-    for template, found in matches.items():
-        share, begin, end = _chains(found, templates.sizes[template])
-        if share >= ENOUGH:
-            spans.append({"label": templates.labels[template], "begin": begin, "end": end, "share": share})
+    found = [(share, -begin, end, templates.labels[t]) for t, m in matches.items() for share, begin, end in _chains(m, templates.sizes[t]) if share >= ENOUGH]
+    spans: list[dict] = []
+    for share, begin, end, label in sorted(found, reverse=True):
+        if all(end <= s["begin"] or s["end"] <= -begin for s in spans):
+            spans.append({"label": label, "begin": -begin, "end": end, "share": share})
+    spans.sort(key=lambda s: s["begin"])
     return {"n_words": len(words), "places": [{"label": templates.labels[p], "word": at} for at, p in sorted(places)], "notices": spans}
 
 
@@ -151,7 +156,7 @@ SCHEMA = "n_words long, places array<struct<label:string,word:long>>, notices ar
 
 
 def licenses(text: Column | str, templates: Templates) -> Column:
-    """A struct of ``n_words``, the ``places`` of phrases and the best covered span of each notice.
+    """A struct of ``n_words``, the ``places`` of phrases and the spans of ``notices``, in order.
 
     Words count from 0; a span ends before ``end``. Null and empty texts have no words and no licences.
     """

@@ -37,11 +37,12 @@ def write_archives(captures: DataFrame, folder: str, capture_id: str, url: str,
     """Write one record per row of ``captures`` to new files in ``folder``.
 
     ``captured`` is a timestamp. Null payloads are empty. Of equal payloads of ``REVISIT_BYTES`` or more
-    the capture with the largest id holds the payload. Ids are unique whole numbers.
+    the capture with the largest id holds the payload. Ids are unique whole numbers from 0; a
+    null one is written as -1.
     """
     body = F.coalesce(F.col(payload), F.lit(""))
     rows = captures.select(
-        F.col(capture_id).cast("long").alias("id"),
+        F.coalesce(F.col(capture_id).cast("long"), F.lit(-1)).alias("id"),
         F.regexp_replace(F.coalesce(F.col(url), F.lit("")), r"[\x00-\x20]", "%20").alias("url"),
         F.date_format(F.coalesce(F.col(captured), F.lit("1970-01-01").cast("timestamp")), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("captured"),
         body.alias("body"),

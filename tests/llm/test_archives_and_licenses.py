@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from sylva.llm import license_scan, warc
 from sylva.llm.license_templates import NOTICES, PHRASES
@@ -37,6 +38,13 @@ def test_archives_hold_every_capture_and_the_index_is_in_order(spark, scratch, m
         assert (r.record_type, r.refers_to) == (("response", None) if kept == r.capture_id else ("revisit", kept))
 
 
+def test_captures_without_an_id(spark, scratch):
+    rows = spark.createDataFrame([(None, "http://a.org/", "x" * 2000), (None, "http://a.org/", "x" * 2000), (3, "http://a.org/", "x" * 2000)], "id long, url string, html string")
+    warc.write_archives(rows.withColumn("at", F.lit(None).cast("timestamp")), f"{scratch}/ids", "id", "url", "at", "html")
+    found = [(r.capture_id, r.record_type, r.refers_to) for r in warc.capture_index(spark, f"{scratch}/ids").collect()]
+    assert sorted(found, key=str) == [(-1, "revisit", 3), (-1, "revisit", 3), (3, "response", None)]
+
+
 def test_no_captures(spark, scratch):
     empty = spark.createDataFrame([], "id long, url string, at timestamp, html string")
     warc.write_archives(empty, f"{scratch}/none", "id", "url", "at", "html")
@@ -62,3 +70,19 @@ def test_notices_are_found_whole_and_interrupted(spark):
     assert [(s.label, s.share) for s in got[0].notices] == [("mit", 1.0)]
     assert [s.label for s in got[1].notices] == ["bsd"] and 0.9 < got[1].notices[0].share < 1 and got[1].notices[0].begin == 1
     assert all(got[i].notices == [] for i in (2, 3, 4, 5)) and got[2].n_words == 0
+
+
+def test_every_place_of_a_notice(spark):
+    """A notice twice, another one between, and one whose wording holds that of others."""
+    templates, size = license_scan.compile_templates(), {label: len(words_of(text)) for label, text in NOTICES.items()}
+    text = " ".join(["a b", NOTICES["mit"], NOTICES["mit"], "c", NOTICES["isc"], "d", NOTICES["mit"]])
+    found = license_scan.scan(text, templates)["notices"]
+    begins = [2, 2 + size["mit"], 3 + 2 * size["mit"], 4 + 2 * size["mit"] + size["isc"]]
+    assert [(n["label"], n["begin"], n["end"]) for n in found] == [(x, b, b + size[x]) for x, b in zip(["mit", "mit", "isc", "mit"], begins)]
+    for label, notice in NOTICES.items():
+        assert [(n["label"], n["share"]) for n in license_scan.scan(notice, templates)["notices"]] == [(label, 1.0)]
+
+
+def test_no_texts(spark):
+    empty = spark.createDataFrame([], "text string")
+    assert empty.select(license_scan.licenses("text", license_scan.compile_templates())).collect() == []

@@ -1,5 +1,8 @@
 """Toxicity and language models on held-out documents, and on odd rows."""
 
+import math
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +13,17 @@ from sylva.llm import jobs, language_id, toxicity
 CLEAN = ["the sun is out", "rain falls on the hill", "we walk home", "bread and salt", "no one knows why"]
 
 
+def plain_toxicity(text, model):
+    """Recomputed sentence by sentence."""
+    harmless = 1.0
+    for sentence in re.split(r"[.!?\n]", text):
+        words = set(re.findall(r"[a-z0-9]+", sentence.lower()))
+        if sentence:
+            parts = [w[:n].encode() for w in words for n in (4, 5, 6) if len(w) >= n] + [b"=" + w.encode() for w in words]
+            harmless *= 1 - 1 / (1 + math.exp(-model.bias - sum(model.weights.get(f, 0) for f in parts)))
+    return 1 - harmless
+
+
 def made_documents(n: int, seed: int) -> tuple[list[str], list[int]]:
     rng = np.random.default_rng(seed)
     texts, labels = [], []
@@ -54,6 +68,37 @@ def test_languages_switch_inside_a_text_and_odd_texts(spark):
     assert spark.createDataFrame([("word",)], "text string").select(language_id.language("text", empty)["language"]).first()[0] == "und"
 
 
+def test_languages_of_short_texts_and_of_long_runs_of_letters():
+    """A language that only has texts of three words, and one without spaces whose texts differ after their first letters."""
+    rng = np.random.default_rng(1)
+    say = lambda letters, words, length: " ".join("".join(rng.choice(list(letters), length)) for _ in range(words))
+    texts = [t for _ in range(60) for t in (say("abcde", 60, 6), say("klmno", 3, 6), "aaaaa" * 10 + say("vwxyz", 1, 400))]
+    model = language_id.fit(texts, ["long", "short", "joined"] * 60)
+    best = lambda text: model.languages[language_id._shares([language_id.words_of(text)], language_id._WordScores(model), np.exp(model.transition))[0].argmax()]
+    assert best(say("abcde", 9, 6)) == "long" and best(say("klmno", 3, 6)) == "short" and best("aaaaa" * 10 + say("vwxyz", 1, 400)) == "joined"
+
+
+def test_seventy_languages():
+    letters = [chr(0x4E00 + 10 * k) for k in range(70)]
+    model = language_id.fit([f"{c}{c} {c}{c}{c}" for c in letters * 2], [f"l{k:02}" for k in range(70)] * 2)
+    shares = language_id._shares([[c + c] * 5 for c in letters], language_id._WordScores(model), np.exp(model.transition))
+    assert (shares.argmax(axis=1) == np.arange(70)).mean() > 0.95
+
+
+def test_toxicity_equals_a_plain_noisy_or(spark):
+    """The score of a document is one minus the product of the chances that each of its sentences is harmless."""
+    model = toxicity.fit(*made_documents(300, 1))
+    texts = [". ".join(made_documents(1, i)[0] * (1 + i % 2)) for i in range(9)] + ["you grault. the sun is out. you graults"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", toxicity.toxicity("text", model)["score"].alias("score")).collect()
+    for r in rows:
+        assert r.score == pytest.approx(plain_toxicity(r.text, model), abs=1e-6)
+
+
+def test_no_documents(spark):
+    empty = spark.createDataFrame([], "text string")
+    assert empty.select(toxicity.toxicity("text", toxicity.fit([], [])), language_id.language("text", language_id.fit([], []))).collect() == []
+
+
 def test_marginals_equal_a_sum_over_all_paths():
     from itertools import product
 

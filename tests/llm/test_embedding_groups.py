@@ -40,6 +40,21 @@ def test_links_and_groups(spark, monkeypatch, block):
     assert np.mean([got[i][1] == expected[i][1] for i in got]) > 0.98
 
 
+def test_vectors_of_several_lengths(spark):
+    """Each length links within itself only, and exact copies always do."""
+    rng, rows = np.random.default_rng(8), []
+    for size in (20, 20, 20, 12, 31, 90):
+        for _ in range(12):
+            base = rng.standard_normal(size)
+            rows += [base.tolist(), base.tolist(), (base + rng.standard_normal(size) * 0.03).tolist()]
+    rows += [[1.0] * 12, [1.0] * 20, [1.0, -1.0] * 10]
+    rows = [(i, v, 1) for i, v in enumerate(rows)]
+    got = embedding_groups.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    got, expected = {r.vec_id: (r.n_links, r.component_id) for r in got.collect()}, all_pairs(rows)
+    assert np.mean([got[i] == expected[i] for i in expected]) > 0.97
+    assert all(1 <= got[i][0] <= expected[i][0] for i in range(len(rows) - 3) if i % 3 < 2)
+
+
 def test_recall_on_stored_vectors(spark, data_dir_of):
     rows = [tuple(r) for r in spark.read.parquet(f"{data_dir_of('sf0.01')}/embeddings.parquet").select("vec_id", "embedding", "label").collect()]
     expected = all_pairs(rows)
