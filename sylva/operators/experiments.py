@@ -108,3 +108,31 @@ def model_correlations(results: DataFrame, metrics: Sequence[str] = ("norm_ll",
             corr = F.when(ok, F.bround(F.col(f"c_{i}_{j}") / (sa * sb), 2))
             pairs.append(F.struct(F.lit(a).alias("model_a"), F.lit(b).alias("model_b"), n.alias("n"), corr.alias("corr")))
     return sums.select("metric", F.inline(F.array(*pairs)))
+
+
+def compare_sources(results: DataFrame, ours: str = "own", theirs: str = "library", run_size: int = RUN_SIZE) -> DataFrame:
+    """Per model: how the learners of one source do beside those of another on the same run and target.
+
+    Differences are means of ours minus theirs, slowdowns geometric means of our time over theirs, and ``auc_wins`` is the
+    share of pairs with our AUC higher, ties counting half.  Each measure skips the pairs where a value is not finite,
+    or a time not above 0; a model without any pair is left out.
+    """
+    values, keys = ["norm_ll", "roc_auc", "train_time", "pred_time"], ["model", "run", "target"]
+    based = with_run(results, run_size)
+    side = lambda source, mark: based.filter(F.col("source") == source).select(*keys, *[F.when(is_finite(F.col(v)), F.col(v)).alias(mark + v) for v in values])
+    pairs = side(ours, "a_").join(side(theirs, "b_"), keys)
+    apart = lambda v: F.col(f"a_{v}") - F.col(f"b_{v}")
+
+    def slowdown(v):
+        a, b = (F.when(F.col(mark + v) > 0, F.log(mark + v)) for mark in ("a_", "b_"))
+        return F.exp(F.avg(a - b))
+
+    auc = apart("roc_auc")
+    return pairs.groupBy("model").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(apart("norm_ll")).alias("norm_ll_diff"),
+        F.avg(auc).alias("roc_auc_diff"),
+        F.avg((F.signum(auc) + 1) / 2).alias("auc_wins"),
+        slowdown("train_time").alias("train_slowdown"),
+        slowdown("pred_time").alias("pred_slowdown"),
+    )

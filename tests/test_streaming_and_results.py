@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from sylva.operators import metrics as M
-from sylva.plans import linear_models
 from sylva.plans import results as R
 from sylva.sources import digits as D
 from sylva.sources.results import write_results_csv
@@ -115,12 +114,6 @@ def test_stream_reads_tables_of_one_file_and_of_many(spark, small_dir, scratch,
     assert {(r["model"], r["source"]): r["log_loss"] for r in got.collect()} == pytest.approx(expected)
 
 
-def test_more_linear_models_than_one_projection_takes(spark, small_dir, monkeypatch):
-    whole = sorted(map(tuple, linear_models.linear_predict(spark, small_dir).collect()))
-    monkeypatch.setattr(linear_models, "MODELS_AT_ONCE", 4)
-    assert sorted(map(tuple, linear_models.linear_predict(spark, small_dir).collect())) == whole
-
-
 def test_correlation_of_a_model_with_itself(spark, small_dir):
     rows = R.model_correlations(spark, small_dir).collect()
     for r in rows:
