@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sylva.functions.numeric import DEFAULT_TRIM
@@ -67,13 +67,13 @@ def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
             yield np.frombuffer(x.as_py()).reshape(len(y), -1), y, np.frombuffer(part.as_py(), np.int32), np.frombuffer(weights.as_py(), np.int8).reshape(len(y), -1)
 
 
-def sum_over_blocks(blocks: DataFrame, measure: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-    """The sum of ``measure(x, y, part)``, an array of ``shape``, over all blocks."""
+def sum_over_blocks(blocks: DataFrame, measure: Callable[..., np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+    """The sum of ``measure(x, y, part, weights)``, an array of ``shape``, over all blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
-        for x, y, part, _ in read_blocks(batches):
-            total += measure(x, y, part)
+        for block in read_blocks(batches):
+            total += measure(*block)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["at", "value"])
 
     total = np.zeros(shape)
@@ -141,25 +141,26 @@ def predictions(x: np.ndarray, slopes: np.ndarray, bias: np.ndarray, loss: str)
         return 1.0 / (1.0 + np.exp(-margin))
 
 
-def descend(blocks: DataFrame, uses: np.ndarray, scaling: Scaling, loss: str = "logloss", rate: float = 1.0, epochs: int = 50,
+def descend(blocks: DataFrame, uses: np.ndarray | None, scaling: Scaling, loss: str = "logloss", rate: float = 1.0, epochs: int = 50,
             l1: float | Sequence[float] = 0.0, l2: float | Sequence[float] = 0.0, snapshots: Sequence[int] = (),
             classes: Sequence[float] | None = None) -> tuple[Models, dict[int, Models]]:
     """All models after ``epochs`` steps from zero, and after the epochs (from 0) listed in ``snapshots``.
 
     A step moves the weights by ``rate`` times the mean gradient over all of a model's examples, shrinks them by
     ``1 - 2 l2``, then draws them towards zero by ``l1``.  The bias is not penalized.  ``l1`` and ``l2`` may differ by model.
-    With ``classes`` each model learns whether the label equals its class.
+    With ``classes`` each model learns whether the label equals its class.  Without ``uses`` each model learns from
+    the examples as often as the blocks' ``weights`` say, which has a column for each.
     """
-    width, n_models = scaling.means.shape[1], uses.shape[1]
+    n_models, width = scaling.means.shape
     l1, l2 = (np.broadcast_to(np.asarray(p, float), n_models)[:, None] for p in (l1, l2))
     models, found = Models(np.zeros((n_models, width)), np.zeros(n_models), scaling, loss), {}
     n, scaled = np.maximum(scaling.n, 1), scaling.sds > 0
     for epoch in range(epochs):
         slopes, bias = models.unscaled()
 
-        def gradients(x, y, part, slopes=slopes, bias=bias):
+        def gradients(x, y, part, weights, slopes=slopes, bias=bias):
             truth = y[:, None] if classes is None else y[:, None] == np.asarray(classes)
-            missed = (predictions(x, slopes, bias, loss) - truth) * uses[part]
+            missed = (predictions(x, slopes, bias, loss) - truth) * (weights if uses is None else uses[part])
             return np.column_stack([missed.T @ x, missed.sum(axis=0)])
 
         sums = sum_over_blocks(blocks, gradients, (n_models, width + 1))
@@ -180,7 +181,7 @@ def losses(blocks: DataFrame, models: Models, tests: np.ndarray) -> tuple[np.nda
     """
     slopes, bias = models.unscaled()
 
-    def measure(x, y, part):
+    def measure(x, y, part, _):
         found, y = predictions(x, slopes, bias, models.loss), y[:, None]
         if models.loss == "l2":
             each = 0.5 * (y - found) ** 2
@@ -207,3 +208,16 @@ def score_parts(blocks: DataFrame, models: Models, model_of_part: Sequence[int])
             yield pa.RecordBatch.from_arrays([pa.array(part[at]), pa.array(y[at]), pa.array(score)], ["part", "label", "score"])
 
     return blocks.mapInArrow(run, "part int, label double, score double")
+
+
+def margins(models: Models, features: str, part: str, models_of_part: np.ndarray) -> Column:
+    """An array with the margins of the models that ``models_of_part`` (part x place) lists for the example's part."""
+    slopes, bias = models.unscaled()
+
+    @F.arrow_udf("array<double>")
+    def of(x: pa.Array, part: pa.Array) -> pa.Array:
+        matrix = x.flatten().to_numpy(zero_copy_only=False).reshape(len(x), len(slopes))
+        found = np.take_along_axis(matrix @ slopes + bias, models_of_part[part.to_numpy(zero_copy_only=False)], axis=1)
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1, dtype=np.int32) * found.shape[1]), pa.array(found.ravel()))
+
+    return of(features, part)

@@ -50,6 +50,14 @@ class Forest:
         self.there, self.feature = np.zeros(shape, bool), np.full(shape, -1)
         self.values = {name: np.full(shape, np.nan) for name in ("n", "mean", "loss", "threshold", "split_loss")}
 
+    @classmethod
+    def joined(cls, forests: Sequence[Forest]) -> Forest:
+        """Forests of one group and equal depth as one."""
+        whole = cls(sum(f.trees for f in forests), 1, forests[0].depth)
+        whole.there, whole.feature = (np.concatenate([getattr(f, name) for f in forests]) for name in ("there", "feature"))
+        whole.values = {name: np.concatenate([f.values[name] for f in forests]) for name in whole.values}
+        return whole
+
     def place(self, tree: int, x: np.ndarray) -> np.ndarray:
         """The deepest node that each example reaches."""
         at, rows, threshold = np.ones(len(x), np.int64), np.arange(len(x)), self.values["threshold"][tree]

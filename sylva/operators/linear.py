@@ -181,7 +181,7 @@ def fit_full_batch(
     """Full-batch descent from zero on features as they are: one pass over the stored rows per epoch."""
     loss = normalize_loss(loss)
     blocks = store_blocks(df, width, features, label)
-    n = sum_over_blocks(blocks, lambda x, y, part: np.array([float(len(y))]), (1,))
+    n = sum_over_blocks(blocks, lambda x, y, *_: np.array([float(len(y))]), (1,))
     if not n[0]:
         raise ValueError("no training rows")
     as_is = Scaling(n, np.zeros((1, width)), np.ones((1, width)))
