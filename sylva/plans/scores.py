@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sylva.functions.numeric import logit, sigmoid
 from sylva.operators import metrics as M
+from sylva.operators.calibration import rising_fit
 from sylva.plans import sqltext as sql
 from sylva.sources.digits import distinct_scans
 from sylva.session import new_work_dir
@@ -163,6 +164,18 @@ def approx_roc_auc(spark: SparkSession, data_dir: str, n_bins: int = 1000) -> Da
     return M.approx_roc_auc(rows, ["model", "source"], n_bins=n_bins)
 
 
+def calibrate_stored_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, source, target and distinct score: rows, positives and the calibrated probability.
+
+    Scorings that differ only in their id count once.
+    """
+    rows = read_table(spark, data_dir, "scored_rows").filter(F.col("label").isin(0.0, 1.0) & F.col("score").between(0.0, 1.0))
+    once = rows.dropDuplicates([c for c in rows.columns if c != "score_id"])
+    keys = ["model", "source", "target"]
+    counts = once.groupBy(*keys, "score").agg(F.count(F.lit(1)).alias("n"), F.sum("label").cast("bigint").alias("positives"))
+    return rising_fit(counts, keys)
+
+
 def label_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (model, source, target): label and score audit over all rows."""
     return M.label_check(_scored(spark, data_dir), KEYS)

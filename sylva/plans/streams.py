@@ -29,3 +29,10 @@ def stream_roc_auc(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     S.roc_auc_stream(spark, data_dir, out)
     df = S.roc_auc_stream(spark, data_dir, out)
     return df.select("model", "source", "target", "n_pos", "n_neg", "roc_auc")
+
+
+def stream_split_candidates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per pixel and k: approximate k/20 percentiles maintained over digit_scans read as a stream, with a restart."""
+    out = out_dir or new_work_dir(spark, "stream_split_candidates")
+    S.split_candidates_stream(spark, data_dir, out)
+    return S.split_candidates_stream(spark, data_dir, out)

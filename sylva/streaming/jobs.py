@@ -11,6 +11,8 @@ and restarted at any point: a restart resumes from the last committed batch.
   streaming aggregates in complete mode; each batch writes the whole small
   result under its batch id and attempt, and readers take the latest
   finished one, so a replay after a failure changes nothing.
+* Thresholds for trees come from one percentile sketch per pixel, to which
+  every batch adds its scans.
 """
 
 from __future__ import annotations
@@ -26,6 +28,9 @@ from sylva.operators import metrics as M
 from sylva.sources import digits as D
 from sylva.sources.schemas import DIGIT_SCANS, SCORED_ROWS
 
+#: Size of the percentile sketches; at 4,000 a rank is off by about 0.15 % of the values, rarely more.
+SKETCH_SIZE = 4000
+
 
 def read_stream(spark: SparkSession, folder: str, schema, name: str | None = None, max_files: int | None = None) -> DataFrame:
     """A stream of the Parquet files in ``folder`` with a declared schema.
@@ -71,9 +76,11 @@ def _write_batch(batch: DataFrame, result_dir: str, batch_id: int) -> None:
     batch.write.parquet(os.path.join(result_dir, f"batch_id={batch_id}", f"attempt={time.time_ns()}"))
 
 
-def latest_result(spark: SparkSession, result_dir: str) -> DataFrame:
-    """The result of the latest finished attempt at the latest batch."""
+def latest_result(spark: SparkSession, result_dir: str, before: int | None = None) -> DataFrame:
+    """The result of the latest finished attempt at the latest batch, or the latest one ``before`` a batch."""
     written = spark.read.parquet(result_dir)
+    if before is not None:
+        written = written.filter(F.col("batch_id") < before)
     last = written.agg(F.max(F.struct("batch_id", "attempt")).alias("last")).select("last.*")
     return written.join(last, ["batch_id", "attempt"]).drop("batch_id", "attempt")
 
@@ -120,3 +127,30 @@ def roc_auc_stream(spark: SparkSession, source_folder: str, out_dir: str, table_
     _run(counts.writeStream.outputMode("complete").foreachBatch(finish)
          .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "auc")))
     return latest_result(spark, os.path.join(out_dir, "result"))
+
+
+def split_candidates_stream(spark: SparkSession, source_folder: str, out_dir: str, table_name: str | None = "digit_scans",
+                            max_files: int | None = 1000, steps: int = 20, accuracy: int = SKETCH_SIZE) -> DataFrame:
+    """Per pixel and k: the scans so far (exact) and the approximate percentile k/steps, from mergeable sketches.
+
+    Each batch adds a sketch of its new scans to that of the batch before, so no earlier scan is read again and a replayed batch
+    starts from the same sketch.  A scan delivered again adds nothing.
+    """
+    scans = read_stream(spark, source_folder, DIGIT_SCANS, table_name, max_files)
+    new = scans.filter(D.pixels_ok() & D.digit_ok()).dropDuplicates(["scan_id"]).select("pixels")
+    sketches, result = os.path.join(out_dir, "sketches"), os.path.join(out_dir, "result")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        values = batch.select(F.posexplode("pixels").alias("feature", "value"))
+        found = values.groupBy("feature").agg(F.kll_sketch_agg_double("value", F.lit(accuracy)).alias("sketch"))
+        if batch_id:
+            earlier = latest_result(spark, sketches, before=batch_id)
+            found = earlier.unionByName(found).groupBy("feature").agg(F.kll_merge_agg_double("sketch", F.lit(accuracy)).alias("sketch"))
+        _write_batch(found, sketches, batch_id)
+        ranks = F.array(*[F.lit(k / steps) for k in range(1, steps)])
+        now = latest_result(spark, sketches, before=batch_id + 1).select(
+            "feature", F.kll_sketch_get_n_double("sketch").alias("n"), F.posexplode(F.kll_sketch_get_quantile_double("sketch", ranks)).alias("at", "threshold"))
+        _write_batch(now.select("feature", (F.col("at") + 1).alias("k"), "n", "threshold"), result, batch_id)
+
+    _run(new.writeStream.foreachBatch(merge).option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "sketches")))
+    return latest_result(spark, result)
