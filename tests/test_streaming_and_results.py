@@ -3,6 +3,7 @@
 import math
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,3 +120,22 @@ def test_correlation_of_a_model_with_itself(spark, small_dir):
     for r in rows:
         if r["model_a"] == r["model_b"] and r["corr"] is not None:
             assert math.isclose(r["corr"], 1.0)
+
+
+def test_streamed_thresholds_after_every_file(spark, small_dir, scratch):
+    """After each file, some scans of which came before, thresholds stand within 1% of their rank among all scans so far."""
+    scans = read_table(spark, small_dir, "digit_scans")
+    pdf, src = scans.toPandas(), os.path.join(scratch, "scans")
+    files, seen = [pdf.iloc[:40], pdf.iloc[20:900], pdf.iloc[500:]], set()
+    for i, chunk in enumerate(files):
+        spark.createDataFrame(chunk, schema=scans.schema).write.parquet(os.path.join(src, f"b{i}"))
+        S.split_candidates_stream(spark, os.path.join(src, "*"), os.path.join(scratch, "thresholds"), table_name=None)
+        found = S.split_candidates_stream(spark, os.path.join(src, "*"), os.path.join(scratch, "thresholds"), table_name=None).collect()
+        seen |= set(chunk.scan_id)
+        valid = D.valid_scans(scans).toPandas()
+        values = np.sort(np.stack(valid[valid.scan_id.isin(seen)].pixels), axis=0)
+        n = len(values)
+        assert {(r.feature, r.k) for r in found} == {(f, k) for f in range(64) for k in range(1, 20)} and {r.n for r in found} == {n}
+        for r in found:
+            low, high = (math.floor(r.k / 20 * (n - 1) - 0.01 * n), math.ceil(r.k / 20 * (n - 1) + 0.01 * n))
+            assert values[max(0, low), r.feature] <= r.threshold <= values[min(n - 1, high), r.feature]
