@@ -70,7 +70,9 @@ def bootstrap_weights(df: DataFrame, n_trees: int, id_col: str = "id", seed=DEFA
 def bootstrap_weight_array(n_trees: int, id_col: str = "id", seed=DEFAULT_SEED) -> Column:
     """The row's weights of :func:`bootstrap_weights` in all trees, zeros included."""
     trees = F.sequence(F.lit(0), F.lit(int(n_trees) - 1))
-    return F.transform(trees, lambda tree: poisson_one_weight(hash_uniform(seed, "boot", tree, F.col(id_col))).cast("tinyint"))
+    # the draws first: the weight compares its draw several times
+    draws = F.transform(trees, lambda tree: hash_uniform(seed, "boot", tree, F.col(id_col)))
+    return F.transform(draws, lambda u: poisson_one_weight(u).cast("tinyint"))
 
 
 def bootstrap_weights_exact(df: DataFrame, n_trees: int, id_col: str = "id", seed=DEFAULT_SEED) -> DataFrame:
