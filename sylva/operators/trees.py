@@ -33,16 +33,23 @@ from dataclasses import dataclass
 from functools import lru_cache, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from sylva.functions.hashing import hash_uniform
 from sylva.functions.numeric import binary_entropy
+from sylva.operators.blocks import pairs_of_blocks
 from sylva.operators.ordering import interpolated_percentiles
 from sylva.session import cut_lineage
 
 STEPS = 20
+#: Nodes of stored trees in a task, about, and pairs of a row and a tree that it routes together.
+NODES_AT_ONCE, REACHED_AT_ONCE = 200_000, 1_000_000
 
 
 def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None, steps: int = STEPS) -> DataFrame:
@@ -413,101 +420,75 @@ def packed_mean(trees: Column, x: Column, depth: int) -> Column:
     return F.aggregate(F.transform(trees, leaf), F.lit(0.0), lambda a, b: a + b) / F.size(trees)
 
 
-def tree_path_expr(nodes: dict, x: Column, path: str = "r") -> Column:
-    """The path of the deepest existing node reached from ``path``: a nested CASE over the stored splits."""
-    node = nodes[path]
-    if node["feature"] is None:
-        return F.lit(path)
-    right, left = path + "1", path + "0"
-    thr = F.lit(None).cast("double") if node["threshold"] is None else F.lit(float(node["threshold"]))
-    go_right = x.getItem(int(node["feature"])) >= thr
-    r = tree_path_expr(nodes, x, right) if right in nodes else F.lit(path)
-    lft = tree_path_expr(nodes, x, left) if left in nodes else F.lit(path)
-    return F.when(go_right, r).otherwise(lft)
-
-
-def compile_trees(node_rows: Sequence, tree_key: str = "tree_id") -> dict:
-    """{tree: {path: row}} from collected node rows; every tree must have a root."""
-    trees: dict = {}
-    for r in node_rows:
-        trees.setdefault(r[tree_key], {})[r["path"]] = r
-    for tid, nodes in trees.items():
-        if "r" not in nodes:
-            raise ValueError(f"tree {tid} has no root node")
-    return trees
-
-
-def route_with_trees(df: DataFrame, trees: dict, x: str = "pixels", keep: Sequence[str] = ("scan_id",)) -> DataFrame:
-    """One row per (row, tree): tree_id, the final path and its prediction (the node mean), no shuffle."""
-    ids = sorted(trees)
-    cols = [tree_path_expr(trees[tid], F.col(x)).alias(f"_p{k}") for k, tid in enumerate(ids)]
-    wide = df.select(*keep, *cols)
-    entries = []
-    for k, tid in enumerate(ids):
-        means = F.create_map(*[v for p, row in sorted(trees[tid].items()) for v in (F.lit(p), F.lit(float(row["mean"])))])
-        entries.append(F.struct(F.lit(tid).cast("int").alias("tree_id"), F.col(f"_p{k}").alias("path"),
-                                means[F.col(f"_p{k}")].alias("prediction")))
-    return wide.select(*keep, F.inline(F.array(*entries)))
-
-
-def forest_mean(df: DataFrame, trees: dict, x: str = "pixels", keep: Sequence[str] = ("scan_id",)) -> DataFrame:
-    """Unweighted mean of every tree's prediction per row, computed in the row (no shuffle)."""
-    ids = sorted(trees)
-    preds = []
-    for tid in ids:
-        means = F.create_map(*[v for p, row in sorted(trees[tid].items()) for v in (F.lit(p), F.lit(float(row["mean"])))])
-        preds.append(means[tree_path_expr(trees[tid], F.col(x))])
-    total = preds[0]
-    for p in preds[1:]:
-        total = total + p
-    return df.select(*keep, (total / F.lit(float(len(ids)))).alias("prediction"), F.lit(len(ids)).alias("n_trees"))
-
-
-def node_moves(nodes: DataFrame) -> DataFrame:
-    """(tree_id, path, feature, threshold, mean, has_left, has_right): a stored node and which children exist."""
-    nd = nodes.select(F.col("tree_id").cast("int").alias("tree_id"), "path", F.col("feature").cast("int").alias("feature"),
-                      F.col("threshold").cast("double").alias("threshold"), F.col("mean").cast("double").alias("mean"))
-    kids = nd.filter(F.length("path") > 1).select(
-        "tree_id", F.expr("substring(path, 1, length(path) - 1)").alias("path"), F.expr("substring(path, -1, 1)").alias("_side"))
-    sides = kids.groupBy("tree_id", "path").agg(F.max((F.col("_side") == "0").cast("int")).alias("_l"),
-                                                F.max((F.col("_side") == "1").cast("int")).alias("_r"))
-    out = nd.join(sides, ["tree_id", "path"], "left")
-    return out.select("tree_id", "path", "feature", "threshold", "mean",
-                      F.coalesce(F.col("_l"), F.lit(0)).cast("boolean").alias("has_left"),
-                      F.coalesce(F.col("_r"), F.lit(0)).cast("boolean").alias("has_right"))
-
-
-def route_by_joins(df: DataFrame, nodes: DataFrame, tree_ids: Sequence[int], x: str = "pixels", keep: Sequence[str] = ("scan_id",),
-                   broadcast_rows: int = 1_000_000) -> DataFrame:
-    """The same rows as :func:`route_with_trees`, for node tables too large to compile into expressions.
-
-    Every row starts at the root of every tree and descends one level per
-    step by joining the table of the level's nodes (broadcast when that level
-    has at most ``broadcast_rows`` nodes, otherwise a shuffle join whose
-    skewed keys near the root adaptive execution splits).  A row stops where
-    the side it goes to has no child; stopped rows are set aside, so each
-    step only carries rows still moving.  Each step is checkpointed.
+def _placed(rows: pa.Table) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
+    """The nodes of some trees in order, the places of their children (left, right; -1 if missing) and those of their roots."""
+    of = rows.to_pandas().drop_duplicates(["tree_id", "path"]).sort_values(["tree_id", "path"], ignore_index=True)
+    index = pd.MultiIndex.from_frame(of[["tree_id", "path"]])
+    children = np.stack([index.get_indexer(pd.MultiIndex.from_arrays([of.tree_id, of.path + side])) for side in "01"])
+    children[:, of.feature.isna()] = -1
+    return of, children, np.flatnonzero(of.path == "r")
+
+
+def _reached(x: np.ndarray, of: pd.DataFrame, children: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """Tree x row: the place of the deepest node on the row's path."""
+    feature, threshold = of.feature.fillna(0).to_numpy(int), of.threshold.to_numpy(float)
+    at = np.repeat(roots[:, None], len(x), axis=1)
+    while True:
+        # NaN is above every threshold
+        right = ~(x[np.arange(len(x)), feature[at]] < threshold[at])
+        down = children[right.astype(int), at]
+        if (down < 0).all():
+            return at
+        at = np.where(down < 0, at, down)
+
+
+def _by_trees(df: DataFrame, nodes: DataFrame, x: str, keep: Sequence[str], tell, extra: str, block: int) -> DataFrame:
+    """``tell(nodes, reached)`` gives the columns ``extra`` (by row, or by tree and row) for each share of the rows and block of trees."""
+    found = nodes.agg(F.count("*").alias("nodes"), F.countDistinct("tree_id").alias("trees"),
+                      F.countDistinct(F.when(F.col("path") == "r", F.col("tree_id"))).alias("roots")).first()
+    if found.nodes == 0:
+        raise ValueError("no stored trees")
+    if found.roots < found.trees:
+        raise ValueError("a stored tree has no root node")
+    schema = T.StructType([*df.select(*keep).schema, *T.StructType.fromDDL(extra)])
+    kinds = to_arrow_schema(schema)
+
+    def score(some: pa.Table, rows: pa.Table) -> pa.Table:
+        told = [kinds.empty_table()]
+        if len(some) and len(rows):
+            of, children, roots = _placed(rows)
+            step = max(1, REACHED_AT_ONCE // len(roots))
+            for start in range(0, len(some), step):
+                part = some.slice(start, step)
+                values = pc.fill_null(part.column("_x").combine_chunks().flatten(), -np.inf).to_numpy(zero_copy_only=False)
+                columns = tell(of, _reached(values.reshape(len(part), -1), of, children, roots))
+                row = pa.array(np.arange(len(columns[0])) % len(part))
+                told.append(pa.table([*[part.column(k).take(row) for k in keep], *map(pa.array, columns)], kinds.names).cast(kinds))
+        return pa.concat_tables(told)
+
+    shared = nodes.select(F.col("tree_id").cast("int").alias("tree_id"), "path", F.col("mean").cast("double").alias("mean"), "feature", F.col("threshold").cast("double").alias("threshold"))
+    return pairs_of_blocks(df.select(*keep, F.col(x).alias("_x")), shared, "tree_id", -(-found.nodes // block)).applyInArrow(score, schema)
+
+
+def route_rows(df: DataFrame, nodes: DataFrame, x: str = "pixels", keep: Sequence[str] = ("scan_id",), block: int = NODES_AT_ONCE) -> DataFrame:
+    """(keep..., tree_id, path, prediction) for every row and stored tree: the deepest existing node on the row's path and its mean.
+
+    A row goes right where its feature is at least the threshold, and stays where that side has no node. A task gets a
+    share of the rows and the trees of about ``block`` nodes, so the trees never pass through the driver; a single tree has
+    to fit one task. All rows have equally many features; a missing one goes left. The first column of ``keep``
+    identifies a row. A tree without a root, or no tree at all, is an error.
     """
-    keep = list(keep)
-    moves = cut_lineage(node_moves(nodes))
-    depth = moves.agg(F.max(F.length("path"))).first()[0] or 1
-    ids = F.array(*[F.lit(int(t)) for t in sorted(tree_ids)])
-    cur = df.select(*keep, F.col(x).alias("_x"), F.explode(ids).alias("tree_id"), F.lit("r").alias("path"))
-    stopped = []
-    for level in range(1, depth + 1):
-        at_level = moves.filter(F.length("path") == level)
-        n_level = at_level.count()
-        if n_level == 0:
-            break
-        side = at_level if n_level > broadcast_rows else F.broadcast(at_level)
-        at = cur.join(side, ["tree_id", "path"])
-        right = F.col("_x")[F.col("feature")] >= F.col("threshold")
-        go = F.when(F.col("feature").isNull(), F.lit(None)).when(right, F.when(F.col("has_right"), F.lit("1"))).otherwise(
-            F.when(F.col("has_left"), F.lit("0")))
-        step = cut_lineage(at.select(*keep, "_x", "tree_id", "path", "mean", go.alias("_go")))
-        stopped.append(step.filter(F.col("_go").isNull()).select(*keep, "tree_id", "path", F.col("mean").alias("prediction")))
-        cur = step.filter(F.col("_go").isNotNull()).select(*keep, "_x", "tree_id", F.concat("path", "_go").alias("path"))
-    out = stopped[0]
-    for s in stopped[1:]:
-        out = out.unionByName(s)
-    return out
+    def tell(of, at):
+        at = at.ravel()
+        return [of[c].to_numpy()[at] for c in ("tree_id", "path", "mean")]
+
+    return _by_trees(df, nodes, x, keep, tell, "tree_id int, path string, prediction double", block)
+
+
+def forest_mean(df: DataFrame, nodes: DataFrame, x: str = "pixels", keep: Sequence[str] = ("scan_id",), block: int = NODES_AT_ONCE) -> DataFrame:
+    """(keep..., prediction, n_trees): the unweighted mean of what :func:`route_rows` predicts; tasks add up their trees first."""
+    def tell(of, at):
+        return [of["mean"].to_numpy()[at].sum(axis=0), np.full(at.shape[1], len(at))]
+
+    sums = _by_trees(df, nodes, x, keep, tell, "total double, trees int", block)
+    return sums.groupBy(*keep).agg((F.sum("total") / F.sum("trees")).alias("prediction"), F.sum("trees").cast("int").alias("n_trees"))

@@ -17,7 +17,6 @@ from sylva.plans import sqltext as sql
 from sylva.session import cut_lineage, new_work_dir
 from sylva.sources import digits as D
 from sylva.sources.loans import LOAN_FEATURES, finite_feature_loans
-from sylva.sources.models import MAX_COMPILED_NODES, load_tree_nodes
 from sylva.sources.tables import read_table
 
 WIDTH = D.N_PIXELS
@@ -183,39 +182,9 @@ def _stored_nodes(spark, data_dir, forest_id, tree_id=None) -> DataFrame:
     return nodes
 
 
-def route_stored(rows: DataFrame, nodes: DataFrame, x: str = "pixels", keep=("scan_id",),
-                 compile_limit: int = MAX_COMPILED_NODES) -> tuple[DataFrame, bool]:
-    """(keep..., tree_id, path, prediction) for every row and stored tree, and whether the trees were compiled.
-
-    Up to ``compile_limit`` nodes the trees become nested CASE expressions
-    (a projection, no shuffle); larger node tables are routed by one join per
-    level (:func:`sylva.operators.trees.route_by_joins`), so the model never
-    passes through the driver.
-    """
-    n = nodes.count()
-    if n == 0:
-        raise ValueError("no stored trees")
-    if not nodes.groupBy("tree_id").agg(F.max(F.col("path") == "r").alias("root")).filter("not root").isEmpty():
-        raise ValueError("a stored tree has no root node")
-    if n <= compile_limit:
-        return TR.route_with_trees(rows, TR.compile_trees(load_tree_nodes(nodes, compile_limit)), x, keep), True
-    tree_ids = [r[0] for r in nodes.select("tree_id").distinct().collect()]
-    return TR.route_by_joins(rows, nodes, tree_ids, x, keep), False
-
-
-def forest_mean_stored(rows: DataFrame, nodes: DataFrame, x: str = "pixels", keep=("scan_id",),
-                       compile_limit: int = MAX_COMPILED_NODES) -> DataFrame:
-    """(keep..., prediction, n_trees): unweighted mean over the stored trees, in the row when compiled."""
-    n = nodes.count()
-    if 0 < n <= compile_limit:
-        return TR.forest_mean(rows, TR.compile_trees(load_tree_nodes(nodes, compile_limit)), x, keep)
-    routed, _ = route_stored(rows, nodes, x, keep, compile_limit)
-    return routed.groupBy(*keep).agg(F.avg("prediction").alias("prediction"), F.count(F.lit(1)).cast("int").alias("n_trees"))
-
-
 def route_rows(spark: SparkSession, data_dir: str, forest_id: int = 31) -> DataFrame:
     """Per valid scan and tree: the deepest existing node on the scan's path, and its depth."""
-    routed, _ = route_stored(_valid(spark, data_dir, False), _stored_nodes(spark, data_dir, forest_id))
+    routed = TR.route_rows(_valid(spark, data_dir, False), _stored_nodes(spark, data_dir, forest_id))
     return routed.select("tree_id", "scan_id", "path", (F.length("path") - 1).alias("depth"))
 
 
@@ -244,7 +213,7 @@ SELECT tree_id, scan_id, path, CAST(length(path) - 1 AS INTEGER) AS depth FROM f
 
 def tree_predict(spark: SparkSession, data_dir: str, forest_id: int = 21, tree_id: int = 0) -> DataFrame:
     """Prediction of one stored tree for each valid scan: the mean of the deepest node on its path."""
-    routed, _ = route_stored(_valid(spark, data_dir, False), _stored_nodes(spark, data_dir, forest_id, tree_id))
+    routed = TR.route_rows(_valid(spark, data_dir, False), _stored_nodes(spark, data_dir, forest_id, tree_id))
     return routed.select("scan_id", "path", "prediction")
 
 
@@ -255,7 +224,7 @@ SELECT scan_id, path, prediction FROM pred
 
 def forest_member_predictions(spark: SparkSession, data_dir: str, forest_id: int = 31) -> DataFrame:
     """Every stored tree's prediction for every valid scan."""
-    routed, _ = route_stored(_valid(spark, data_dir, False), _stored_nodes(spark, data_dir, forest_id))
+    routed = TR.route_rows(_valid(spark, data_dir, False), _stored_nodes(spark, data_dir, forest_id))
     return routed.select("scan_id", "tree_id", "prediction")
 
 
@@ -266,7 +235,7 @@ SELECT scan_id, tree_id, prediction FROM pred
 
 def forest_predict(spark: SparkSession, data_dir: str, forest_id: int = 31) -> DataFrame:
     """Unweighted mean of the stored forest's tree predictions per valid scan."""
-    return forest_mean_stored(_valid(spark, data_dir, False), _stored_nodes(spark, data_dir, forest_id)).select("scan_id", "prediction")
+    return TR.forest_mean(_valid(spark, data_dir, False), _stored_nodes(spark, data_dir, forest_id)).select("scan_id", "prediction")
 
 
 FOREST_PREDICT_SQL = _walk_sql("31") + """
@@ -276,7 +245,7 @@ SELECT scan_id, avg(prediction) AS prediction FROM pred GROUP BY scan_id
 
 def score_with_forest(spark: SparkSession, data_dir: str, forest_id: int = 31) -> DataFrame:
     """Forest score of every valid scan with the number of trees averaged."""
-    return forest_mean_stored(_valid(spark, data_dir, False), _stored_nodes(spark, data_dir, forest_id))
+    return TR.forest_mean(_valid(spark, data_dir, False), _stored_nodes(spark, data_dir, forest_id))
 
 
 SCORE_WITH_FOREST_SQL = _walk_sql("31") + """
@@ -287,7 +256,7 @@ SELECT scan_id, avg(prediction) AS prediction, CAST(count(*) AS INTEGER) AS n_tr
 def node_summary(spark: SparkSession, data_dir: str, forest_id: int = 21, target: int = 0) -> DataFrame:
     """For each node of a stored tree: the valid scans reaching it, their mean label and its entropy."""
     scans = _valid(spark, data_dir)
-    routed, _ = route_stored(scans, _stored_nodes(spark, data_dir, forest_id), keep=("scan_id", "digit"))
+    routed = TR.route_rows(scans, _stored_nodes(spark, data_dir, forest_id), keep=("scan_id", "digit"))
     prefixes = F.transform(F.sequence(F.lit(1), F.length("path")), lambda i: F.substring(F.col("path"), 1, i))
     visits = routed.select("tree_id", F.explode(prefixes).alias("path"), (F.col("digit") == F.lit(target)).cast("double").alias("y"))
     out = visits.groupBy("tree_id", "path").agg(F.count(F.lit(1)).alias("n"), F.avg("y").alias("mean"))
@@ -365,7 +334,7 @@ def train_digit_tree(spark: SparkSession, data_dir: str, target: int = 0, seed:
     nodes = fit_single_tree(rows.filter(F.col("split") == "train").select("id", "x", "y"), TR.TreeParams("logloss", max_depth), WIDTH)
     nodes.write.parquet(os.path.join(out, "nodes"))
     stored = spark.read.parquet(os.path.join(out, "nodes"))
-    scored, _ = route_stored(rows.filter(F.col("split") == "holdout"), stored.withColumn("tree_id", F.lit(0)), "x", keep=("id", "y"))
+    scored = TR.route_rows(rows.filter(F.col("split") == "holdout"), stored.withColumn("tree_id", F.lit(0)), "x", keep=("id", "y"))
     report = M.binary_report(scored.withColumnRenamed("y", "label"), [], prob="prediction")
     report.select("n", "log_loss", "roc_auc").write.parquet(os.path.join(out, "holdout_report"))
     return stored.select(*NODE_COLUMNS)

@@ -1,9 +1,4 @@
-"""Stored models: linear models (one row per weight) and tree nodes.
-
-Scoring compiles a small stored model into column expressions, so the loaders
-check the size first; tree tables beyond the limit are routed by joins instead
-(see :func:`sylva.plans.trees.route_stored`).
-"""
+"""Stored linear models: one row per weight."""
 
 from __future__ import annotations
 
@@ -12,8 +7,6 @@ from pyspark.sql import functions as F
 
 from sylva.operators.linear import LinearModel, model_from_rows, normalize_loss
 
-MAX_COMPILED_NODES = 2_000
-
 
 def load_linear_models(models: DataFrame, width: int, model_ids=None) -> dict[int, tuple[LinearModel, int | None]]:
     """{model_id: (model, target)} for the stored models (all, or ``model_ids``).
@@ -34,11 +27,3 @@ def load_linear_models(models: DataFrame, width: int, model_ids=None) -> dict[in
         targets = {r["target"] for r in rs} - {None}
         out[mid] = (model_from_rows(rs, losses.pop(), width), targets.pop() if len(targets) == 1 else None)
     return out
-
-
-def load_tree_nodes(nodes: DataFrame, max_nodes: int = MAX_COMPILED_NODES) -> list:
-    """Node rows of stored trees, after checking their number against ``max_nodes``."""
-    n = nodes.count()
-    if n > max_nodes:
-        raise ValueError(f"{n} tree nodes exceed the limit of {max_nodes} for compiled scoring")
-    return nodes.collect()

@@ -125,6 +125,10 @@ def test_levels_and_tasks_equal_recursive(spark, task_rows):
             assert g["threshold"] == pytest.approx(e["threshold"]) and g["split_loss"] == pytest.approx(e["split_loss"])
 
 
+def stored(spark, nodes):
+    return spark.createDataFrame(nodes, "tree_id int, path string, mean double, feature int, threshold double")
+
+
 def test_forest_mean_equals_members(spark):
     nodes = [
         {"tree_id": 0, "path": "r", "mean": 0.2, "feature": 0, "threshold": 1.0},
@@ -133,17 +137,21 @@ def test_forest_mean_equals_members(spark):
         {"tree_id": 1, "path": "r0", "mean": 0.1, "feature": None, "threshold": None},
         {"tree_id": 1, "path": "r1", "mean": 0.7, "feature": None, "threshold": None},
     ]
-    trees = TR.compile_trees(nodes)
+    trees = stored(spark, nodes)
     df = spark.createDataFrame([(1, [2.0, 0.0]), (2, [0.0, 1.0])], "scan_id bigint, pixels array<double>")
-    members = {(r["scan_id"], r["tree_id"]): r["prediction"] for r in TR.route_with_trees(df, trees).collect()}
+    members = {(r["scan_id"], r["tree_id"]): r["prediction"] for r in TR.route_rows(df, trees).collect()}
     assert members == {(1, 0): 0.9, (1, 1): 0.1, (2, 0): 0.2, (2, 1): 0.7}
     mean = {r["scan_id"]: r["prediction"] for r in TR.forest_mean(df, trees).collect()}
     assert mean[1] == pytest.approx(0.5) and mean[2] == pytest.approx(0.45)
 
 
-def test_tree_without_root_is_an_error():
-    with pytest.raises(ValueError):
-        TR.compile_trees([{"tree_id": 0, "path": "r0", "mean": 0.1, "feature": None, "threshold": None}])
+@pytest.mark.parametrize("score", [TR.route_rows, TR.forest_mean])
+def test_tree_without_root_is_an_error(spark, score):
+    df = spark.createDataFrame([(1, [2.0])], "scan_id bigint, pixels array<double>")
+    leaf = {"mean": 0.1, "feature": None, "threshold": None}
+    for nodes in ([], [{"tree_id": 0, "path": "r", **leaf}, {"tree_id": 1, "path": "r0", **leaf}]):
+        with pytest.raises(ValueError):
+            score(df, stored(spark, nodes))
 
 
 def test_forest_nodes_have_weighted_counts(spark):
@@ -209,7 +217,8 @@ def _brute_route(nodes, x):
     return path, by[path]["mean"]
 
 
-def test_join_routing_equals_compiled_and_brute_force(spark):
+@pytest.mark.parametrize("block", [1, 200_000])
+def test_routing_equals_brute_force(spark, block):
     # Two made-up trees: tree 0 has a split whose left side got no child (the row keeps the parent's mean).
     nodes = [
         {"tree_id": 0, "path": "r", "mean": 0.5, "feature": 0, "threshold": 1.0},
@@ -222,32 +231,34 @@ def test_join_routing_equals_compiled_and_brute_force(spark):
         {"tree_id": 1, "path": "r11", "mean": 0.9, "feature": None, "threshold": None},
     ]
     xs = [[2.0, 0.0], [0.0, 1.0], [2.0, 5.0], [1.0, 2.0], [3.0, 0.5], [-1.0, -1.0], [5.0, 9.0]]
-    df = spark.createDataFrame([(i, x) for i, x in enumerate(xs)], "scan_id bigint, pixels array<double>")
-    ndf = spark.createDataFrame(nodes, "tree_id int, path string, mean double, feature int, threshold double")
-    joined = {(r["scan_id"], r["tree_id"]): (r["path"], r["prediction"]) for r in TR.route_by_joins(df, ndf, [0, 1]).collect()}
-    compiled = {(r["scan_id"], r["tree_id"]): (r["path"], r["prediction"])
-                for r in TR.route_with_trees(df, TR.compile_trees(nodes)).collect()}
+    df = spark.createDataFrame([*enumerate(xs)], "scan_id bigint, pixels array<double>")
+    trees = stored(spark, nodes)
     brute = {(i, t): _brute_route([n for n in nodes if n["tree_id"] == t], x) for i, x in enumerate(xs) for t in (0, 1)}
-    assert joined == compiled == brute
-    packed = df.crossJoin(TR.packed_trees(ndf.withColumn("g", F.lit(0)), ["g"], "tree_id"))
-    means = {r[0]: r[1] for r in packed.select("scan_id", TR.packed_mean(F.col("trees"), F.col("pixels"), 2)).collect()}
-    assert means == {i: pytest.approx((brute[i, 0][1] + brute[i, 1][1]) / 2) for i in range(len(xs))}
-
-
-def test_stored_forest_scores_agree_on_both_paths(spark, small_dir):
-    from sylva.plans import trees as PT
-
-    scans = PT._valid(spark, small_dir, False)
-    nodes = PT._stored_nodes(spark, small_dir, 31)
-    compiled, was_compiled = PT.route_stored(scans, nodes)
-    joined, joined_compiled = PT.route_stored(scans, nodes, compile_limit=0)
-    assert was_compiled and not joined_compiled
-    a = {(r["scan_id"], r["tree_id"]): (r["path"], r["prediction"]) for r in compiled.collect()}
-    b = {(r["scan_id"], r["tree_id"]): (r["path"], r["prediction"]) for r in joined.collect()}
-    assert a == b and a
-    m1 = {r["scan_id"]: r["prediction"] for r in PT.forest_mean_stored(scans, nodes).collect()}
-    m2 = {r["scan_id"]: r["prediction"] for r in PT.forest_mean_stored(scans, nodes, compile_limit=0).collect()}
-    assert m1.keys() == m2.keys() and all(abs(m1[k] - m2[k]) < 1e-12 for k in m1)
+    routed = TR.route_rows(df, trees, block=block).collect()
+    assert len(routed) == len(brute) and {(r.scan_id, r.tree_id): (r.path, r.prediction) for r in routed} == brute
+    halves = {i: pytest.approx((brute[i, 0][1] + brute[i, 1][1]) / 2) for i in range(len(xs))}
+    means = TR.forest_mean(df, trees, block=block).collect()
+    assert len(means) == len(xs) and {r.scan_id: r.prediction for r in means} == halves and {r.n_trees for r in means} == {2}
+    packed = df.crossJoin(TR.packed_trees(trees.withColumn("g", F.lit(0)), ["g"], "tree_id"))
+    assert {r[0]: r[1] for r in packed.select("scan_id", TR.packed_mean(F.col("trees"), F.col("pixels"), 2)).collect()} == halves
+
+
+def test_a_missing_value_goes_left_and_nan_goes_right(spark):
+    leaf = {"tree_id": 7, "feature": None, "threshold": None}
+    nodes = [{"tree_id": 7, "path": "r", "mean": 0.5, "feature": 0, "threshold": 1.0}, {"path": "r0", "mean": 0.0, **leaf}, {"path": "r1", "mean": 1.0, **leaf}]
+    df = spark.createDataFrame([("a", [None]), ("b", [float("nan")])], "scan_id string, pixels array<double>")
+    assert {(r.scan_id, r.path) for r in TR.route_rows(df, stored(spark, nodes)).collect()} == {("a", "r0"), ("b", "r1")}
+
+
+def test_trees_of_thousands_of_nodes(spark):
+    """A whole tree of 13 levels tells the interval that a value lies in."""
+    depth = 12
+    paths = [format(k, f"0{d}b") if d else "" for d in range(depth + 1) for k in range(1 << d)]
+    middle = lambda p: (int(p or "0", 2) + 0.5) * 2.0 ** (depth - len(p))
+    nodes = [(0, "r" + p, middle(p), 0 if len(p) < depth else None, middle(p) if len(p) < depth else None) for p in paths]
+    df = spark.range(1 << depth).select(F.col("id").alias("scan_id"), F.array(F.col("id") + F.lit(0.0)).alias("pixels"))
+    rows = TR.route_rows(df, stored(spark, nodes)).collect()
+    assert len(rows) == 1 << depth and all(r.prediction == r.scan_id + 0.5 for r in rows)
 
 
 def test_bins_count_the_thresholds_up_to_a_value(spark):
