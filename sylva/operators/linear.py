@@ -8,7 +8,7 @@ not scaled by the learning rate):
 3. ``w *= (1 - 2 l2)``;
 4. ``w = sign(w) * max(0, |w| - l1)``.
 
-Three ways to run the batches, all giving the same arithmetic:
+Four ways to run the batches, all giving the same arithmetic:
 
 * full batch: each epoch is one pass over stored blocks of rows that adds up the
   gradient (:mod:`sylva.operators.descent`); only ``d + 1`` sums reach the driver.
@@ -19,16 +19,20 @@ Three ways to run the batches, all giving the same arithmetic:
   each bounded chunk of consecutive batches is processed in order by one
   Arrow-fed task, the weights carried from chunk to chunk by the driver.
   Chunks have at most ``chunk_rows`` rows whatever the table size.
+* minibatches of any size under squared loss: a batch is a linear map of the
+  weights, so the maps are made and multiplied in parallel
+  (:func:`fit_least_squares`).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +43,8 @@ from sylva.operators.prepare import minibatches
 from sylva.session import new_work_dir
 
 LOSSES = ("logloss", "l2")
+#: Numbers in the maps of batches that a task multiplies.
+MAP_CELLS = 1 << 22
 
 
 def normalize_loss(loss: str) -> str:
@@ -285,6 +291,69 @@ def fit_minibatch(
     return LinearModel(tuple(w.tolist()), float(b), loss)
 
 
+def fit_least_squares(df: DataFrame, width: int, rate: float = 0.1, batch_size: int = 1, epochs: int = 1, l2: float = 0.0, seed=5,
+                      id_col: str = "id", features: str = "z", label: str = "y") -> LinearModel:
+    """The model of :func:`fit_minibatch` under squared loss without ``l1``, with all batches of an epoch handled at once.
+
+    What a batch does to the weights and the bias is a linear map, whatever they are.  So tasks add up the moments of each
+    batch and multiply the maps of consecutive batches, until one map is left that is the whole epoch; only that
+    one reaches the driver.
+    """
+    n = df.count()
+    if not n:
+        raise ValueError("no training rows")
+    size = width + 2  # the features, a one for the bias, and the label
+    joined = max(2, MAP_CELLS // size**2)
+    keep = np.append(np.full(width, 1.0 - 2.0 * l2), [1.0, 1.0])[:, None]
+    told = lambda at, maps: pa.table({"at": pa.array(at, pa.int64()), "map": pa.array([m.tobytes() for m in maps], pa.binary())})
+    read = lambda value: np.frombuffer(value.as_py()).reshape(size, size)
+
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, np.ndarray] = {}
+        for batch in batches:
+            if not len(batch):
+                continue
+            x = batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(len(batch), width)
+            at = batch.column("batch_id").to_numpy()
+            order = np.argsort(at, kind="stable")
+            rows = np.column_stack([x, np.ones(len(x)), batch.column("y").to_numpy()])[order]
+            found, starts = np.unique(at[order], return_index=True)
+            for number, part in zip(found.tolist(), np.split(rows, starts[1:])):
+                held[number] = held.get(number, 0.0) + part.T @ part
+            if len(held) > joined:
+                yield from told(list(held), held.values()).to_batches()
+                held = {}
+        yield from told(list(held), held.values()).to_batches()
+
+    def first_maps(key: tuple, parts: pa.Table) -> pa.Table:
+        sums: dict[int, np.ndarray] = {}
+        for at, part in zip(parts.column("at").to_pylist(), parts.column("map")):
+            sums[at] = sums.get(at, 0.0) + read(part)
+        whole = np.eye(size)
+        for _, total in sorted(sums.items()):
+            step = rate * total / total[width, width]
+            step[-1] = 0.0
+            whole = keep * (whole - step @ whole)
+        return told([key[0].as_py()], [whole])
+
+    def product(key: tuple, maps: pa.Table) -> pa.Table:
+        whole = np.eye(size)
+        for one in maps.sort_by("at").column("map"):
+            whole = read(one) @ whole
+        return told([key[0].as_py()], [whole])
+
+    kind, group = "at long, map binary", F.floor(F.col("at") / joined)
+    state = np.append(np.zeros(width + 1), -1.0)
+    for epoch in range(epochs):
+        ordered = minibatches(df.select(id_col, F.col(features).alias("x"), F.col(label).cast("double").alias("y")), batch_size, id_col, seed, epoch)
+        maps = ordered.select("batch_id", "x", "y").mapInArrow(moments, kind).groupBy(group).applyInArrow(first_maps, kind)
+        left = math.ceil(math.ceil(n / batch_size) / joined)
+        while left > 1:
+            maps, left = maps.groupBy(group).applyInArrow(product, kind), math.ceil(left / joined)
+        state = np.frombuffer(maps.first()["map"]).reshape(size, size) @ state
+    return LinearModel(tuple(state[:width].tolist()), float(state[width]), "l2")
+
+
 def model_from_rows(rows: Sequence, loss: str = "logloss", width: int | None = None) -> LinearModel:
     """A model from stored (feature, weight, mean, sd) rows; the features must be exactly 0..width-1 and -1."""
     by_feature = {}

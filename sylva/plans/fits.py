@@ -214,7 +214,7 @@ def fit_linear(spark: SparkSession, data_dir: str, seed: int = 5, rate: float =
     rows = loan_training_rows(spark, data_dir, "recovered", holdout, seed)
     scaled, means, sds = scaled_split(rows, width)
     train = cut_lineage(scaled.filter(F.col("split") == "train").select("id", "z", "y"))
-    model = L.fit_minibatch(train, width, "l2", rate, batch_size, epochs, 0.0, 0.0, seed, "id", "z", "y")
+    model = L.fit_least_squares(train, width, rate, batch_size, epochs, seed=seed)
     loss = M.l2_loss(model.transform(train, "z"), [], label="y", pred="margin").first()["l2_loss"]
     return _weights_frame(spark, model).withColumn("l2_loss", F.lit(loss).cast("double"))
 

@@ -92,6 +92,21 @@ def test_aggregate_batches_equal_sequential_batches(spark):
     assert np.allclose(a.weights, b.weights, atol=1e-12) and a.bias == pytest.approx(b.bias, abs=1e-12)
 
 
+@pytest.mark.parametrize("batch_size", [1, 7, 500])
+@pytest.mark.parametrize("cells", [1, 1 << 22])
+def test_maps_of_batches_equal_sequential_batches(spark, monkeypatch, batch_size, cells):
+    """Also when the maps are multiplied two at a time."""
+    monkeypatch.setattr(L, "MAP_CELLS", cells)
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(30, 2))
+    df = rows(spark, x, x[:, 0] * 2 + 1 + rng.normal(size=30))
+    one_by_one = L.fit_minibatch(df, 2, "l2", 0.1, batch_size, 2, l2=0.01)
+    at_once = L.fit_least_squares(df, 2, 0.1, batch_size, 2, l2=0.01)
+    assert np.allclose(at_once.weights, one_by_one.weights, atol=1e-12) and at_once.bias == pytest.approx(one_by_one.bias, abs=1e-12)
+    with pytest.raises(ValueError):
+        L.fit_least_squares(df.limit(0), 2)
+
+
 def test_gradient_matches_finite_differences(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(50, 3))
