@@ -140,34 +140,40 @@ def threshold_table(thresholds: DataFrame, tree_key: str, width: int) -> DataFra
     return per_t.select(tree_key, arr.alias("_thr"))
 
 
-def bin_rows(rows: DataFrame, thresholds: DataFrame, tree_key: str, width: int, features: str = "x") -> DataFrame:
+#: Most bytes, about, that are sent to every task; joins to larger tables are salted.
+BROADCAST_BYTES, SALTS = 100_000_000, 64
+#: The same as nodes of about 100 bytes.
+BROADCAST_NODES = BROADCAST_BYTES // 100
+
+
+def join_side(rows: DataFrame, side: DataFrame, keys: Sequence[str], spread_by: Sequence[str], limit: int) -> DataFrame:
+    """``rows`` with the columns that the stored table ``side`` has for their ``keys``; rows without any go.
+
+    ``side`` is broadcast while it has at most ``limit`` rows.  Beyond that, it is repeated per salt, which is drawn from the
+    columns ``spread_by``, so that many rows with equal keys are still dealt to many tasks.
+    """
+    if side.count() <= limit:
+        return rows.join(F.broadcast(side), [*keys])
+    repeated = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
+    return salted.join(repeated.hint("shuffle_hash"), [*keys, "_salt"]).drop("_salt")
+
+
+def bin_rows(rows: DataFrame, thresholds: DataFrame, tree_key: str, width: int, features: str = "x", limit: int = BROADCAST_BYTES) -> DataFrame:
     """Rows with ``bins``: per feature, how many of the tree's thresholds are <= the value.
 
-    The thresholds are broadcast as one row per tree (at most 19 per feature),
-    so their size follows the number of trees, not the data.
+    The thresholds become one row per tree, with at most 19 for a feature; up to ``limit`` bytes of them are broadcast.
     """
-    thr = threshold_table(thresholds, tree_key, width)
-    joined = rows.join(F.broadcast(thr), tree_key)
+    thr = cut_lineage(threshold_table(thresholds, tree_key, width))
+    joined = join_side(rows, thr, [tree_key], [features], limit // (8 * STEPS * width))
     bins = F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
                        lambda j: F.size(F.filter(F.col("_thr")[j], lambda t: t <= F.col(features)[j])).cast("tinyint"))
     return joined.withColumn("bins", bins).drop("_thr")
 
 
-#: Most nodes whose rows (about 100 bytes each) are sent to every task; joins to more nodes are salted.
-BROADCAST_NODES, SALTS = 1_000_000, 64
-
-
 def join_nodes(rows: DataFrame, nodes: DataFrame, tree_key: str, limit: int = BROADCAST_NODES) -> DataFrame:
-    """``rows`` with the columns of their node in the stored table ``nodes``; rows at other nodes go.
-
-    The node table is broadcast while it has at most ``limit`` rows.  Beyond that, it is repeated
-    per salt, so that the rows of one node, such as a root, are still dealt to many tasks.
-    """
-    if nodes.count() <= limit:
-        return rows.join(F.broadcast(nodes), [tree_key, "path"])
-    repeated = nodes.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("bins", "y"), F.lit(SALTS)).cast("int"))
-    return salted.join(repeated.hint("shuffle_hash"), [tree_key, "path", "_salt"]).drop("_salt")
+    """``rows`` with the columns of their node in the stored table ``nodes``; rows at other nodes go."""
+    return join_side(rows, nodes, [tree_key, "path"], ["bins", "y"], limit)
 
 
 def node_feature_subsets(nodes: DataFrame, tree_key: str, width: int, k: int, seed: int, tree_label: Column | None = None) -> DataFrame:

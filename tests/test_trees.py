@@ -261,7 +261,8 @@ def test_trees_of_thousands_of_nodes(spark):
     assert len(rows) == 1 << depth and all(r.prediction == r.scan_id + 0.5 for r in rows)
 
 
-def test_bins_count_the_thresholds_up_to_a_value(spark):
+@pytest.mark.parametrize("limit", [0, TR.BROADCAST_BYTES])
+def test_bins_count_the_thresholds_up_to_a_value(spark, limit):
     """NaN is above every number, and a missing value is at no threshold."""
     rng = np.random.default_rng(11)
     x = rng.integers(0, 7, size=(200, 4)).astype(float)
@@ -270,7 +271,7 @@ def test_bins_count_the_thresholds_up_to_a_value(spark):
     # a row whose feature array holds a NULL element
     df = df.unionByName(spark.createDataFrame([(999, [1.0, None, 2.0, 3.0], 0.0, 0)], "id bigint, x array<double>, y double, _t int"))
     thr = TR.split_candidates(df.filter("id < 999"), ["_t"], "x")
-    found = {r["id"]: list(r["bins"]) for r in TR.bin_rows(df, thr, "_t", 4).collect()}
+    found = {r["id"]: list(r["bins"]) for r in TR.bin_rows(df, thr, "_t", 4, limit=limit).collect()}
     steps = [[r["threshold"] for r in thr.filter(F.col("feature") == j).collect()] for j in range(4)]
     reached = lambda v, t: v is not None and (np.isnan(v) or t <= v)
     assert found == {r["id"]: [sum(reached(v, t) for t in steps[j]) for j, v in enumerate(r["x"])] for r in df.collect()}
