@@ -4,10 +4,12 @@ import datetime
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sylva.operators import linear as L
-from sylva.operators.descent import descend, part_scaling, store_blocks
+from sylva.operators import descent
+from sylva.operators.descent import descend, part_scaling, read_blocks, store_blocks
 from sylva.plans import fits, loans
 from sylva.sources.loans import LOAN_FEATURES
 from tests.test_linear import numpy_descent
@@ -203,3 +205,23 @@ def test_parts_and_classes(spark):
 def test_full_batch_needs_rows(spark):
     with pytest.raises(ValueError):
         L.fit_full_batch(spark.createDataFrame([], "z array<double>, y double"), 2)
+
+
+def test_blocks_follow_the_last_row(spark, monkeypatch):
+    """A task that gives a block while rows still arrive can stall, so each block has to know all rows of its task."""
+    rows = spark.createDataFrame([([1.0, 2.0], 0.0)], "x array<double>, y double")
+    seen, pack = [], type(rows).mapInArrow
+
+    def watched(self, function, schema):
+        batches = [pa.record_batch({"x": [[float(i), 0.5]] * 9, "y": [1.0] * 9, "part": pa.array([i] * 9, pa.int32()), "weights": pa.array([[i]] * 9, pa.list_(pa.int8()))}) for i in range(4)]
+        left = iter(batches)
+        for block in function(left):
+            seen.append(next(left, None))
+            x, y, part, weights = next(read_blocks([block]))
+            assert (x[:, 0] == part).all() and (x[:, 1] == 0.5).all() and (weights[:, 0] == part).all() and len(y) == len(x)
+        return pack(self, function, schema)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", watched)
+    monkeypatch.setattr(descent, "BLOCK_CELLS", 18)
+    store_blocks(rows, 2)
+    assert seen == [None] * 4
