@@ -6,6 +6,8 @@ import math
 import numpy as np
 import pytest
 
+from sylva.operators.descent import store_blocks
+from sylva.operators.forests import tree_cuts
 from sylva.plans import trees
 from tests.test_fits import auc, draw, loan_table
 
@@ -156,3 +158,22 @@ def test_regression_forest(spark, small_dir):
         expected.append(predict(recursive_tree(tx, ty, "l2", 4, lambda path: range(5), percentiles(tx)), x))
     found = {r.record_id: r.prediction for r in trees.fit_regression_forest(spark, small_dir).collect()}
     assert np.allclose([found[i] for i in ids], np.mean(expected, axis=0))
+
+
+def test_cuts_of_drawn_examples(spark):
+    """Exact percentiles for each tree, without telling every value of every tree."""
+    rng = np.random.default_rng(3)
+    x = np.column_stack([rng.normal(size=5000), rng.integers(0, 4, 5000), np.full(5000, 2.5)])
+    w = rng.poisson(1.0, (5000, 4))
+    w[:, 3] = 0
+    rows = spark.createDataFrame([(a.tolist(), 0.0, b.tolist()) for a, b in zip(x, w)], "x array<double>, y double, w array<tinyint>")
+    told, sent = [], type(rows).mapInArrow
+    with pytest.MonkeyPatch.context() as patch:
+        blocks = store_blocks(rows, 3, weights="w")
+        patch.setattr(type(rows), "mapInArrow", lambda self, *a: told.append(sent(self, *a)) or told[-1])
+        cuts = tree_cuts(blocks, 3, 4)
+    for tree in range(3):
+        for feature, expected in enumerate(percentiles(np.repeat(x, w[:, tree], axis=0))):
+            np.testing.assert_allclose(cuts[tree][feature], expected, rtol=1e-12)
+    assert [len(c) for c in cuts[3]] == [0, 0, 0]
+    assert sum(d.count() for d in told if "at" not in d.columns) < 5000
