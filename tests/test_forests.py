@@ -6,8 +6,10 @@ import math
 import numpy as np
 import pytest
 
+from sylva.operators import descent, forests
 from sylva.operators.descent import store_blocks
 from sylva.operators.forests import tree_cuts
+from sylva.operators.trees import TreeParams
 from sylva.plans import trees
 from tests.test_fits import auc, draw, loan_table
 
@@ -177,3 +179,18 @@ def test_cuts_of_drawn_examples(spark):
             np.testing.assert_allclose(cuts[tree][feature], expected, rtol=1e-12)
     assert [len(c) for c in cuts[3]] == [0, 0, 0]
     assert sum(d.count() for d in told if "at" not in d.columns) < 5000
+
+
+@pytest.mark.parametrize("held", [1 << 21, 8])
+def test_values_are_counted_once_a_task(spark, monkeypatch, held):
+    """Blocks with the same values add up to the same tree, and are told as one where they fit."""
+    monkeypatch.setattr(descent, "BLOCK_CELLS", 20)
+    monkeypatch.setattr(forests, "HELD_COUNTS", held)
+    rows = spark.createDataFrame([([float(i % 4), 1.0], float(i % 4 > 1)) for i in range(400)], "x array<double>, y double").coalesce(1)
+    blocks, told, sent = store_blocks(rows, 2), [], type(rows).mapInArrow
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda self, *a: told.append(sent(self, *a)) or told[-1])
+    forest = forests.grow_exact(blocks, 2, TreeParams("logloss", 1), [1.0])
+    assert (forest.feature[0, 1], forest.values["threshold"][0, 1]) == (0, 1.5)
+    assert forest.values["n"][0, 1:4].tolist() == [400, 200, 200]
+    if held > 8:
+        assert told[0].count() == 5
