@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sylva.operators import trees as TR
+from sylva.plans import trees
 from sylva.plans.trees import NODE_COLUMNS, fit_single_tree
 
 
@@ -295,3 +296,8 @@ def test_squared_loss_tree_stops_at_pure_nodes(spark):
     nodes = TR.grow_trees(rows(spark, x, y).withColumn("_t", F.lit(0)), thr, TR.TreeParams("l2", None, 20, 10), 2, "_t")
     paths = sorted(r["path"] for r in nodes.collect())
     assert paths == ["r", "r0", "r1"]
+
+
+def test_routed_scans_are_dealt_once(spark, small_dir, capsys):
+    trees.route_rows(spark, small_dir).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
