@@ -1,5 +1,8 @@
 """Scaling, splits, shuffles, minibatches and bootstrap weights."""
 
+from collections import Counter
+from hashlib import md5
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -75,3 +78,13 @@ def test_bootstrap_weights(spark):
     assert all(abs(r["w"] - n) < 6 * np.sqrt(n) for r in poisson)
     exact = P.bootstrap_weights_exact(df, 3).groupBy("tree_id").agg(F.sum("weight").alias("w")).collect()
     assert sorted(r["w"] for r in exact) == [n, n, n]
+
+
+def test_exact_bootstrap_moves_each_draw_once(spark, capsys, monkeypatch):
+    monkeypatch.setattr(P, "DRAWS_AT_ONCE", 3000)  # so that tasks tell their draws in several goes
+    n, trees = 20_000, 3
+    found = P.bootstrap_weights_exact(spark.range(0, 2 * n, 2), trees)
+    found.explain()
+    assert "hashpartitioning(tree_id" not in capsys.readouterr().out
+    expected = Counter((t, 2 * int(int(md5(f"5:boot:{t}:{i}".encode()).hexdigest()[:8], 16) / 2**32 * n)) for t in range(trees) for i in range(n))
+    assert {(r["tree_id"], r["id"]): r["weight"] for r in found.collect()} == expected
