@@ -301,3 +301,10 @@ def test_squared_loss_tree_stops_at_pure_nodes(spark):
 def test_routed_scans_are_dealt_once(spark, small_dir, capsys):
     trees.route_rows(spark, small_dir).explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_no_value_reaches_a_missing_threshold(spark):
+    nodes = spark.createDataFrame([(0, "r", 0.5, 0, None), (0, "r0", 0.1, None, None), (0, "r1", 0.9, None, None)],
+                                  "tree_id int, path string, mean double, feature int, threshold double")
+    rows = spark.createDataFrame([(1, [3.0])], "scan_id long, pixels array<double>")
+    assert [r["path"] for r in TR.route_rows(rows, nodes).collect()] == ["r0"]
