@@ -89,3 +89,19 @@ def test_pairs_seen_once_count(spark):
     texts = spark.createDataFrame([(1, "a b c d e f"), (2, "f d b e c a")], "id long, text string")
     score = {r.id: r.score for r in ngram_filter.score(texts, "id", "text", ngram_filter.train(training, "text")).collect()}
     assert score[1] > score[2] + 0.1
+
+
+def test_frequent_pairs_are_known_to_every_worker(spark, monkeypatch):
+    """Of a filter that is too large for them, workers have the frequent n-grams and ask for the others only."""
+    texts = [f"often seen words and w{i} x{i} y{i} z{i}" for i in range(3000)]
+    spark.createDataFrame([*enumerate(texts)], "id long, text string").write.parquet(path := tempfile.mkdtemp(prefix="ngrams-") + "/texts")
+    table = spark.read.parquet(path)
+    monkeypatch.setattr(ngram_filter, "FREQUENT", 8)
+    monkeypatch.setattr(ngram_filter, "SHARD_TOKENS", 12)
+    expected = {r.id: r.score for r in ngram_filter.score(table, "id", "text", ngram_filter.train(table, "text")).collect()}
+    monkeypatch.setattr(ngram_filter, "SHARED", 1)
+    model = ngram_filter.train(table, "text")
+    own, _, pair = ngram_filter._Batch(texts, model).levels()[0] == ngram_filter.ASK
+    assert model.shards and 3 * len(texts) <= own.sum() <= 4 * len(texts) and 4 * len(texts) <= pair.sum() <= 5 * len(texts)
+    found = {r.id: r.score for r in ngram_filter.score(table, "id", "text", model).collect()}
+    np.testing.assert_allclose([found[i] for i in expected], [*expected.values()], rtol=0.02)
