@@ -88,3 +88,12 @@ def test_exact_bootstrap_moves_each_draw_once(spark, capsys, monkeypatch):
     assert "hashpartitioning(tree_id" not in capsys.readouterr().out
     expected = Counter((t, 2 * int(int(md5(f"5:boot:{t}:{i}".encode()).hexdigest()[:8], 16) / 2**32 * n)) for t in range(trees) for i in range(n))
     assert {(r["tree_id"], r["id"]): r["weight"] for r in found.collect()} == expected
+
+
+def test_bootstrap_of_many_rows_at_once(spark):
+    """The draws of whole arrays are those of the column, also for missing, long and non-ASCII keys."""
+    rows = spark.createDataFrame([(key,) for key in ["7", "", None, "é" * 9, "x" * 44, "x" * 45, "y" * 200, *map(str, range(300))]], "id string")
+    key, weigh = P.bootstrap_weigher(12)
+    found = rows.select(key.alias("key"), P.bootstrap_weight_array(12).alias("w")).toArrow().combine_chunks()
+    for part in (found, found.slice(1), found.slice(0, 1), found.slice(0, 0)):
+        assert weigh(part.column("key").combine_chunks()).tolist() == part.column("w").to_pylist()
