@@ -181,6 +181,37 @@ def test_cuts_of_drawn_examples(spark):
     assert sum(d.count() for d in told if "at" not in d.columns) < 5000
 
 
+def test_cuts_of_few_values_need_one_pass(spark, monkeypatch):
+    """No value is looked up again where every bucket holds a single one."""
+    w = np.random.default_rng(3).poisson(1.0, (400, 2))
+    rows = spark.createDataFrame([([float(i % 7), 1.0], 0.0, b.tolist()) for i, b in enumerate(w)], "x array<double>, y double, w array<tinyint>")
+    blocks, told, sent = store_blocks(rows, 2, weights="w"), [], type(rows).mapInArrow
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda self, *a: told.append(a[1]) or sent(self, *a))
+    cuts = tree_cuts(blocks, 2, 2)
+    for tree in range(2):
+        drawn = np.repeat([[i % 7, 1.0] for i in range(400)], w[:, tree], axis=0)
+        assert all(np.allclose(found, expected) for found, expected in zip(cuts[tree], percentiles(drawn)))
+    assert not [schema for schema in told if "times" in schema]
+
+
+@pytest.mark.parametrize("loss", ["logloss", "l2"])
+def test_nodes_of_few_and_of_many_examples(spark, monkeypatch, loss):
+    """A forest is the same whether the features of its nodes are counted apart or together, and in pieces of any size."""
+    rng = np.random.default_rng(4)
+    x, w = rng.integers(0, 9, (900, 6)).astype(float), rng.poisson(1.0, (900, 3))
+    y = (x[:, 0] + x[:, 1] > 8).astype(float) + (x[:, 2] > 4)
+    rows = spark.createDataFrame([(a.tolist(), float(b), c.tolist()) for a, b, c in zip(x, y, w)], "x array<double>, y double, w array<tinyint>")
+    blocks = store_blocks(rows, 6, weights="w")
+    params, cuts, found = TreeParams(loss, 3, max_features=3), tree_cuts(blocks, 6, 3), []
+    for apart, piece in ((0, 1 << 16), (1 << 30, 1 << 16), (40, 1)):
+        monkeypatch.setattr(forests, "ROWS_APART", apart)
+        monkeypatch.setattr(forests, "PIECE_ROWS", piece)
+        forest = forests.grow(blocks, 6, cuts, params, None if loss == "l2" else [0.0, 1.0, 2.0])
+        found.append([forest.there, forest.feature, *forest.values.values()])
+    assert all(np.allclose(a, b, equal_nan=True) for other in found[1:] for a, b in zip(found[0], other))
+    assert found[0][0].sum() > 3 * len(cuts)
+
+
 @pytest.mark.parametrize("held", [1 << 21, 8])
 def test_values_are_counted_once_a_task(spark, monkeypatch, held):
     """Blocks with the same values add up to the same tree, and are told as one where they fit."""
