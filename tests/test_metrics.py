@@ -128,3 +128,22 @@ def test_a_day_computed_twice_is_replaced(spark, small_dir, scratch):
     first = scores.daily_model_metrics(spark, small_dir, f"{scratch}/days").count()
     again = scores.daily_model_metrics(spark, small_dir, f"{scratch}/days")
     assert first == again.count() == again.select("day", "model").distinct().count()
+
+
+def test_numbered_report_equals_the_general_one(spark, monkeypatch):
+    """Made-up scores with ties across batches and ranges, NaN, and numbers that lack a class."""
+    monkeypatch.setattr(M, "COLLAPSED_ROWS", 50)
+    rng = np.random.default_rng(6)
+    scores = np.where(rng.random(3000) < 0.4, 0.5, rng.random(3000).round(3))
+    rows = [(int(k % 3), float(s), float(rng.random() < s)) for k, s in enumerate(scores)] + [(7, 0.25, 1.0), (7, 0.5, 1.0), (8, float("nan"), 1.0), (8, float("nan"), 0.0)]
+    df = spark.createDataFrame(rows, "number int, score double, label double").repartition(5)
+    columns = ["number", "n", "base_rate", "log_loss", "norm_ll", "roc_auc"]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        found = sorted(map(tuple, M.numbered_report(df).select(columns).collect()))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    expected = sorted(map(tuple, M.binary_report(df, ["number"]).select(columns).collect()))
+    assert [[v is None for v in r] for r in found] == [[v is None for v in r] for r in expected]
+    assert np.allclose(np.array(found, float), np.array(expected, float), equal_nan=True)
+    assert M.numbered_report(df.limit(0)).collect() == []
